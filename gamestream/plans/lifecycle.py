@@ -100,3 +100,84 @@ def track_and_route_games(spark: SparkSession, tables_dir: str) -> DataFrame:
     out = f"{run_dir(spark, 'track-and-route')}/topics"
     write_table(routed, out, partition_by=["topic"])
     return spark.read.parquet(out).select("topic", "id", "observed_at", "value")
+
+
+# DuckDB reference SQL over the tables registered as views under their own names.
+# Each statement states a job's result independently of the Spark plan above.
+
+FLAT_FEEDS_SQL = """
+tv_flat AS (
+  SELECT id, speed, status, players['white']['user']['name'] AS white, players['black']['user']['name'] AS black,
+         players['white']['rating'] AS white_rating, players['black']['rating'] AS black_rating,
+         opening['name'] AS opening_name, winner, channel, observed_at
+  FROM tv_polls),
+ex_flat AS (
+  SELECT id, speed, status, players['white']['user']['name'] AS white, players['black']['user']['name'] AS black,
+         players['white']['rating'] AS white_rating, players['black']['rating'] AS black_rating,
+         opening['name'] AS opening_name, winner, channel, observed_at
+  FROM export_polls),
+watch AS (
+  SELECT id, arg_min(channel, (observed_at, channel)) AS channel, min(observed_at) AS first_seen
+  FROM tv_polls GROUP BY id),
+ended AS (
+  SELECT id, speed, status, white, black, white_rating, black_rating, opening_name, winner,
+         'ended' AS type, observed_at
+  FROM (SELECT e.*, row_number() OVER (PARTITION BY e.id ORDER BY e.observed_at) AS rn
+        FROM ex_flat e JOIN watch w ON e.id = w.id AND e.observed_at >= w.first_seen
+        WHERE e.status IS NOT NULL AND e.status <> 'started') t
+  WHERE rn = 1),
+pending AS (
+  SELECT w.* FROM watch w WHERE w.id NOT IN (SELECT id FROM ended))"""
+
+WATCHLIST_SQL = f"WITH {FLAT_FEEDS_SQL} SELECT * FROM watch"
+
+WATCHED_EXPORTS_SQL = f"""WITH {FLAT_FEEDS_SQL}
+SELECT e.id, e.speed, e.status, e.white, e.black, e.white_rating, e.black_rating, e.opening_name, e.winner,
+       e.channel, e.observed_at
+FROM ex_flat e JOIN watch w ON e.id = w.id AND e.observed_at >= w.first_seen"""
+
+LIVE_RECORDS_SQL = """
+SELECT DISTINCT id, speed, status, players['white']['user']['name'] AS white, players['black']['user']['name'] AS black,
+       players['white']['rating'] AS white_rating, players['black']['rating'] AS black_rating,
+       '' AS opening_name, CAST(NULL AS VARCHAR) AS winner, 'real_time' AS type, observed_at
+FROM tv_polls WHERE status = 'started'"""
+
+ENDED_RECORDS_SQL = f"WITH {FLAT_FEEDS_SQL} SELECT * FROM ended"
+
+PENDING_GAMES_SQL = f"WITH {FLAT_FEEDS_SQL} SELECT * FROM pending"
+
+PENDING_COUNTS_SQL = f"WITH {FLAT_FEEDS_SQL} SELECT channel, count(*) AS pending FROM pending GROUP BY channel"
+
+LOOKUP_BATCHES_SQL = f"""WITH {FLAT_FEEDS_SQL},
+numbered AS (
+  SELECT id, channel, CAST(timezone('UTC', first_seen) AS DATE) AS day, first_seen,
+         row_number() OVER (PARTITION BY channel, CAST(timezone('UTC', first_seen) AS DATE)
+                            ORDER BY first_seen, id) - 1 AS pos
+  FROM pending)
+SELECT channel, day, CAST(pos // 300 AS INTEGER) AS batch, CAST(count(*) AS INTEGER) AS n,
+       string_agg(id, ',' ORDER BY pos) AS ids
+FROM numbered GROUP BY channel, day, pos // 300"""
+
+GAME_DURATIONS_SQL = f"""WITH {FLAT_FEEDS_SQL}
+SELECT e.id, w.channel, w.first_seen, e.observed_at AS ended_at,
+       (epoch_us(e.observed_at) - epoch_us(w.first_seen)) / 1e6 AS wait_seconds,
+       (SELECT count(DISTINCT t.observed_at) FROM tv_polls t WHERE t.id = e.id) AS tv_polls_seen,
+       (SELECT count(DISTINCT x.observed_at) FROM export_polls x
+         WHERE x.id = e.id AND x.observed_at >= w.first_seen AND x.observed_at <= e.observed_at) AS lookups
+FROM ended e JOIN watch w ON e.id = w.id"""
+
+DAILY_CHANNEL_SUMMARY_SQL = f"""WITH {FLAT_FEEDS_SQL},
+waits AS (
+  SELECT w.id, w.channel, CAST(timezone('UTC', w.first_seen) AS DATE) AS day,
+         CASE WHEN e.id IS NULL THEN NULL
+              ELSE (epoch_us(e.observed_at) - epoch_us(w.first_seen)) / 1e6 END AS wait_seconds
+  FROM watch w LEFT JOIN ended e ON e.id = w.id)
+SELECT day, channel, count(*) AS watched, count(wait_seconds) AS ended,
+       count(*) - count(wait_seconds) AS pending,
+       quantile_disc(wait_seconds, 0.5) AS median_wait_seconds
+FROM waits GROUP BY day, channel"""
+
+ANONYMOUS_SIDE_GAMES_SQL = f"""WITH {FLAT_FEEDS_SQL}
+SELECT w.channel, count(*) AS watched,
+       count(*) FILTER (WHERE w.id IN (SELECT id FROM tv_polls WHERE players['black']['user'] IS NULL)) AS anonymous
+FROM watch w GROUP BY w.channel"""

@@ -51,3 +51,22 @@ def ensure_checkpoint_dir(spark: SparkSession) -> None:
     """Point ``SparkContext`` checkpoints at the shared folder so ``DataFrame.checkpoint`` works."""
     if not spark.sparkContext.getCheckpointDir():
         spark.sparkContext.setCheckpointDir(f"{shared_dir(spark)}/gamestream/rdd-checkpoints")
+
+
+class RoundTables:
+    """Numbered tables of an iterative job, written below the shared folder and read back.
+
+    Reading a written table starts a fresh plan with statistics taken from the
+    files, which keeps every round of an iteration as cheap to plan as the first.
+    """
+
+    def __init__(self, spark: SparkSession, job: str):
+        self.spark = spark
+        self.base = run_dir(spark, job)
+        self.count = 0
+
+    def write(self, df):
+        path = f"{self.base}/round-{self.count:05d}"
+        self.count += 1
+        df.write.mode("overwrite").parquet(path)
+        return self.spark.read.parquet(path)
