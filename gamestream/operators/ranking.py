@@ -6,6 +6,11 @@ player) lands on a single executor.  Here the rows are range-partitioned on
 ``group + order`` instead, so a large group is cut into several contiguous
 ranges.  Each task numbers its own slice, a small table of per-slice totals
 gives every slice its offset, and a join adds the offset back.
+
+The numbered slices are written once as a table below the shared folder and
+read back: slice ids come from a range partitioning whose sampled bounds
+depend on upstream row order, so recomputing them in two branches of a plan
+(or after a lost executor) could number the rows differently.
 """
 
 from __future__ import annotations
@@ -13,6 +18,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from gamestream.session import RoundTables
+
 
 def ordered_positions(
     df: DataFrame,
@@ -42,6 +49,7 @@ def ordered_positions(
         local = local.withColumn("_local_run", F.sum(F.col(flag_col)).over(running))
         totals.append(F.sum(F.col(flag_col)).alias("_f"))
 
+    local = RoundTables(spark, "positions").write(local)
     before = Window.partitionBy(*group_cols).orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
     offsets = local.groupBy("_slice", *group_cols).agg(*totals)
     offsets = offsets.withColumn("_off", F.coalesce(F.sum("_n").over(before), F.lit(0)))

@@ -72,3 +72,72 @@ def predicted_vs_actual(spark: SparkSession, tables_dir: str) -> DataFrame:
 def live_prediction_accuracy(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Accuracy of live predictions per game speed."""
     return predictions.live_prediction_accuracy(predictions.predicted_vs_actual(tables.index_docs(spark, tables_dir)))
+
+
+# DuckDB reference SQL over the tables registered as views under their own names.
+
+TOP_OPENINGS_SQL = """
+WITH c AS (SELECT opening_name, count(*) AS count FROM index_docs WHERE opening_name IS NOT NULL GROUP BY ALL),
+t AS (SELECT * FROM c ORDER BY count DESC, opening_name LIMIT 7)
+SELECT CAST(row_number() OVER (ORDER BY count DESC, opening_name) AS INTEGER) AS rank, opening_name, count,
+       CAST(round(CAST(count AS DECIMAL(38, 10)) * 100 / sum(count) OVER (), 2) AS DOUBLE) AS share
+FROM t"""
+
+WINNER_COUNTS_SQL = """
+WITH c AS (SELECT winner, count(*) AS count FROM index_docs WHERE winner IS NOT NULL GROUP BY ALL),
+r AS (SELECT *, row_number() OVER (ORDER BY count DESC, winner) AS rn FROM c)
+SELECT CAST(rn AS INTEGER) AS rank, winner, false AS is_other, count FROM r WHERE rn <= 15
+UNION ALL
+SELECT 16, 'Other', true, sum(count) FROM r WHERE rn > 15 HAVING count(*) > 0"""
+
+TOP_TERMS_OTHER_SQL = """
+WITH c AS (SELECT opening_name, count(*) AS count FROM index_docs WHERE opening_name IS NOT NULL GROUP BY ALL),
+r AS (SELECT *, row_number() OVER (ORDER BY count DESC, opening_name) AS rn FROM c)
+SELECT CAST(rn AS INTEGER) AS rank, opening_name AS term, false AS is_other, count FROM r WHERE rn <= 3
+UNION ALL
+SELECT 4, 'Other', true, sum(count) FROM r WHERE rn > 3 HAVING count(*) > 0"""
+
+
+def _histogram_sql(column: str, where: str = "TRUE", width: str | None = None) -> str:
+    widths = ", ".join(str(m * 10 ** e) for e in range(10) for m in (1, 2, 5))
+    width_sql = width or f"(SELECT min(w) FROM unnest([{widths}]) AS t(w) WHERE (hi - lo) / w <= 100)"
+    return f"""
+WITH v AS (SELECT {column} AS v FROM index_docs WHERE {column} IS NOT NULL AND {where}),
+s AS (SELECT min(v) AS lo, max(v) AS hi FROM v),
+w AS (SELECT lo, hi, CAST({width_sql} AS BIGINT) AS width FROM s WHERE lo IS NOT NULL),
+b AS (SELECT CAST(floor(v / width) * width AS BIGINT) AS bucket_start, count(*) AS count FROM v, w GROUP BY ALL),
+span AS (SELECT unnest(range(CAST(floor(lo / width) * width AS BIGINT), CAST(floor(hi / width) * width AS BIGINT) + width, width)) AS bucket_start, width FROM w)
+SELECT CAST(span.bucket_start AS INTEGER) AS bucket_start, CAST(width AS INTEGER) AS width, b.count
+FROM span LEFT JOIN b USING (bucket_start)"""
+
+
+WHITE_RATING_HISTOGRAM_SQL = _histogram_sql("white_rating")
+BLACK_RATING_HISTOGRAM_SQL = _histogram_sql("black_rating")
+HISTOGRAM_GAP_FILL_SQL = _histogram_sql("white_rating", "index_name = 'chess' AND speed = 'rapid'", "10")
+
+DECODE_PREDICTIONS_SQL = """
+SELECT doc_id, id, prediction,
+       CASE prediction WHEN 0 THEN 'black' WHEN 1 THEN 'draw' WHEN 2 THEN 'white' END AS predicted_winner
+FROM index_docs WHERE index_name = 'chess_real_time'"""
+
+_COMPARED_SQL = """
+fin AS (SELECT id, arg_min_null(indexed_at, (indexed_at, doc_id)) AS ended_at, arg_min_null(status, (indexed_at, doc_id)) AS status,
+               arg_min_null(winner, (indexed_at, doc_id)) AS winner, arg_min_null(speed, (indexed_at, doc_id)) AS speed
+        FROM index_docs WHERE index_name = 'chess' AND id IS NOT NULL GROUP BY id),
+f AS (SELECT * FROM fin WHERE status IS NULL OR status NOT IN ('aborted', 'noStart')),
+l AS (SELECT d.id, count(*) AS live_docs, arg_max_null(d.prediction, (d.indexed_at, d.doc_id)) AS last_prediction
+      FROM index_docs d JOIN f ON d.id = f.id AND d.indexed_at <= f.ended_at
+      WHERE d.index_name = 'chess_real_time' GROUP BY d.id),
+cmp AS (SELECT l.id, l.live_docs, l.last_prediction,
+               CASE l.last_prediction WHEN 0 THEN 'black' WHEN 1 THEN 'draw' WHEN 2 THEN 'white' END AS predicted_winner,
+               coalesce(f.winner, 'draw') AS actual, f.speed
+        FROM l JOIN f USING (id))"""
+
+PREDICTED_VS_ACTUAL_SQL = f"""WITH {_COMPARED_SQL}
+SELECT id, live_docs, last_prediction, predicted_winner, actual, coalesce(predicted_winner = actual, false) AS correct
+FROM cmp"""
+
+LIVE_PREDICTION_ACCURACY_SQL = f"""WITH {_COMPARED_SQL}
+SELECT speed, count(*) AS games, count(*) FILTER (WHERE predicted_winner = actual) AS correct,
+       count(*) FILTER (WHERE predicted_winner = actual) / count(*) AS accuracy
+FROM cmp GROUP BY speed"""

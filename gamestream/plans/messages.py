@@ -51,3 +51,17 @@ def backfill_ended_index(spark: SparkSession, tables_dir: str, index_path: str |
     decoded = records.decode_ended(tables.messages(spark, tables_dir, records.ENDED_TOPIC))
     write_table(decoded, index_path, mode="overwrite")
     return spark.read.parquet(index_path)
+
+
+# DuckDB reference SQL over the tables registered as views under their own names.
+
+DEDUPE_MESSAGES_SQL = """
+SELECT min("offset") AS "offset", topic, arg_min(ts, "offset") AS ts, value
+FROM messages WHERE value IS NOT NULL GROUP BY topic, value"""
+
+ROUTE_TOPICS_SQL = """
+SELECT received_at,
+       CASE WHEN json_valid(line) AND json_type(line) = 'OBJECT' AND json_type(line, '$.type') = 'VARCHAR'
+                 AND json_extract_string(line, '$.type') = 'ended' THEN 'all_games' ELSE 'real_time' END AS topic,
+       line AS value
+FROM inbound_events"""

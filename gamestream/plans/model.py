@@ -70,3 +70,20 @@ def score_live_games(spark: SparkSession, tables_dir: str) -> DataFrame:
     scored = model.score(fitted, live.drop("status"))
     return scored.select("offset", "id", "speed", "white", "black", "white_rating", "black_rating",
                          "prediction", "predicted_winner")
+
+
+# DuckDB reference SQL over the tables registered as views under their own names.
+
+TRAIN_TEST_SPLIT_SQL = """
+SELECT id, CASE WHEN CAST(('0x' || substr(md5(id || ':1001'), 1, 8)) AS UBIGINT) % 100 < 80 THEN 'train' ELSE 'test' END AS split
+FROM training_games"""
+
+SCAN_TRAINING_CSV_SQL = """
+SELECT id, speed, white, black,
+       CASE WHEN regexp_matches(trim(white_rating, ' ' || chr(9) || chr(10) || chr(13)), '^[+-]?[0-9]+$')
+            THEN TRY_CAST(trim(white_rating, ' ' || chr(9) || chr(10) || chr(13)) AS INTEGER) END AS white_rating,
+       CASE WHEN regexp_matches(trim(black_rating, ' ' || chr(9) || chr(10) || chr(13)), '^[+-]?[0-9]+$')
+            THEN TRY_CAST(trim(black_rating, ' ' || chr(9) || chr(10) || chr(13)) AS INTEGER) END AS black_rating,
+       CASE WHEN lower(trim(winner, ' ' || chr(9) || chr(10) || chr(13))) IN ('white', 'black', 'draw')
+            THEN lower(trim(winner, ' ' || chr(9) || chr(10) || chr(13))) END AS winner
+FROM training_games"""

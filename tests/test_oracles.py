@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from gamestream.plans import lifecycle
+from gamestream.plans import dashboard, feeds, lifecycle, messages, model, players
 from tests.compare import assert_same
 from tests.conftest import duck, tables_dir
 
@@ -19,6 +19,37 @@ CASES = [
     (lifecycle.game_durations, lifecycle.GAME_DURATIONS_SQL),
     (lifecycle.daily_channel_summary, lifecycle.DAILY_CHANNEL_SUMMARY_SQL),
     (lifecycle.anonymous_side_games, lifecycle.ANONYMOUS_SIDE_GAMES_SQL),
+    (feeds.flatten_games, feeds.FLATTEN_GAMES_SQL),
+    (feeds.dedupe_feed_rows, feeds.DEDUPE_FEED_ROWS_SQL),
+    (feeds.late_arrivals, feeds.LATE_ARRIVALS_SQL),
+    (feeds.feed_mismatches, feeds.FEED_MISMATCHES_SQL),
+    (feeds.explode_ndjson, feeds.EXPLODE_NDJSON_SQL),
+    (players.opening_outcomes, players.OPENING_OUTCOMES_SQL),
+    (players.openings_by_rating_band, players.OPENINGS_BY_RATING_BAND_SQL),
+    (players.rating_gap_outcomes, players.RATING_GAP_OUTCOMES_SQL),
+    (players.status_breakdown, players.STATUS_BREAKDOWN_SQL),
+    (players.player_records, players.PLAYER_RECORDS_SQL),
+    (players.top_players_by_wins, players.TOP_PLAYERS_BY_WINS_SQL),
+    (players.head_to_head, players.HEAD_TO_HEAD_SQL),
+    (players.biggest_upsets, players.BIGGEST_UPSETS_SQL),
+    (players.player_latest_rating, players.PLAYER_LATEST_RATING_SQL),
+    (players.player_rating_change, players.PLAYER_RATING_CHANGE_SQL),
+    (players.player_win_streaks, players.PLAYER_WIN_STREAKS_SQL),
+    (players.player_sessions, players.PLAYER_SESSIONS_SQL),
+    (players.live_games_per_window, players.LIVE_GAMES_PER_WINDOW_SQL),
+    (dashboard.top_openings, dashboard.TOP_OPENINGS_SQL),
+    (dashboard.winner_counts, dashboard.WINNER_COUNTS_SQL),
+    (dashboard.top_terms_other, dashboard.TOP_TERMS_OTHER_SQL),
+    (dashboard.white_rating_histogram, dashboard.WHITE_RATING_HISTOGRAM_SQL),
+    (dashboard.black_rating_histogram, dashboard.BLACK_RATING_HISTOGRAM_SQL),
+    (dashboard.histogram_gap_fill, dashboard.HISTOGRAM_GAP_FILL_SQL),
+    (dashboard.decode_predictions, dashboard.DECODE_PREDICTIONS_SQL),
+    (dashboard.predicted_vs_actual, dashboard.PREDICTED_VS_ACTUAL_SQL),
+    (dashboard.live_prediction_accuracy, dashboard.LIVE_PREDICTION_ACCURACY_SQL),
+    (messages.dedupe_messages, messages.DEDUPE_MESSAGES_SQL),
+    (messages.route_topics, messages.ROUTE_TOPICS_SQL),
+    (model.train_test_split, model.TRAIN_TEST_SPLIT_SQL),
+    (model.scan_training_csv, model.SCAN_TRAINING_CSV_SQL),
 ]
 
 
