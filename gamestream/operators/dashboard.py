@@ -64,7 +64,7 @@ def with_share(top: DataFrame) -> DataFrame:
 def auto_width(lo, hi, max_bars: int = MAX_BARS) -> F.Column:
     """Smallest of 1, 2, 5, 10, 20, 50, ... with (hi - lo) / width <= max_bars."""
     steps = F.array(*[F.lit(m * 10 ** e) for e in range(10) for m in (1, 2, 5)])
-    return F.filter(steps, lambda w: (hi - lo) / w <= max_bars)[0]
+    return F.try_element_at(F.filter(steps, lambda w: (hi - lo) / w <= max_bars), F.lit(1))
 
 
 def histogram(df: DataFrame, value: str, width: int | None = None, max_bars: int = MAX_BARS) -> DataFrame:
