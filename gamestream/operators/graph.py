@@ -67,12 +67,14 @@ def strength_fit(ended: DataFrame, max_iter: int = 100, tol: float = 1e-6, prior
 
     A game is a comparison between its two named sides; a win scores 1, a game
     without a winner 1/2 to each.  Every player also gets ``prior_games``
-    virtual drawn games against a reference player of strength 1, which keeps
-    the estimate finite for players who always win or always lose and fixes the
-    scale.  Each round applies Newman's fixed-point update (2023),
+    virtual drawn games against an average player, which keeps the estimate
+    finite for players who always win or always lose.  Strengths are scaled to
+    a geometric mean of 1, the average player's strength.  Each round applies
+    Newman's fixed-point update (2023),
     p_i = sum_j s_ij p_j / (p_i + p_j) / sum_j (1 - s_ij) / (p_i + p_j),
     which has the same fixed point as the classic Zermelo update but converges
-    much faster; rounds stop when the largest relative change is below ``tol``.
+    much faster, then rescales; rounds stop when the largest relative change is
+    below ``tol``.
     Output: player, games, score, strength (natural log of p), elo (400 log10 p + 1500).
     """
     rounds = RoundTables(ended.sparkSession, "strength-fit")
@@ -97,6 +99,8 @@ def strength_fit(ended: DataFrame, max_iter: int = 100, tol: float = 1e-6, prior
         new = sums.select("player", "p",
                           ((F.col("num") + half_prior * ref) / (F.col("den") + half_prior * ref)).alias("p_new"))
         new = rounds.write(new)
+        scale = new.agg(F.exp(F.avg(F.log("p_new")))).first()[0]
+        new = new.withColumn("p_new", F.col("p_new") / F.lit(scale))
         delta = new.agg(F.max(F.abs(F.col("p_new") - F.col("p")) / F.col("p"))).first()[0]
         strengths = new.select("player", F.col("p_new").alias("p"))
         if delta is None or delta < tol:

@@ -53,8 +53,8 @@ def test_strength_fit_matches_dense_solution(spark):
         u = rng.random()
         games.append((a, b, "white" if u < pa * 0.9 else "black" if u > 1 - (1 - pa) * 0.9 else None))
     df = spark.createDataFrame(games, "white STRING, black STRING, winner STRING")
-    fit = {r["player"]: r["strength"] for r in graph.strength_fit(df, tol=1e-7, max_iter=300).collect()}
-    # Same model solved densely: Zermelo iteration with one virtual draw against strength 1.
+    fit = {r["player"]: r["strength"] for r in graph.strength_fit(df, tol=1e-9, max_iter=300).collect()}
+    # Same model solved densely: Zermelo iteration with one virtual draw against the average player.
     idx = {p: i for i, p in enumerate(players)}
     n = len(players)
     wins = np.zeros(n)
@@ -66,8 +66,9 @@ def test_strength_fit_matches_dense_solution(spark):
         wins[i] += 1.0 if w == "white" else 0.5 if w is None else 0.0
         wins[j] += 1.0 if w == "black" else 0.5 if w is None else 0.0
     p = np.ones(n)
-    for _ in range(20000):
+    for _ in range(200000):
         denom = (count / (p[:, None] + p[None, :])).sum(axis=1) + 1.0 / (p + 1.0)
         p = (wins + 0.5) / denom
+        p = p / np.exp(np.mean(np.log(p)))
     for name, i in idx.items():
-        assert abs(fit[name] - math.log(p[i])) < 1e-3
+        assert abs(fit[name] - math.log(p[i])) < 1e-5
