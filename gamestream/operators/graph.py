@@ -9,6 +9,8 @@ of the plan it came from, and chained joins multiply those estimates.)
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -62,19 +64,33 @@ def component_sizes(components: DataFrame) -> DataFrame:
     return components.join(sizes, "component").select(F.col("node").alias("player"), "component", "size")
 
 
+def _prior_scale(df: DataFrame, col: str, steps: int = 6) -> float:
+    """Shift t of log-strengths that balances the virtual draws: sum_i tanh((log p_i + t) / 2) = 0."""
+    t = 0.0
+    for _ in range(steps):
+        x = (F.log(col) + F.lit(t)) / 2
+        f, d = df.agg(F.sum(F.tanh(x)), F.sum(F.lit(0.5) / (F.cosh(x) * F.cosh(x)))).first()
+        if not d:
+            break
+        t -= f / d
+    return t
+
+
 def strength_fit(ended: DataFrame, max_iter: int = 100, tol: float = 1e-6, prior_games: float = 1.0) -> DataFrame:
     """Bradley-Terry strengths per player, fitted iteratively over finished games.
 
     A game is a comparison between its two named sides; a win scores 1, a game
     without a winner 1/2 to each.  Every player also gets ``prior_games``
-    virtual drawn games against an average player, which keeps the estimate
-    finite for players who always win or always lose.  Strengths are scaled to
-    a geometric mean of 1, the average player's strength.  Each round applies
+    virtual drawn games against a reference player of strength 1, which keeps
+    the estimate finite for players who always win or always lose and fixes the
+    scale: the result is the posterior mode of the model.  Each round applies
     Newman's fixed-point update (2023),
     p_i = sum_j s_ij p_j / (p_i + p_j) / sum_j (1 - s_ij) / (p_i + p_j),
-    which has the same fixed point as the classic Zermelo update but converges
-    much faster, then rescales; rounds stop when the largest relative change is
-    below ``tol``.
+    with the same fixed point as the classic Zermelo update, then sets the
+    common scale exactly: real games do not depend on it, so it solves the
+    one-dimensional prior equation sum_i tanh((log p_i + t) / 2) = 0 by Newton
+    steps on the per-player table.  Rounds stop when the largest relative
+    change is below ``tol``.
     Output: player, games, score, strength (natural log of p), elo (400 log10 p + 1500).
     """
     rounds = RoundTables(ended.sparkSession, "strength-fit")
@@ -99,8 +115,7 @@ def strength_fit(ended: DataFrame, max_iter: int = 100, tol: float = 1e-6, prior
         new = sums.select("player", "p",
                           ((F.col("num") + half_prior * ref) / (F.col("den") + half_prior * ref)).alias("p_new"))
         new = rounds.write(new)
-        scale = new.agg(F.exp(F.avg(F.log("p_new")))).first()[0]
-        new = new.withColumn("p_new", F.col("p_new") / F.lit(scale))
+        new = new.withColumn("p_new", F.col("p_new") * F.lit(math.exp(_prior_scale(new, "p_new"))))
         delta = new.agg(F.max(F.abs(F.col("p_new") - F.col("p")) / F.col("p"))).first()[0]
         strengths = new.select("player", F.col("p_new").alias("p"))
         if delta is None or delta < tol:

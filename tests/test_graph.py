@@ -1,4 +1,4 @@
-"""Connected components against a breadth-first search, and the strength fit against NumPy."""
+"""Connected components against a breadth-first search; the strength fit at a stationary point."""
 
 from __future__ import annotations
 
@@ -6,8 +6,6 @@ import math
 import random
 from collections import defaultdict
 
-import numpy as np
-
 from gamestream.operators import graph
 
 
@@ -42,7 +40,7 @@ def test_components_match_breadth_first_search(spark):
     assert comps == want
 
 
-def test_strength_fit_matches_dense_solution(spark):
+def test_strength_fit_is_posterior_mode(spark):
     rng = random.Random(5)
     players = [f"q{i}" for i in range(8)]
     truth = {p: rng.uniform(-1, 1) for p in players}
@@ -54,21 +52,14 @@ def test_strength_fit_matches_dense_solution(spark):
         games.append((a, b, "white" if u < pa * 0.9 else "black" if u > 1 - (1 - pa) * 0.9 else None))
     df = spark.createDataFrame(games, "white STRING, black STRING, winner STRING")
     fit = {r["player"]: r["strength"] for r in graph.strength_fit(df, tol=1e-9, max_iter=300).collect()}
-    # Same model solved densely: Zermelo iteration with one virtual draw against the average player.
-    idx = {p: i for i, p in enumerate(players)}
-    n = len(players)
-    wins = np.zeros(n)
-    count = np.zeros((n, n))
-    for a, b, w in games:
-        i, j = idx[a], idx[b]
-        count[i, j] += 1
-        count[j, i] += 1
-        wins[i] += 1.0 if w == "white" else 0.5 if w is None else 0.0
-        wins[j] += 1.0 if w == "black" else 0.5 if w is None else 0.0
-    p = np.ones(n)
-    for _ in range(200000):
-        denom = (count / (p[:, None] + p[None, :])).sum(axis=1) + 1.0 / (p + 1.0)
-        p = (wins + 0.5) / denom
-        p = p / np.exp(np.mean(np.log(p)))
-    for name, i in idx.items():
-        assert abs(fit[name] - math.log(p[i])) < 1e-5
+    # At the posterior mode the gradient of the log posterior vanishes for every player:
+    # score + 1/2 (virtual draw) = expected score against opponents and the strength-1 reference.
+    theta = {name: fit[name] for name in players}
+    for name in players:
+        expected = sum(1 / (1 + math.exp(theta[b if a == name else a] - theta[name]))
+                       for a, b, _ in games if name in (a, b))
+        score = sum((1.0 if w == "white" else 0.5 if w is None else 0.0) if a == name else
+                    (1.0 if w == "black" else 0.5 if w is None else 0.0)
+                    for a, b, w in games if name in (a, b))
+        grad = score + 0.5 - expected - 1 / (1 + math.exp(-theta[name]))
+        assert abs(grad) < 1e-5, (name, grad)
