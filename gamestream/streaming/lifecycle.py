@@ -14,6 +14,7 @@ import json
 import sys
 from collections.abc import Iterator
 
+import numpy as np
 import pandas as pd
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame
@@ -46,11 +47,17 @@ def game_events(tv: DataFrame, export: DataFrame, running=RUNNING_STATUSES) -> D
     return tv_events.unionByName(ended)
 
 
-def _millis(times: pd.Series) -> pd.Series:
-    times = pd.to_datetime(times)
-    if times.dt.tz is not None:
-        times = times.dt.tz_convert("UTC").dt.tz_localize(None)
-    return (times - pd.Timestamp(0)) // pd.Timedelta(milliseconds=1)
+def _millis(times: pd.Series):
+    values = times.to_numpy()
+    if values.dtype == object:
+        values = pd.to_datetime(times, utc=True).dt.tz_localize(None).to_numpy()
+    return values.astype("datetime64[ms]").astype("int64")
+
+
+def _value(v):
+    if v is None or (isinstance(v, float) and np.isnan(v)) or v is pd.NA:
+        return None
+    return v.item() if hasattr(v, "item") else v
 
 
 def _track(horizon_ms: int, lateness_ms: int):
@@ -59,28 +66,34 @@ def _track(horizon_ms: int, lateness_ms: int):
             state.remove()
             return
         first_ms, emitted, waiting = state.get if state.exists else (None, False, None)
-        rows = pd.concat(list(batches), ignore_index=True)
-        rows["ms"] = _millis(rows["observed_at"])
-        tv_ms = rows.loc[rows["kind"] == "tv", "ms"]
-        if len(tv_ms):
-            first_ms = int(tv_ms.min()) if first_ms is None else min(first_ms, int(tv_ms.min()))
-        cands = rows.loc[rows["kind"] == "export", ["ms", *_GAME]]
-        if waiting:
-            cands = pd.concat([pd.DataFrame(json.loads(waiting)), cands], ignore_index=True)
-        if not emitted and first_ms is not None:
-            inside = cands[(cands["ms"] >= first_ms) & (cands["ms"] <= first_ms + horizon_ms)]
-            if len(inside):
-                best = inside.sort_values("ms", kind="stable").iloc[[0]].copy()
-                best["id"] = key[0]
-                for c in ("white_rating", "black_rating"):
-                    best[c] = pd.to_numeric(best[c], errors="coerce").astype("Int32")
-                emitted = True
-                yield best[["id", *_GAME]]
-        # Rows before the first sighting so far become valid if an earlier sighting still arrives.
-        keep = cands.iloc[0:0] if emitted else cands if first_ms is None else cands[cands["ms"] < first_ms]
-        waiting = keep.to_json(orient="records") if len(keep) else None
+        frames = list(batches)
+        rows = frames[0] if len(frames) == 1 else pd.concat(frames, ignore_index=True)
+        ms = _millis(rows["observed_at"])
+        is_tv = rows["kind"].to_numpy() == "tv"
+        if is_tv.any():
+            earliest = int(ms[is_tv].min())
+            first_ms = earliest if first_ms is None else min(first_ms, earliest)
+        if not emitted:
+            # Candidates are finished export rows: [ms, speed, status, ..., winner] as plain values.
+            cols = [rows[c].to_numpy() for c in _GAME]
+            cands = [[int(ms[i]), *[_value(c[i]) for c in cols]] for i in np.flatnonzero(~is_tv)]
+            if waiting:
+                cands.extend(json.loads(waiting))
+            if first_ms is not None:
+                inside = [c for c in cands if first_ms <= c[0] <= first_ms + horizon_ms]
+                if inside:
+                    best = min(inside, key=lambda c: c[0])
+                    emitted = True
+                    out = {"id": [key[0]], **{name: [best[i + 1]] for i, name in enumerate(_GAME)}}
+                    frame = pd.DataFrame(out)
+                    for c in ("white_rating", "black_rating"):
+                        frame[c] = frame[c].astype("Int32")
+                    yield frame
+            # Rows before the first sighting so far become valid if an earlier sighting still arrives.
+            keep = [] if emitted else [c for c in cands if first_ms is None or c[0] < first_ms]
+            waiting = json.dumps(keep) if keep else None
         state.update((first_ms, emitted, waiting))
-        anchor = first_ms if first_ms is not None else int(rows["ms"].max())
+        anchor = first_ms if first_ms is not None else int(ms.max())
         state.setTimeoutTimestamp(max(anchor + horizon_ms + lateness_ms, state.getCurrentWatermarkMs() + 1))
     return track
 
