@@ -1,6 +1,6 @@
 """Winner model: rating features, a one-vs-rest logistic regression, evaluation and scoring.
 
-The model follows the reference configuration: each side's rating is a
+The model keeps the configuration the dashboard pipeline was built with: each side's rating is a
 category indexed by its text order (so '950' ranks above '2400'), the two
 indices form the feature vector, and a one-vs-rest binary logistic regression
 with 100 iterations, penalty 0.3 and elastic-net mix 0.8 predicts black, draw
