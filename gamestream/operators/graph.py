@@ -64,16 +64,26 @@ def component_sizes(components: DataFrame) -> DataFrame:
     return components.join(sizes, "component").select(F.col("node").alias("player"), "component", "size")
 
 
-def _prior_scale(df: DataFrame, col: str, steps: int = 6) -> float:
-    """Shift t of log-strengths that balances the virtual draws: sum_i tanh((log p_i + t) / 2) = 0."""
-    t = 0.0
-    for _ in range(steps):
-        x = (F.log(col) + F.lit(t)) / 2
-        f, d = df.agg(F.sum(F.tanh(x)), F.sum(F.lit(0.5) / (F.cosh(x) * F.cosh(x)))).first()
+def _prior_scale(df: DataFrame, t: float, max_steps: int = 20, eps: float = 1e-12) -> tuple[float, float | None]:
+    """Shift t of log-strengths that balances the virtual draws, sum_i tanh((log p_new_i + t) / 2) = 0.
+
+    Newton steps start from ``t``; strengths are rescaled every round, so the
+    shift needed is small and one or two steps usually suffice.  The same
+    aggregate also returns the largest relative change of the shifted strengths.
+    """
+    delta = None
+    for _ in range(max_steps):
+        x = (F.log("p_new") + F.lit(t)) / 2
+        shifted = F.col("p_new") * F.lit(math.exp(t))
+        f, d, delta = df.agg(F.sum(F.tanh(x)), F.sum(F.lit(0.5) / (F.cosh(x) * F.cosh(x))),
+                             F.max(F.abs(shifted - F.col("p")) / F.col("p"))).first()
         if not d:
             break
-        t -= f / d
-    return t
+        step = f / d
+        t -= step
+        if abs(step) < eps:
+            break
+    return t, delta
 
 
 def strength_fit(ended: DataFrame, max_iter: int = 100, tol: float = 1e-6, prior_games: float = 1.0) -> DataFrame:
@@ -115,9 +125,8 @@ def strength_fit(ended: DataFrame, max_iter: int = 100, tol: float = 1e-6, prior
         new = sums.select("player", "p",
                           ((F.col("num") + half_prior * ref) / (F.col("den") + half_prior * ref)).alias("p_new"))
         new = rounds.write(new)
-        new = new.withColumn("p_new", F.col("p_new") * F.lit(math.exp(_prior_scale(new, "p_new"))))
-        delta = new.agg(F.max(F.abs(F.col("p_new") - F.col("p")) / F.col("p"))).first()[0]
-        strengths = new.select("player", F.col("p_new").alias("p"))
+        shift, delta = _prior_scale(new, 0.0)
+        strengths = new.select("player", (F.col("p_new") * F.lit(math.exp(shift))).alias("p"))
         if delta is None or delta < tol:
             break
     return (totals.join(strengths, "player")
