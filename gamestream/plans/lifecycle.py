@@ -181,3 +181,16 @@ ANONYMOUS_SIDE_GAMES_SQL = f"""WITH {FLAT_FEEDS_SQL}
 SELECT w.channel, count(*) AS watched,
        count(*) FILTER (WHERE w.id IN (SELECT id FROM tv_polls WHERE players['black']['user'] IS NULL)) AS anonymous
 FROM watch w GROUP BY w.channel"""
+
+WATCHLIST_SIZE_HISTORY_SQL = f"""WITH {FLAT_FEEDS_SQL},
+last_poll AS (SELECT max(observed_at) AS m FROM (SELECT observed_at FROM tv_polls UNION ALL SELECT observed_at FROM export_polls)),
+hours AS (
+  SELECT channel, unnest(generate_series(date_trunc('hour', min(first_seen)) + INTERVAL 1 HOUR,
+                                         (SELECT date_trunc('hour', m) + INTERVAL 1 HOUR FROM last_poll),
+                                         INTERVAL 1 HOUR)) AS at
+  FROM watch GROUP BY channel)
+SELECT h.channel, h.at,
+       (SELECT count(*) FROM watch w WHERE w.channel = h.channel AND w.first_seen < h.at)
+       - (SELECT count(*) FROM watch w JOIN ended e ON e.id = w.id
+          WHERE w.channel = h.channel AND e.observed_at < h.at) AS watched
+FROM hours h"""

@@ -19,6 +19,7 @@ CASES = [
     (lifecycle.game_durations, lifecycle.GAME_DURATIONS_SQL),
     (lifecycle.daily_channel_summary, lifecycle.DAILY_CHANNEL_SUMMARY_SQL),
     (lifecycle.anonymous_side_games, lifecycle.ANONYMOUS_SIDE_GAMES_SQL),
+    (lifecycle.watchlist_size_history, lifecycle.WATCHLIST_SIZE_HISTORY_SQL),
     (feeds.flatten_games, feeds.FLATTEN_GAMES_SQL),
     (feeds.dedupe_feed_rows, feeds.DEDUPE_FEED_ROWS_SQL),
     (feeds.late_arrivals, feeds.LATE_ARRIVALS_SQL),
