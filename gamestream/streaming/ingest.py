@@ -12,13 +12,15 @@ from gamestream.sources.sinks import write_batch
 from gamestream.streaming.runner import file_sink
 
 
-def ended_ingest(messages: DataFrame, index_path: str, checkpoint: str) -> DataStreamWriter:
+def ended_ingest(messages: DataFrame, index_path: str, checkpoint: str, fmt: str = "parquet",
+                 options: dict | None = None) -> DataStreamWriter:
     """Decode every all_games message with the fixed ended schema and append it to the index.
 
     Nothing is filtered after decoding: an undecodable message becomes a row of
-    nulls keyed by its offset.
+    nulls keyed by its offset.  ``fmt`` and ``options`` choose another index sink.
     """
-    return file_sink(decode_ended(messages.where(F.col("topic") == ENDED_TOPIC)), index_path, checkpoint)
+    return file_sink(decode_ended(messages.where(F.col("topic") == ENDED_TOPIC)), index_path, checkpoint,
+                     fmt=fmt, options=options)
 
 
 def body_ingest(bodies: DataFrame, games_path: str, quarantine_path: str, checkpoint: str) -> DataStreamWriter:

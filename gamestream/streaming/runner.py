@@ -16,10 +16,16 @@ def run_available(writer: DataStreamWriter) -> StreamingQuery:
 
 
 def file_sink(df, path: str, checkpoint: str, partition_by: list[str] | None = None,
-              output_mode: str = "append") -> DataStreamWriter:
-    """An exactly-once Parquet sink with its checkpoint."""
-    writer = (df.writeStream.format("parquet").outputMode(output_mode)
+              output_mode: str = "append", fmt: str = "parquet", options: dict | None = None) -> DataStreamWriter:
+    """An exactly-once file sink with its checkpoint.
+
+    ``fmt`` selects another sink format, such as ``"es"`` for a search index when
+    its connector is on the classpath; ``options`` are passed to it.
+    """
+    writer = (df.writeStream.format(fmt).outputMode(output_mode)
               .option("path", path).option("checkpointLocation", checkpoint))
+    for key, value in (options or {}).items():
+        writer = writer.option(key, value)
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     return writer
