@@ -33,3 +33,35 @@ def merge_state(current: DataFrame | None, flat_batch: DataFrame) -> DataFrame:
     """The state table after merging a batch of flattened feed rows into ``current``."""
     batch = state_rows(flat_batch)
     return _latest(batch if current is None else current.select(*STATE_COLUMNS).unionByName(batch))
+
+
+def state_bucket(buckets: int) -> F.Column:
+    """Bucket of a game id in the state table."""
+    return F.pmod(F.xxhash64("id"), F.lit(buckets)).cast("int")
+
+
+def merge_into(spark, table_path: str, staging_path: str, flat_batch: DataFrame, buckets: int | None = None,
+               exists: bool = True) -> None:
+    """Merge a batch of flattened feed rows into the state table at ``table_path``, bucket by bucket.
+
+    The table is partitioned by a hash bucket of the id.  Only the buckets the
+    batch touches are read (a semi-join on the bucket prunes the others at the
+    scan), merged, staged under ``staging_path`` and then written back with
+    dynamic partition overwrite, so a merge costs the touched state rather than
+    the whole table.  Merging is a maximum, so rerunning a batch, or finishing
+    one that failed half-way, leaves the same table.  ``buckets`` defaults to
+    the session's shuffle partitions and must stay the same for a table.
+    """
+    buckets = buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    batch = _latest(state_rows(flat_batch)).withColumn("bucket", state_bucket(buckets))
+    if exists:
+        touched = batch.select("bucket").distinct()
+        current = spark.read.parquet(table_path).join(touched, "bucket", "left_semi")
+        merged = _latest(current.select(*STATE_COLUMNS).unionByName(batch.select(*STATE_COLUMNS)))
+    else:
+        merged = batch.select(*STATE_COLUMNS)
+    # One writer per bucket, so each merge writes one file per touched bucket.
+    staged = merged.withColumn("bucket", state_bucket(buckets)).repartition(buckets, "bucket")
+    staged.write.mode("overwrite").parquet(staging_path)
+    (spark.read.parquet(staging_path).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy("bucket").parquet(table_path))

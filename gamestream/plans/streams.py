@@ -85,17 +85,15 @@ def stream_dedupe_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
 def game_state_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Merge both feeds into the game-state table week by week of landing, then merge the last week again.
 
-    Every merge writes a new version of the table; the last version is the result.
+    The table is bucketed by game id; each merge rewrites only the buckets its
+    batch touches.  Merging the last week a second time changes nothing.
     """
     base = run_dir(spark, "game-state")
     flat = flatten.flatten_games(tables.tv_polls(spark, tables_dir), tables.export_polls(spark, tables_dir),
                                  keep_landed=True)
     week = F.date_trunc("week", "landed_at")
     weeks = [r[0] for r in flat.select(week.alias("w")).distinct().orderBy("w").collect()]
-    current = None
-    for version, start in enumerate(weeks + weeks[-1:]):
+    for n, start in enumerate(weeks + weeks[-1:]):
         batch = flat.where(week == F.lit(start)).drop("landed_at")
-        path = f"{base}/version={version:05d}"
-        state.merge_state(current, batch).write.mode("overwrite").parquet(path)
-        current = spark.read.parquet(path)
-    return current
+        state.merge_into(spark, f"{base}/state", f"{base}/staging-{n:05d}", batch, exists=n > 0)
+    return spark.read.parquet(f"{base}/state").select(*state.STATE_COLUMNS)

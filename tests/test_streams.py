@@ -140,3 +140,16 @@ def test_state_merge_is_order_independent(spark):
     first, second = flat.where(F.col("feed") == "export"), flat.where(F.col("feed") == "tv")
     twice = state.merge_state(state.merge_state(state.merge_state(None, first), second), second)
     assert sorted(tuple(r) for r in one.collect()) == sorted(tuple(r) for r in twice.collect())
+
+
+def test_bucketed_merge_equals_one_pass(spark):
+    tv_rows, ex_rows = games_rows()
+    flat = flatten.flatten_games(feed(spark, tv_rows), feed(spark, ex_rows))
+    base = folder()
+    halves = [flat.where(F.col("feed") == "export"), flat.where(F.col("feed") == "tv")]
+    state.merge_into(spark, base + "/s", base + "/st0", halves[0], buckets=4, exists=False)
+    state.merge_into(spark, base + "/s", base + "/st1", halves[1], buckets=4)
+    state.merge_into(spark, base + "/s", base + "/st2", halves[1], buckets=4)
+    got = spark.read.parquet(base + "/s").select(*state.STATE_COLUMNS)
+    want = state.merge_state(None, flat)
+    assert sorted(tuple(r) for r in got.collect()) == sorted(tuple(r) for r in want.collect())
