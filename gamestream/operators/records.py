@@ -6,13 +6,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gamestream.functions.json import (
+    STRICT_JSON,
     encode_record,
-    has_extra_data,
     is_one_json_object,
     json_field_text,
     parse_json,
+    starts_with_json_object,
 )
-from gamestream.schemas import ENDED, LIVE, RECORD, RECORD_FIELDS
+from gamestream.schemas import ENDED, LIVE, RECORD_FIELDS
 
 ENDED_TOPIC = "all_games"
 LIVE_TOPIC = "real_time"
@@ -65,26 +66,35 @@ def decode_live(messages: DataFrame) -> DataFrame:
     return decode_messages(messages.where(F.col("topic") == LIVE_TOPIC), LIVE)
 
 
-def quarantine_reason(value_col) -> F.Column:
-    """First failing check of a message value, or null when it decodes cleanly into a record."""
-    text = value_col.cast("string")
-    rating_bad = []
-    for side in ("white_rating", "black_rating"):
-        raw = json_field_text(text, side)
-        typed = F.from_json(text, RECORD)[side]
-        rating_bad.append(raw.isNotNull() & typed.isNull())
-    return (F.when(value_col.isNull(), F.lit("null"))
-            .when(F.length(value_col) == 0, F.lit("empty"))
-            .when(~F.is_valid_utf8(text) | ~(is_one_json_object(text) | has_extra_data(text)), F.lit("not_json"))
-            .when(has_extra_data(text), F.lit("extra_data"))
-            .when(json_field_text(text, "id").isNull(), F.lit("no_id"))
-            .when(rating_bad[0] | rating_bad[1], F.lit("bad_rating")))
+_RAW_FIELDS = "id STRING, white_rating STRING, black_rating STRING"
+_TYPED_RATINGS = "white_rating INT, black_rating INT"
 
 
 def quarantine_messages(messages: DataFrame) -> DataFrame:
-    """Messages of either topic that fail a check, with the first reason found and the value as text."""
-    reason = quarantine_reason(F.col("value"))
-    return (messages.select("offset", "topic", reason.alias("reason"), F.col("value").cast("string").alias("value"))
+    """Messages of either topic that fail a check, with the first reason found and the value as text.
+
+    Checks, in order: null value, zero bytes, not valid UTF-8 or not starting
+    with one JSON object, more than white space after the object, no id, a
+    rating present but not a JSON integer.  Each value is parsed a fixed number
+    of times in one projection, and the reason is derived from those columns.
+    """
+    text = F.col("value").cast("string")
+    parsed = messages.select(
+        "offset", "topic", "value", text.alias("text"),
+        starts_with_json_object(text).alias("starts"),
+        F.coalesce(F.json_array_length(F.concat(F.lit("["), text, F.lit(",0]"))) == 2, F.lit(False)).alias("single"),
+        F.from_json(text, _RAW_FIELDS, STRICT_JSON).alias("raw"),
+        F.from_json(text, _TYPED_RATINGS, STRICT_JSON).alias("typed"))
+    bad_rating = F.lit(False)
+    for side in ("white_rating", "black_rating"):
+        bad_rating = bad_rating | (F.col(f"raw.{side}").isNotNull() & F.col(f"typed.{side}").isNull())
+    reason = (F.when(F.col("value").isNull(), F.lit("null"))
+              .when(F.length("value") == 0, F.lit("empty"))
+              .when(~F.is_valid_utf8("text") | ~F.col("starts"), F.lit("not_json"))
+              .when(~F.col("single"), F.lit("extra_data"))
+              .when(F.col("raw.id").isNull(), F.lit("no_id"))
+              .when(bad_rating, F.lit("bad_rating")))
+    return (parsed.select("offset", "topic", reason.alias("reason"), F.col("text").alias("value"))
             .where(F.col("reason").isNotNull()))
 
 
