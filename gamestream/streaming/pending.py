@@ -42,9 +42,38 @@ def pending_stream(tv: DataFrame, export: DataFrame, log_path: str, checkpoint:
             .foreachBatch(write).option("checkpointLocation", checkpoint))
 
 
-def read_pending(spark: SparkSession, log_path: str) -> DataFrame:
-    """The pending table: the latest change of every game, kept when it has a sighting and no result."""
+def _latest_changes(changes: DataFrame) -> DataFrame:
+    latest = changes.groupBy("id").agg(F.max(F.struct("batch_id", "channel", "first_seen", "ended")).alias("l"))
+    return latest.select("id", F.col("l.batch_id").alias("batch_id"), F.col("l.channel").alias("channel"),
+                         F.col("l.first_seen").alias("first_seen"), F.col("l.ended").alias("ended"))
+
+
+def compact_pending(spark: SparkSession, log_path: str, snapshot_path: str, previous: str | None = None) -> None:
+    """Write the latest change of every game (ended ones included) as a snapshot of the change log.
+
+    ``previous`` is an older snapshot to start from; only log batches after
+    its last batch are read, so compaction cost follows the new changes.
+    Readers then combine the snapshot with later batches only.
+    """
     log = spark.read.parquet(log_path)
-    latest = log.groupBy("id").agg(F.max(F.struct("batch_id", "channel", "first_seen", "ended")).alias("l"))
-    return (latest.where(F.col("l.first_seen").isNotNull() & ~F.col("l.ended"))
-            .select("id", F.col("l.channel").alias("channel"), F.col("l.first_seen").alias("first_seen")))
+    if previous:
+        base = spark.read.parquet(previous)
+        last = base.agg(F.max("batch_id")).scalar()
+        log = base.unionByName(log.where(F.col("batch_id") > last).select(*base.columns))
+    _latest_changes(log.select("id", "batch_id", "channel", "first_seen", "ended")).write.mode("overwrite").parquet(snapshot_path)
+
+
+def read_pending(spark: SparkSession, log_path: str, snapshot_path: str | None = None) -> DataFrame:
+    """The pending table: the latest change of every game, kept when it has a sighting and no result.
+
+    With a snapshot from :func:`compact_pending`, only later log batches are
+    read (the batch filter prunes the log's partitions).
+    """
+    log = spark.read.parquet(log_path).select("id", "batch_id", "channel", "first_seen", "ended")
+    if snapshot_path:
+        snap = spark.read.parquet(snapshot_path)
+        last = snap.agg(F.max("batch_id")).scalar()
+        log = snap.unionByName(log.where(F.col("batch_id") > last))
+    latest = _latest_changes(log)
+    return (latest.where(F.col("first_seen").isNotNull() & ~F.col("ended"))
+            .select("id", "channel", "first_seen"))

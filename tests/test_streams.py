@@ -70,6 +70,8 @@ def test_pending_stream_equals_batch(spark):
     ex = read_feed(spark, ex_dir, streaming=True, max_files_per_trigger=1)
     run_available(pending.pending_stream(tv, ex, base + "/log", base + "/ck"))
     got = {r["id"] for r in pending.read_pending(spark, base + "/log").collect()}
+    pending.compact_pending(spark, base + "/log", base + "/snap")
+    assert {r["id"] for r in pending.read_pending(spark, base + "/log", base + "/snap").collect()} == got
     tvb, exb = feed(spark, tv_rows), feed(spark, ex_rows)
     want = {r["id"] for r in lifecycle.pending_games(lifecycle.watchlist(tvb), lifecycle.ended_records(tvb, exb)).collect()}
     assert got == want == {f"s{n:02d}" for n in range(0, 30, 5)}
