@@ -112,8 +112,10 @@ def strength_fit(ended: DataFrame, max_iter: int = 100, tol: float = 1e-6, prior
     sides = rounds.write(sides)
     totals = rounds.write(sides.groupBy("player")
                           .agg(F.count(F.lit(1)).alias("games"), F.sum("score").alias("score")))
-    strengths = totals.select("player", F.lit(1.0).alias("p"))
+    # Start from each player's smoothed win odds, which is already close for most players.
     half_prior = F.lit(0.5 * prior_games)
+    strengths = totals.select("player", ((F.col("score") + half_prior) /
+                                         (F.col("games") - F.col("score") + half_prior)).alias("p"))
     for _ in range(max_iter):
         opp = strengths.select(F.col("player").alias("opponent"), F.col("p").alias("q"))
         pair = F.col("p") + F.col("q")
