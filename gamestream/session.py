@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 DEFAULT_CONF = {
     "spark.sql.session.timeZone": "UTC",
@@ -47,26 +47,28 @@ def run_dir(spark: SparkSession, job: str) -> str:
     return f"{shared_dir(spark)}/gamestream/{job}/{uuid.uuid4().hex}"
 
 
-def ensure_checkpoint_dir(spark: SparkSession) -> None:
-    """Point ``SparkContext`` checkpoints at the shared folder so ``DataFrame.checkpoint`` works."""
-    if not spark.sparkContext.getCheckpointDir():
-        spark.sparkContext.setCheckpointDir(f"{shared_dir(spark)}/gamestream/rdd-checkpoints")
-
-
 class RoundTables:
     """Numbered tables of an iterative job, written below the shared folder and read back.
 
     Reading a written table starts a fresh plan with statistics taken from the
     files, which keeps every round of an iteration as cheap to plan as the first.
+    With ``keep`` set, only the last so many of its tables stay; older ones are deleted.
     """
 
-    def __init__(self, spark: SparkSession, job: str):
+    def __init__(self, spark: SparkSession, job: str, keep: int | None = None):
         self.spark = spark
         self.base = run_dir(spark, job)
         self.count = 0
+        self.keep = keep
+
+    def path(self, number: int) -> str:
+        return f"{self.base}/round-{number:05d}"
 
-    def write(self, df):
-        path = f"{self.base}/round-{self.count:05d}"
+    def write(self, df: DataFrame) -> DataFrame:
+        path = self.path(self.count)
+        df.write.parquet(path)
         self.count += 1
-        df.write.mode("overwrite").parquet(path)
-        return self.spark.read.parquet(path)
+        if self.keep is not None and self.count > self.keep:
+            old = self.spark._jvm.org.apache.hadoop.fs.Path(self.path(self.count - self.keep - 1))
+            old.getFileSystem(self.spark._jsc.hadoopConfiguration()).delete(old, True)
+        return self.spark.read.schema(df.schema).parquet(path)

@@ -25,14 +25,14 @@ def spark():
                .config("spark.sql.sources.partitionOverwriteMode", "dynamic"))
     session = builder.getOrCreate()
     if not session.conf.get("spark.checkpoint.dir", None):
-        session.conf.set("spark.checkpoint.dir", tempfile.mkdtemp(prefix="run-", dir="/tmp"))
+        session.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="run-"))
     session.sparkContext.setLogLevel("ERROR")
     yield session
 
 
 @pytest.fixture(scope="session")
 def scratch():
-    return tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    return tempfile.mkdtemp(prefix="run-")
 
 
 def tables_dir(scale: str) -> str:
