@@ -20,6 +20,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
+from gamestream.session import RoundTables
+
 SYMBOLS = "#*$%&|<>"
 SPACES = " \t\n\x0b\x0c\r"
 COUNTS = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "n_lines", "n_upper", "n_marks", "n_distinct_words"]
@@ -156,8 +158,9 @@ def fit_quality_model(counted: DataFrame, labels: DataFrame, strata: Sequence[st
 
 
 def count_documents(docs: DataFrame, id_column: str = "doc_id", text: str = "text", stratum: str = "lang") -> DataFrame:
-    """Id, ``stratum`` and ``counts`` of every document."""
-    return docs.select(F.col(id_column), F.col(stratum).alias("stratum"), text_counts(F.col(text)).alias("counts"))
+    """Id, ``stratum`` and ``counts`` of every document, written once since the fit reads them several times."""
+    counted = docs.select(F.col(id_column), F.col(stratum).alias("stratum"), text_counts(F.col(text)).alias("counts"))
+    return RoundTables(docs.sparkSession, "quality").write(counted)
 
 
 def judge_documents(counted: DataFrame, model: QualityModel, id_column: str = "doc_id") -> DataFrame:
