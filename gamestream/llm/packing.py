@@ -143,20 +143,20 @@ def evolve(lengths: Sequence[int], capacity: int, seed: int, elites: Sequence[Bi
            generations: int = 40) -> Bins:
     """The best packing found.  Evolution stops early once no packing can have fewer bins."""
     chance, fewest = random.Random(seed), math.ceil(sum(lengths) / capacity)
-    packings = list(elites)
-    while len(packings) < population and all(len(p) > fewest for p in packings):
-        start: Bins = [[i] for i in chance.sample(range(len(lengths)), len(packings) and len(lengths) // 8)]
+    ranked = [(fitness(bins, lengths, capacity), bins) for bins in elites]
+    while len(ranked) < population and all(len(bins) > fewest for _, bins in ranked):
+        start: Bins = [[i] for i in chance.sample(range(len(lengths)), len(ranked) and len(lengths) // 8)]
         placed = {i for b in start for i in b}
         best_fit(start, [i for i in range(len(lengths)) if i not in placed], lengths, capacity)
-        packings.append(start)
-    rank = lambda p: fitness(p, lengths, capacity)
+        ranked.append((fitness(start, lengths, capacity), start))
     for _ in range(generations):
-        if len(max(packings, key=rank)) <= fewest:
+        if len(max(ranked)[1]) <= fewest:
             break
-        one, other = chance.sample(packings, 2)
-        packings.append(cross(one, other, lengths, capacity, chance))
-        packings.remove(min(packings, key=rank))
-    return max(packings, key=rank)
+        (_, one), (_, other) = chance.sample(ranked, 2)
+        child = cross(one, other, lengths, capacity, chance)
+        ranked.append((fitness(child, lengths, capacity), child))
+        ranked.remove(min(ranked))
+    return max(ranked)[1]
 
 
 def _bins_of(labels: np.ndarray) -> Bins:
