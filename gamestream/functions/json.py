@@ -53,12 +53,13 @@ def starts_with_json_object(text: Column | str) -> Column:
 def is_one_json_object(text: Column | str) -> Column:
     """True when the text is exactly one JSON object, surrounding white space aside.
 
-    Glued objects or trailing text fail.  Appending ``,0`` inside an array makes
-    any text after the first object break the array or change its length.
+    Glued objects or trailing text fail.  Inside an array, with one more element after it and then
+    before it, such a text breaks one of the arrays or changes its length.
     """
     t = _text(text)
-    wrapped = F.concat(F.lit("["), t, F.lit(",0]"))
-    return starts_with_json_object(t) & F.coalesce(F.json_array_length(wrapped) == 2, F.lit(False))
+    followed = F.json_array_length(F.concat(F.lit("["), t, F.lit(",0]")))
+    preceded = F.json_array_length(F.concat(F.lit("[0,"), t, F.lit("]")))
+    return starts_with_json_object(t) & F.coalesce((followed == 2) & (preceded == 2), F.lit(False))
 
 
 def has_extra_data(text: Column | str) -> Column:

@@ -19,7 +19,7 @@ def body_lines(bodies: DataFrame) -> DataFrame:
                      F.posexplode(F.split(F.col("body"), "\n", -1)).alias("pos", "raw")))
     return lines.select("body_id", "feed", "channel", "fetched_at",
                         (F.col("pos") + 1).cast("int").alias("line_no"),
-                        F.regexp_replace("raw", "\r$", "").alias("line"),
+                        F.regexp_replace("raw", r"\r\z", "").alias("line"),
                         F.col("raw").rlike(r"^\s*$").alias("is_blank"))
 
 

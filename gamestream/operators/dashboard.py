@@ -11,6 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from gamestream.schemas import INDEX_DOC
+
 VIEW_COLUMNS = ["doc_id", "index_name", "id", "speed", "status", "white", "black",
                 "white_rating", "black_rating", "opening_name", "winner", "prediction"]
 MAX_BARS = 100
@@ -23,7 +25,7 @@ def dashboard_view(*indices: DataFrame) -> DataFrame:
         view = index if view is None else view.unionByName(index, allowMissingColumns=True)
     for name in VIEW_COLUMNS:
         if name not in view.columns:
-            view = view.withColumn(name, F.lit(None))
+            view = view.withColumn(name, F.lit(None).cast(INDEX_DOC[name].dataType))
     return view.select(*VIEW_COLUMNS)
 
 

@@ -41,6 +41,7 @@ def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 1
     Output: node, component.
     """
     rounds = RoundTables(nodes.sparkSession, "components")
+    edges = rounds.write(edges)
     labels = rounds.write(nodes.select("node", F.col("node").alias("label")))
     for _ in range(max_rounds):
         from_neighbours = (edges.join(labels.withColumnRenamed("node", "src"), "src")
@@ -109,9 +110,10 @@ def strength_fit(ended: DataFrame, max_iter: int = 100, tol: float = 1e-6, prior
     sides = (games.select(F.col("white").alias("player"), F.col("black").alias("opponent"), white_score.alias("score"))
              .unionByName(games.select(F.col("black").alias("player"), F.col("white").alias("opponent"),
                                        (F.lit(1.0) - white_score).alias("score"))))
-    sides = rounds.write(sides)
+    # Repeated encounters with one result weigh as one row.
+    sides = rounds.write(sides.groupBy("player", "opponent", "score").agg(F.count(F.lit(1)).alias("times")))
     totals = rounds.write(sides.groupBy("player")
-                          .agg(F.count(F.lit(1)).alias("games"), F.sum("score").alias("score")))
+                          .agg(F.sum("times").alias("games"), F.sum(F.col("score") * F.col("times")).alias("score")))
     # Start from each player's smoothed win odds, which is already close for most players.
     half_prior = F.lit(0.5 * prior_games)
     strengths = totals.select("player", ((F.col("score") + half_prior) /
@@ -121,8 +123,8 @@ def strength_fit(ended: DataFrame, max_iter: int = 100, tol: float = 1e-6, prior
         pair = F.col("p") + F.col("q")
         sums = (sides.join(strengths, "player").join(opp, "opponent")
                 .groupBy("player", "p")
-                .agg(F.sum(F.col("score") * F.col("q") / pair).alias("num"),
-                     F.sum((F.lit(1.0) - F.col("score")) / pair).alias("den")))
+                .agg(F.sum(F.col("times") * F.col("score") * F.col("q") / pair).alias("num"),
+                     F.sum(F.col("times") * (F.lit(1.0) - F.col("score")) / pair).alias("den")))
         ref = F.lit(1.0) / (F.col("p") + F.lit(1.0))
         new = sums.select("player", "p",
                           ((F.col("num") + half_prior * ref) / (F.col("den") + half_prior * ref)).alias("p_new"))
@@ -131,6 +133,8 @@ def strength_fit(ended: DataFrame, max_iter: int = 100, tol: float = 1e-6, prior
         strengths = new.select("player", (F.col("p_new") * F.lit(math.exp(shift))).alias("p"))
         if delta is None or delta < tol:
             break
+    else:
+        raise RuntimeError(f"player strengths did not converge in {max_iter} rounds")
     return (totals.join(strengths, "player")
             .select("player", "games", "score", F.log("p").alias("strength"),
                     (F.lit(400.0) * F.log10("p") + F.lit(1500.0)).alias("elo")))

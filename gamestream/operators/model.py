@@ -102,6 +102,12 @@ def train(training: DataFrame, config: ModelConfig = ModelConfig()) -> PipelineM
         rows.unpersist()
 
 
+def fit_features(training: DataFrame, config: ModelConfig = ModelConfig()) -> PipelineModel:
+    """Fit the label and feature stages on the training split, without the classifier."""
+    stages = build_pipeline(config).getStages()[:-1]
+    return Pipeline(stages=stages).fit(labelled_split(training, config).where(F.col("split") == "train"))
+
+
 def fitted_labels(model: PipelineModel) -> list[str]:
     """Winner labels in index order, as fitted."""
     return list(model.stages[0].labels)

@@ -57,7 +57,11 @@ def ordered_positions(
         offsets = offsets.withColumn("_off_run", F.coalesce(F.sum("_f").over(before), F.lit(0)))
     offsets = offsets.drop("_n", "_f")
 
-    out = local.join(offsets, ["_slice", *group_cols], "inner")
+    # Null group keys are a group of their own.
+    keys = ["_slice", *group_cols]
+    offsets = offsets.withColumnsRenamed({key: f"_of_{key}" for key in keys})
+    same = [local[key].eqNullSafe(offsets[f"_of_{key}"]) for key in keys]
+    out = local.join(offsets, same, "inner").drop(*[f"_of_{key}" for key in keys])
     out = out.withColumn(position_col, (F.col("_local") + F.col("_off")).cast("bigint"))
     if flag_col:
         out = out.withColumn(running_col, (F.col("_local_run") + F.col("_off_run")).cast("bigint"))

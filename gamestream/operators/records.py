@@ -67,7 +67,7 @@ def decode_live(messages: DataFrame) -> DataFrame:
 
 
 _RAW_FIELDS = "id STRING, white_rating STRING, black_rating STRING"
-_TYPED_RATINGS = "white_rating INT, black_rating INT"
+_TYPED_RATINGS = "white_rating BIGINT, black_rating BIGINT"
 
 
 def quarantine_messages(messages: DataFrame) -> DataFrame:
@@ -75,14 +75,13 @@ def quarantine_messages(messages: DataFrame) -> DataFrame:
 
     Checks, in order: null value, zero bytes, not valid UTF-8 or not starting
     with one JSON object, more than white space after the object, no id, a
-    rating present but not a JSON integer.  Each value is parsed a fixed number
-    of times in one projection, and the reason is derived from those columns.
+    rating present but not a JSON integer.
     """
     text = F.col("value").cast("string")
     parsed = messages.select(
         "offset", "topic", "value", text.alias("text"),
         starts_with_json_object(text).alias("starts"),
-        F.coalesce(F.json_array_length(F.concat(F.lit("["), text, F.lit(",0]"))) == 2, F.lit(False)).alias("single"),
+        is_one_json_object(text).alias("single"),
         F.from_json(text, _RAW_FIELDS, STRICT_JSON).alias("raw"),
         F.from_json(text, _TYPED_RATINGS, STRICT_JSON).alias("typed"))
     bad_rating = F.lit(False)

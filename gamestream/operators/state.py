@@ -40,7 +40,7 @@ def state_bucket(buckets: int) -> F.Column:
     return F.pmod(F.xxhash64("id"), F.lit(buckets)).cast("int")
 
 
-def merge_into(spark, table_path: str, staging_path: str, flat_batch: DataFrame, buckets: int | None = None,
+def merge_into(spark, table_path: str, staging_path: str, flat_batch: DataFrame, buckets: int = 64,
                exists: bool = True) -> None:
     """Merge a batch of flattened feed rows into the state table at ``table_path``, bucket by bucket.
 
@@ -49,10 +49,11 @@ def merge_into(spark, table_path: str, staging_path: str, flat_batch: DataFrame,
     scan), merged, staged under ``staging_path`` and then written back with
     dynamic partition overwrite, so a merge costs the touched state rather than
     the whole table.  Merging is a maximum, so rerunning a batch, or finishing
-    one that failed half-way, leaves the same table.  ``buckets`` defaults to
-    the session's shuffle partitions and must stay the same for a table.
+    one that failed half-way, leaves the same table.  ``buckets`` is used when
+    the table is created and stored in it as a partition column; later merges read it from there.
     """
-    buckets = buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    if exists:
+        buckets = spark.read.parquet(table_path).select("buckets").first()[0]
     batch = _latest(state_rows(flat_batch)).withColumn("bucket", state_bucket(buckets))
     if exists:
         touched = batch.select("bucket").distinct()
@@ -61,7 +62,8 @@ def merge_into(spark, table_path: str, staging_path: str, flat_batch: DataFrame,
     else:
         merged = batch.select(*STATE_COLUMNS)
     # One writer per bucket, so each merge writes one file per touched bucket.
-    staged = merged.withColumn("bucket", state_bucket(buckets)).repartition(buckets, "bucket")
+    staged = (merged.withColumn("buckets", F.lit(buckets)).withColumn("bucket", state_bucket(buckets))
+              .repartition(buckets, "bucket"))
     staged.write.mode("overwrite").parquet(staging_path)
     (spark.read.parquet(staging_path).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("bucket").parquet(table_path))
+     .partitionBy("buckets", "bucket").parquet(table_path))

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -22,14 +24,14 @@ def train_test_split(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def index_labels(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Winner labels and their indices as fitted on the training split."""
-    fitted = model.train(tables.training_games(spark, tables_dir))
+    fitted = model.fit_features(tables.training_games(spark, tables_dir))
     labels = model.fitted_labels(fitted)
     return spark.createDataFrame([(x, float(i)) for i, x in enumerate(labels)], "label STRING, label_index DOUBLE")
 
 
 def index_ratings(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rating texts per side and their category indices as fitted on the training split."""
-    fitted = model.train(tables.training_games(spark, tables_dir))
+    fitted = model.fit_features(tables.training_games(spark, tables_dir))
     rows = []
     for side, stage in (("white", fitted.stages[1]), ("black", fitted.stages[2])):
         rows.extend((side, text, float(i)) for i, text in enumerate(stage.labels))
@@ -39,15 +41,17 @@ def index_ratings(spark: SparkSession, tables_dir: str) -> DataFrame:
 def assemble_features(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The two rating indices and the label index of every labelled training row."""
     training = tables.training_games(spark, tables_dir)
-    fitted = model.train(training)
+    fitted = model.fit_features(training)
     rows = model.labelled_split(training)
     out = fitted.transform(rows)
     return out.select("id", "split", "white_rating_index", "black_rating_index", F.col("label").alias("label_index"))
 
 
 def train_winner_model(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Coefficients of the penalised one-vs-rest model, one row per label."""
-    fitted = model.train(tables.training_games(spark, tables_dir))
+    """Coefficients of the penalised one-vs-rest model, one row per label; its held-out accuracy is logged."""
+    training = tables.training_games(spark, tables_dir)
+    fitted = model.train(training)
+    logging.getLogger(__name__).info("held-out accuracy: %s", model.evaluate(fitted, training).first())
     return model.coefficients(fitted, spark)
 
 

@@ -7,6 +7,8 @@ trigger instead.
 
 from __future__ import annotations
 
+from datetime import timedelta
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -77,9 +79,9 @@ def stream_pending_games(spark: SparkSession, tables_dir: str) -> DataFrame:
 def stream_dedupe_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Drop redelivered messages from the topic stream."""
     base = run_dir(spark, "dedupe")
-    run_available(dedupe.dedupe_sink(dedupe.dedupe_stream(tables.messages(spark, tables_dir, streaming=True)),
-                                     f"{base}/kept", f"{base}/checkpoint"))
-    return spark.read.parquet(f"{base}/kept")
+    run_available(dedupe.dedupe_stream(tables.messages(spark, tables_dir, streaming=True),
+                                       f"{base}/kept", f"{base}/log", f"{base}/checkpoint"))
+    return spark.read.parquet(f"{base}/kept").select(*dedupe.COLUMNS)
 
 
 def game_state_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -94,6 +96,8 @@ def game_state_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
     week = F.date_trunc("week", "landed_at")
     weeks = [r[0] for r in flat.select(week.alias("w")).distinct().orderBy("w").collect()]
     for n, start in enumerate(weeks + weeks[-1:]):
-        batch = flat.where(week == F.lit(start)).drop("landed_at")
+        landed = F.col("landed_at")
+        inside = landed.isNull() if start is None else (landed >= F.lit(start)) & (landed < F.lit(start + timedelta(days=7)))
+        batch = flat.where(inside).drop("landed_at")
         state.merge_into(spark, f"{base}/state", f"{base}/staging-{n:05d}", batch, exists=n > 0)
     return spark.read.parquet(f"{base}/state").select(*state.STATE_COLUMNS)

@@ -9,9 +9,9 @@ from gamestream.sources.files import read_files
 
 
 def read_training_csv(spark: SparkSession, path: str) -> DataFrame:
-    """Read the training CSV with its header; no type inference, every column is text."""
-    return (spark.read.option("header", True).option("inferSchema", False)
-            .schema(TRAINING_TEXT).csv(path))
+    """Read the training CSV by the names in its header, whatever their order; every column is text."""
+    rows = spark.read.option("header", True).option("inferSchema", False).csv(path)
+    return rows.select(*TRAINING_TEXT.names)
 
 
 def read_training_table(spark: SparkSession, path: str) -> DataFrame:

@@ -7,19 +7,19 @@ dropped with the window), then counted with a plain sum.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from gamestream.functions.json import parse_json
 from gamestream.operators.lifecycle import RUNNING_STATUSES
 from gamestream.schemas import LIVE
+from gamestream.sources.sinks import write_batch
 from gamestream.streaming.runner import file_sink
 
 LIVE_WINDOW = "10 minutes"
 LIVE_LATENESS_SECONDS = 2 * 3600
 TOPIC_WINDOW = "5 minutes"
-TOPIC_LATENESS = "5 minutes"
 
 
 def live_window_counts(tv: DataFrame, duration: str = LIVE_WINDOW, lateness_seconds: int = LIVE_LATENESS_SECONDS,
@@ -41,18 +41,25 @@ def live_window_counts(tv: DataFrame, duration: str = LIVE_WINDOW, lateness_seco
                           "games", "polls")
 
 
-def topic_rates(messages: DataFrame, duration: str = TOPIC_WINDOW, lateness: str = TOPIC_LATENESS) -> DataFrame:
-    """Messages and distinct decoded game ids per topic and window on the broker time."""
-    rows = (messages.select("topic", "ts", parse_json(F.col("value").cast("string"), LIVE)["id"].alias("id"))
-            .withWatermark("ts", lateness))
-    every = rows.select("topic", F.window("ts", duration).alias("w"), F.lit(1).alias("m"), F.lit(0).alias("g"))
-    ids = (rows.where(F.col("id").isNotNull()).withColumn("w", F.window("ts", duration))
-           .dropDuplicates(["topic", "w", "id"])
-           .select("topic", "w", F.lit(0).alias("m"), F.lit(1).alias("g")))
-    counted = (every.unionByName(ids).groupBy("topic", "w")
-               .agg(F.sum("m").cast("bigint").alias("messages"), F.sum("g").cast("bigint").alias("games")))
-    return counted.select("topic", F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"),
-                          "messages", "games")
+def topic_rate_stream(messages: DataFrame, path: str, checkpoint: str, duration: str = TOPIC_WINDOW) -> DataStreamWriter:
+    """Append each batch's messages per topic, window and decoded game id to ``path``.
+
+    ``read_topic_rates`` adds the parts up, so a window is readable once the stream has reached it and is
+    corrected by every later message, however late.
+    """
+    def add(batch: DataFrame, batch_id: int) -> None:
+        game = parse_json(F.col("value").cast("string"), LIVE)["id"]
+        write_batch(batch.groupBy("topic", F.window("ts", duration).alias("w"), game.alias("id")).agg(F.count("*").alias("messages"))
+                    .select("topic", F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "id", "messages"), path, batch_id)
+
+    return messages.writeStream.foreachBatch(add).option("checkpointLocation", checkpoint)
+
+
+def read_topic_rates(spark: SparkSession, path: str) -> DataFrame:
+    """Messages and distinct decoded game ids per topic and window, as far as the stream has come."""
+    return (spark.read.parquet(path).groupBy("topic", "window_start", "window_end", "id").agg(F.sum("messages").alias("messages"))
+            .groupBy("topic", "window_start", "window_end")
+            .agg(F.sum("messages").cast("bigint").alias("messages"), F.count("id").alias("games")))
 
 
 def window_sink(counts: DataFrame, path: str, checkpoint: str) -> DataStreamWriter:

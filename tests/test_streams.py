@@ -115,11 +115,26 @@ def test_stream_dedupe_forgets_after_horizon(spark):
                                    "offset BIGINT, topic STRING, partition INT, ts TIMESTAMP, key BINARY, value BINARY")
     full = [(o, t, 0, ts, None, v) for o, t, ts, v in rows]
     land(schema, src, [full[:2], full[2:]])
-    run_available(dedupe.dedupe_sink(dedupe.dedupe_stream(read_messages(spark, src, streaming=True, max_files_per_trigger=1)),
-                                     out + "/kept", out + "/ck"))
+    run_available(dedupe.dedupe_stream(read_messages(spark, src, streaming=True, max_files_per_trigger=1),
+                                       out + "/kept", out + "/log", out + "/ck"))
     assert sorted(r["offset"] for r in spark.read.parquet(out + "/kept").collect()) == [0, 3, 4, 5]
 
 
+def test_late_messages_are_kept_and_counted(spark):
+    base = dt.datetime(2026, 6, 1)
+    minutes = [(0, b"v"), (15, b"v"), (5, b"v"), (60, b"w"), (35, b"x"), (61, b"w"), (1, b"y"), (3, b"y")]
+    full = [(i, "t", i % 2, base + dt.timedelta(minutes=m), None, v) for i, (m, v) in enumerate(minutes)]
+    src, out = folder() + "/m", folder()
+    schema = spark.createDataFrame(full[:1], "offset BIGINT, topic STRING, partition INT, ts TIMESTAMP, key BINARY, value BINARY")
+    land(schema, src, [full[:2], full[2:4], full[4:5], full[5:]])
+    stream = lambda: read_messages(spark, src, streaming=True, max_files_per_trigger=1)
+    run_available(dedupe.dedupe_stream(stream(), out + "/kept", out + "/log", out + "/ck"))
+    assert sorted(r["offset"] for r in spark.read.parquet(out + "/kept").collect()) == [0, 1, 3, 4, 6]
+    run_available(windows.topic_rate_stream(stream(), out + "/parts", out + "/ck2"))
+    rates = {(r["window_start"] - base).seconds // 60: r["messages"] for r in windows.read_topic_rates(spark, out + "/parts").collect()}
+    assert rates == {0: 3, 5: 1, 15: 1, 35: 1, 60: 2}
+
+
 def test_live_window_stream_equals_batch(spark):
     tv_rows = [game(f"w{n}", n * 3, lag_minutes=1 if n != 7 else 200) for n in range(40)] + [game("w1", 4)]
     src, base = folder() + "/tv", folder()
@@ -151,7 +166,7 @@ def test_bucketed_merge_equals_one_pass(spark):
     halves = [flat.where(F.col("feed") == "export"), flat.where(F.col("feed") == "tv")]
     state.merge_into(spark, base + "/s", base + "/st0", halves[0], buckets=4, exists=False)
     state.merge_into(spark, base + "/s", base + "/st1", halves[1], buckets=4)
-    state.merge_into(spark, base + "/s", base + "/st2", halves[1], buckets=4)
+    state.merge_into(spark, base + "/s", base + "/st2", halves[1], buckets=7)
     got = spark.read.parquet(base + "/s").select(*state.STATE_COLUMNS)
     want = state.merge_state(None, flat)
     assert sorted(tuple(r) for r in got.collect()) == sorted(tuple(r) for r in want.collect())
