@@ -192,4 +192,5 @@ def decode_documents(coded: DataFrame, model_file: str, ids: str = "ids", text:
         return pa.array([decode(flat[e - n:e].tolist()) if valid else None
                          for e, n, valid in zip(ends, lengths, column.is_valid().to_pylist())], type=pa.string())
 
-    return coded.withColumn(text, decoded(F.col(ids)))
+    # The condition stops Spark from repeating, inside this call, the call that computes the ids.
+    return coded.withColumn(text, decoded(F.when(F.col(ids).isNotNull(), F.col(ids))))
