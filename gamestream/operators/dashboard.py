@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from gamestream.schemas import INDEX_DOC
+from gamestream.session import RoundTables
 
 VIEW_COLUMNS = ["doc_id", "index_name", "id", "speed", "status", "white", "black",
                 "white_rating", "black_rating", "opening_name", "winner", "prediction"]
@@ -100,8 +101,8 @@ def refresh_panels(view: DataFrame) -> DataFrame:
     """All four dashboard panels from one scan of the view.
 
     Each document contributes one (panel, value) pair per panel; a single
-    partial aggregation counts them, and every panel is then computed from the
-    small table of distinct values.  Output: panel, rank, label, bucket_start,
+    partial aggregation counts them.  The small table of distinct values is
+    written once, and every panel is computed from it.  Output: panel, rank, label, bucket_start,
     count, share.
     """
     pairs = F.explode(F.array(
@@ -113,6 +114,7 @@ def refresh_panels(view: DataFrame) -> DataFrame:
     counted = (view.select(pairs.alias("p")).select("p.*")
                .where(F.col("label").isNotNull() | F.col("v").isNotNull())
                .groupBy("panel", "label", "v").agg(F.count(F.lit(1)).alias("count")))
+    counted = RoundTables(view.sparkSession, "dashboard").write(counted)
 
     def terms(panel: str, k: int, other: bool) -> DataFrame:
         counts = counted.where(F.col("panel") == panel).select("label", "count")

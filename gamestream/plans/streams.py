@@ -63,8 +63,8 @@ def stream_game_lifecycle(spark: SparkSession, tables_dir: str) -> DataFrame:
     base = run_dir(spark, "lifecycle")
     run_available(lifecycle.lifecycle_stream(tables.tv_polls(spark, tables_dir, streaming=True),
                                              tables.export_polls(spark, tables_dir, streaming=True),
-                                             f"{base}/ended", f"{base}/checkpoint"))
-    return spark.read.parquet(f"{base}/ended")
+                                             f"{base}/ended", f"{base}/log", f"{base}/checkpoint"))
+    return spark.read.parquet(f"{base}/ended").select(*lifecycle.ENDED_COLUMNS)
 
 
 def stream_pending_games(spark: SparkSession, tables_dir: str) -> DataFrame:

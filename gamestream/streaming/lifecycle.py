@@ -1,42 +1,26 @@
 """Game tracking over the tv and export feeds read as streams.
 
-Both feeds are unioned into one stream of per-game events keyed by id.  A
-stateful operator keeps, per game, its earliest tv sighting so far and any
-finished export rows still waiting for one; the first finished row inside the
-horizon after the first sighting is emitted once.  Per-game state expires by
-event time after the horizon plus the allowed lateness, so state stays bounded
-by the games active in that span.
+Each micro-batch appends its tv sightings and finished export rows to an event log, one folder per batch.
+A game's result is written in the batch that completes it: its earliest finished row from the first tv
+sighting up to the horizon after it.  Sightings and written results are never forgotten, so a game that
+is shown again long after it ended is recognised and not written twice.
 """
 
 from __future__ import annotations
 
-import json
-import sys
-from collections.abc import Iterator
-
-import numpy as np
-import pandas as pd
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from gamestream.operators.flatten import flatten_feed
 from gamestream.operators.lifecycle import RUNNING_STATUSES, finished
-from gamestream.streaming.runner import file_sink
-
-HORIZON = "6 hours"
-LATENESS = "1 hour"
-HORIZON_MS = 6 * 3600 * 1000
-LATENESS_MS = 3600 * 1000
+from gamestream.sources.sinks import write_batch
 
+HORIZON_SECONDS = 6 * 3600
 _GAME = ["speed", "status", "white", "black", "white_rating", "black_rating", "opening_name", "winner"]
-EVENT_SCHEMA = ("id STRING, kind STRING, observed_at TIMESTAMP, speed STRING, status STRING, white STRING, "
-                "black STRING, white_rating INT, black_rating INT, opening_name STRING, winner STRING")
-ENDED_SCHEMA = ("id STRING, speed STRING, status STRING, white STRING, black STRING, white_rating INT, "
-                "black_rating INT, opening_name STRING, winner STRING")
-STATE_SCHEMA = "first_seen_ms LONG, emitted BOOLEAN, waiting STRING"
+ENDED_COLUMNS = ["id", *_GAME]
+EVENT_SCHEMA = ("id STRING, speed STRING, status STRING, white STRING, black STRING, white_rating INT, black_rating INT, "
+                "opening_name STRING, winner STRING, observed_at TIMESTAMP, batch_id LONG, kind STRING")
 
 
 def game_events(tv: DataFrame, export: DataFrame, running=RUNNING_STATUSES) -> DataFrame:
@@ -47,67 +31,40 @@ def game_events(tv: DataFrame, export: DataFrame, running=RUNNING_STATUSES) -> D
     return tv_events.unionByName(ended)
 
 
-def _millis(times: pd.Series):
-    values = times.to_numpy()
-    if values.dtype == object:
-        values = pd.to_datetime(times, utc=True).dt.tz_localize(None).to_numpy()
-    return values.astype("datetime64[ms]").astype("int64")
-
-
-def _value(v):
-    if v is None or (isinstance(v, float) and np.isnan(v)) or v is pd.NA:
-        return None
-    return v.item() if hasattr(v, "item") else v
-
-
-def _track(horizon_ms: int, lateness_ms: int):
-    def track(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        if state.hasTimedOut:
-            state.remove()
-            return
-        first_ms, emitted, waiting = state.get if state.exists else (None, False, None)
-        frames = list(batches)
-        rows = frames[0] if len(frames) == 1 else pd.concat(frames, ignore_index=True)
-        ms = _millis(rows["observed_at"])
-        is_tv = rows["kind"].to_numpy() == "tv"
-        if is_tv.any():
-            earliest = int(ms[is_tv].min())
-            first_ms = earliest if first_ms is None else min(first_ms, earliest)
-        if not emitted:
-            # Candidates are finished export rows: [ms, speed, status, ..., winner] as plain values.
-            cols = [rows[c].to_numpy() for c in _GAME]
-            cands = [[int(ms[i]), *[_value(c[i]) for c in cols]] for i in np.flatnonzero(~is_tv)]
-            if waiting:
-                cands.extend(json.loads(waiting))
-            if first_ms is not None:
-                inside = [c for c in cands if first_ms <= c[0] <= first_ms + horizon_ms]
-                if inside:
-                    best = min(inside, key=lambda c: c[0])
-                    emitted = True
-                    out = {"id": [key[0]], **{name: [best[i + 1]] for i, name in enumerate(_GAME)}}
-                    frame = pd.DataFrame(out)
-                    for c in ("white_rating", "black_rating"):
-                        frame[c] = frame[c].astype("Int32")
-                    yield frame
-            # Rows before the first sighting so far become valid if an earlier sighting still arrives.
-            keep = [] if emitted else [c for c in cands if first_ms is None or c[0] < first_ms]
-            waiting = json.dumps(keep) if keep else None
-        state.update((first_ms, emitted, waiting))
-        anchor = first_ms if first_ms is not None else int(ms.max())
-        state.setTimeoutTimestamp(max(anchor + horizon_ms + lateness_ms, state.getCurrentWatermarkMs() + 1))
-    return track
-
-
-def track_games(tv: DataFrame, export: DataFrame, horizon_ms: int = HORIZON_MS, lateness_ms: int = LATENESS_MS,
-                running=RUNNING_STATUSES) -> DataFrame:
-    """Each watched game's first finished export row within the horizon of its first tv sighting, once."""
-    # Ship this module's code with the task, so executors need not have the package installed.
-    cloudpickle.register_pickle_by_value(sys.modules[__name__])
-    events = game_events(tv, export, running).withWatermark("observed_at", f"{lateness_ms // 1000} seconds")
-    return events.groupBy("id").applyInPandasWithState(
-        _track(horizon_ms, lateness_ms), ENDED_SCHEMA, STATE_SCHEMA, "append", GroupStateTimeout.EventTimeTimeout)
-
-
-def lifecycle_stream(tv: DataFrame, export: DataFrame, ended_path: str, checkpoint: str, **kwargs) -> DataStreamWriter:
-    """Write ended records to a table as games finish."""
-    return file_sink(track_games(tv, export, **kwargs), ended_path, checkpoint)
+def new_results(events: DataFrame, batch_id: int, horizon_seconds: int = HORIZON_SECONDS) -> DataFrame:
+    """Results that batch ``batch_id`` of the event log completes; games with an earlier result may be among them.
+
+    A batch completes a game with a finished row of its own, or with a sighting that older finished rows
+    were waiting for.  Those rows are no older than the sighting, so the log is read only that far back.
+    """
+    sightings, ended = events.where(F.col("kind") == "tv"), events.where(F.col("kind") == "export")
+    oldest = sightings.where(F.col("batch_id") == batch_id).agg(F.min("observed_at")).first()[0]
+    open_rows = F.col("batch_id") == batch_id
+    if oldest is not None:
+        open_rows |= F.col("observed_at") >= F.lit(oldest)
+    first = sightings.groupBy("id").agg(F.min("observed_at").alias("first_seen"))
+    age = F.unix_micros("observed_at") - F.unix_micros("first_seen")
+    return (ended.where(open_rows).join(first, "id").where(age.between(0, horizon_seconds * 1_000_000))
+            .groupBy("id").agg(F.min(F.struct("observed_at", *_GAME)).alias("r")).select("id", *[f"r.{c}" for c in _GAME]))
+
+
+def lifecycle_stream(tv: DataFrame, export: DataFrame, ended_path: str, log_path: str, checkpoint: str,
+                     horizon_seconds: int = HORIZON_SECONDS, running=RUNNING_STATUSES) -> DataStreamWriter:
+    """Write each watched game's result to ``ended_path`` once, in the batch that completes it.
+
+    A batch reads only what earlier batches wrote and replaces its own folders, so a retry repeats nothing.
+    """
+    def track(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        # One row per game for its sightings, and one per distinct finished row.
+        lookup = F.when(F.col("kind") == "export", F.col("observed_at"))
+        events = batch.groupBy("id", "kind", *_GAME, lookup.alias("lookup")).agg(F.min("observed_at").alias("observed_at"))
+        write_batch(events.select(*ENDED_COLUMNS, "observed_at", "kind"), log_path, batch_id, ["kind"])
+        log = spark.read.schema(EVENT_SCHEMA).parquet(log_path).where(F.col("batch_id") <= batch_id)
+        results = new_results(log, batch_id, horizon_seconds)
+        if batch_id > 0:
+            written = spark.read.schema("id STRING, batch_id LONG").parquet(ended_path).where(F.col("batch_id") < batch_id)
+            results = results.join(written, "id", "left_anti")
+        write_batch(results, ended_path, batch_id)
+
+    return game_events(tv, export, running).writeStream.foreachBatch(track).option("checkpointLocation", checkpoint)

@@ -53,13 +53,41 @@ def test_lifecycle_stream_equals_batch(spark):
     land(schema, ex_dir, [ex_rows[i:i + 20] for i in range(0, len(ex_rows), 20)])
     tv = read_feed(spark, tv_dir, streaming=True, max_files_per_trigger=1)
     ex = read_feed(spark, ex_dir, streaming=True, max_files_per_trigger=1)
-    run_available(lifecycle_stream(tv, ex, base + "/ended", base + "/ck"))
+    run_available(lifecycle_stream(tv, ex, base + "/ended", base + "/log", base + "/ck"))
     got = {r["id"]: (r["status"], r["winner"]) for r in spark.read.parquet(base + "/ended").collect()}
     want = {r["id"]: (r["status"], r["winner"]) for r in
             lifecycle.ended_records(feed(spark, tv_rows), feed(spark, ex_rows)).collect()}
     assert got == want and len(got) == 24
 
 
+def test_games_seen_again_or_beyond_the_horizon_are_not_written(spark):
+    def ended(gid, minute):
+        return game(gid, minute, status="mate", winner="white")
+
+    tv_pieces = [[game("again", 0), game("long", 0)], [game("skewed", 190)], [game("again", 600), game("long", 590)], [game("end", 1500)]]
+    ex_pieces = [[ended("again", 20)], [ended("skewed", 180), ended("skewed", 200)], [ended("again", 610), ended("long", 600)],
+                 [ended("again", 611), ended("long", 601)]]
+    tv_dir, ex_dir, base = folder() + "/tv", folder() + "/ex", folder()
+    schema = feed(spark, tv_pieces[0])
+    land(schema, tv_dir, tv_pieces)
+    land(schema, ex_dir, ex_pieces)
+    tv = read_feed(spark, tv_dir, streaming=True, max_files_per_trigger=1)
+    ex = read_feed(spark, ex_dir, streaming=True, max_files_per_trigger=1)
+    run_available(lifecycle_stream(tv, ex, base + "/ended", base + "/log", base + "/ck"))
+    assert sorted(r["id"] for r in spark.read.parquet(base + "/ended").collect()) == ["again", "skewed"]
+
+
+def test_results_wait_for_a_later_sighting(spark):
+    tv_dir, ex_dir, base = folder() + "/tv", folder() + "/ex", folder()
+    schema = feed(spark, [game("x", 0)])
+    land(schema, tv_dir, [[game("other", 0)], [game("other", 5)], [game("x", 10)]])
+    land(schema, ex_dir, [[game("x", 8, status="draw"), game("x", 30, status="mate", winner="black")]])
+    tv = read_feed(spark, tv_dir, streaming=True, max_files_per_trigger=1)
+    ex = read_feed(spark, ex_dir, streaming=True, max_files_per_trigger=1)
+    run_available(lifecycle_stream(tv, ex, base + "/ended", base + "/log", base + "/ck"))
+    assert [(r["id"], r["status"]) for r in spark.read.parquet(base + "/ended").collect()] == [("x", "mate")]
+
+
 def test_pending_stream_equals_batch(spark):
     tv_rows, ex_rows = games_rows()
     tv_dir, ex_dir, base = folder() + "/tv", folder() + "/ex", folder()
