@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from gamestream.session import RoundTables
+
 
 def _results():
     return [F.count(F.lit(1)).alias("games"),
@@ -46,3 +48,18 @@ def status_breakdown(ended: DataFrame) -> DataFrame:
     """Finished games per speed and final status, and how many had a winner."""
     return (ended.groupBy("speed", "status")
             .agg(F.count(F.lit(1)).alias("games"), F.count("winner").alias("with_winner")))
+
+
+def opening_share_trend(ended: DataFrame, k: int = 7) -> DataFrame:
+    """Daily games and share of the ``k`` most played openings, with zeros on days without one: day, opening_name, games, share.
+
+    Games are counted per UTC day and opening once and written; the rest works on that small table.
+    """
+    day = F.date_from_unix_date(F.floor(F.unix_micros("observed_at") / 86_400_000_000).cast("int"))
+    daily = RoundTables(ended.sparkSession, "opening-trend").write(
+        ended.where(F.col("opening_name").isNotNull()).groupBy(day.alias("day"), "opening_name").agg(F.count("*").alias("games")))
+    top = daily.groupBy("opening_name").agg(F.sum("games").alias("n")).orderBy(F.desc("n"), "opening_name").limit(k)
+    names = top.agg(F.collect_list("opening_name")).scalar()
+    grid = daily.groupBy("day").agg(F.sum("games").alias("total")).select("day", "total", F.explode(names).alias("opening_name"))
+    games = F.coalesce("games", F.lit(0)).cast("bigint")
+    return grid.join(daily, ["day", "opening_name"], "left").select("day", "opening_name", games.alias("games"), (games / F.col("total")).alias("share"))

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from gamestream.operators.ranking import ordered_positions
@@ -100,3 +100,14 @@ def daily_channel_summary(watch: DataFrame, durations: DataFrame) -> DataFrame:
     return (counts.join(medians, ["day", "channel"], "left")
             .select("day", "channel", "watched", "ended",
                     (F.col("watched") - F.col("ended")).alias("pending"), "median_wait_seconds"))
+
+
+def channel_overlap(lineups: DataFrame) -> DataFrame:
+    """Games shown on both channels: id, first time on each, and the seconds between the two."""
+    def first_on(channel: str) -> Column:
+        return F.min(F.when(F.col("channel") == channel, F.col("polled_at"))).alias(f"{channel}_first_seen")
+
+    shown = lineups.where(F.col("channel").isin("blitz", "rapid")).select("channel", "polled_at", F.explode("ids").alias("id"))
+    gap = F.abs(F.unix_micros("blitz_first_seen") - F.unix_micros("rapid_first_seen")) / 1_000_000
+    return (shown.where(F.col("id").isNotNull()).groupBy("id").agg(first_on("blitz"), first_on("rapid"))
+            .where(F.col("blitz_first_seen").isNotNull() & F.col("rapid_first_seen").isNotNull()).withColumn("gap_seconds", gap))

@@ -102,6 +102,11 @@ def track_and_route_games(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spark.read.parquet(out).select("topic", "id", "observed_at", "value")
 
 
+def channel_overlap(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Games shown on both tv channels, with the time between their first sightings."""
+    return watch_reports.channel_overlap(tables.channel_lineups(spark, tables_dir))
+
+
 # DuckDB reference SQL over the tables registered as views under their own names.
 # Each statement states a job's result independently of the Spark plan above.
 
@@ -194,3 +199,9 @@ SELECT h.channel, h.at,
        - (SELECT count(*) FROM watch w JOIN ended e ON e.id = w.id
           WHERE w.channel = h.channel AND e.observed_at < h.at) AS watched
 FROM hours h"""
+
+CHANNEL_OVERLAP_SQL = """WITH s AS (SELECT channel, polled_at, unnest(ids) AS id FROM channel_lineups),
+f AS (SELECT id, min(polled_at) FILTER (WHERE channel = 'blitz') AS blitz_first_seen,
+             min(polled_at) FILTER (WHERE channel = 'rapid') AS rapid_first_seen FROM s WHERE id IS NOT NULL GROUP BY id)
+SELECT *, abs(epoch_us(blitz_first_seen) - epoch_us(rapid_first_seen)) / 1e6 AS gap_seconds
+FROM f WHERE blitz_first_seen IS NOT NULL AND rapid_first_seen IS NOT NULL"""

@@ -107,6 +107,16 @@ def live_games_per_window(spark: SparkSession, tables_dir: str) -> DataFrame:
     return windows.live_games_per_window(tables.tv_polls(spark, tables_dir))
 
 
+def opening_share_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Daily share of the seven most played openings."""
+    return outcomes.opening_share_trend(_ended(spark, tables_dir))
+
+
+def player_repertoire(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every player's openings by colour, with results."""
+    return players.player_repertoire(_ended(spark, tables_dir))
+
+
 # DuckDB reference SQL over the tables registered as views under their own names.
 
 _SIDES_SQL = """
@@ -219,3 +229,17 @@ SELECT channel, time_bucket(INTERVAL '10 minutes', observed_at, TIMESTAMPTZ '197
        count(DISTINCT id) AS games, count(DISTINCT (id, observed_at)) AS polls
 FROM tv_polls WHERE status = 'started' GROUP BY ALL"""
 
+OPENING_SHARE_TREND_SQL = f"""WITH {FLAT_FEEDS_SQL},
+g AS (SELECT CAST(observed_at AS DATE) AS day, opening_name FROM ended WHERE opening_name IS NOT NULL),
+top AS (SELECT opening_name FROM g GROUP BY opening_name ORDER BY count(*) DESC, opening_name LIMIT 7),
+days AS (SELECT day, count(*) AS total FROM g GROUP BY day)
+SELECT d.day, t.opening_name, count(g.day) AS games, count(g.day) / any_value(d.total) AS share
+FROM days d CROSS JOIN top t LEFT JOIN g ON g.day = d.day AND g.opening_name = t.opening_name GROUP BY d.day, t.opening_name"""
+
+PLAYER_REPERTOIRE_SQL = f"""WITH {FLAT_FEEDS_SQL},
+s AS (SELECT white AS player, 'white' AS colour, opening_name, winner FROM ended
+      UNION ALL SELECT black, 'black', opening_name, winner FROM ended)
+SELECT player, colour, opening_name, count(*) AS games, count(*) FILTER (WHERE winner = colour) AS wins,
+       count(*) FILTER (WHERE winner <> colour) AS losses, count(*) FILTER (WHERE winner IS NULL) AS no_winner,
+       count(*) / sum(count(*)) OVER (PARTITION BY player, colour) AS share
+FROM s WHERE player IS NOT NULL AND opening_name IS NOT NULL GROUP BY player, colour, opening_name"""

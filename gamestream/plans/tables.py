@@ -4,8 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from gamestream.schemas import CHANNEL_LINEUP
 from gamestream.sources.feeds import read_feed, read_feed_bodies
-from gamestream.sources.files import table_path
+from gamestream.sources.files import read_files, table_path
 from gamestream.sources.index import read_index
 from gamestream.sources.topics import read_inbound, read_messages
 from gamestream.sources.training import read_training_table
@@ -37,3 +38,7 @@ def index_docs(spark: SparkSession, tables_dir: str, index_name: str | None = No
 
 def training_games(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_training_table(spark, table_path(tables_dir, "training_games"))
+
+
+def channel_lineups(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return read_files(spark, table_path(tables_dir, "channel_lineups"), CHANNEL_LINEUP)

@@ -1,6 +1,7 @@
 """Fixed schemas of every table and message the library reads or writes."""
 
 from pyspark.sql.types import (
+    ArrayType,
     BinaryType,
     BooleanType,
     DoubleType,
@@ -125,3 +126,11 @@ INDEX_DOC = StructType([
 # Labelled historical games: every column is text, as in the CSV file.
 TRAINING_COLUMNS = ["id", "speed", "status", "white", "black", "white_rating", "black_rating", "opening_name", "winner"]
 TRAINING_TEXT = StructType([StructField(name, StringType()) for name in TRAINING_COLUMNS])
+
+#: One row per poll of a tv channel's page, with the ids of the games it showed.
+CHANNEL_LINEUP = StructType([
+    StructField("poll_id", LongType()),
+    StructField("channel", StringType()),
+    StructField("polled_at", TimestampType()),
+    StructField("ids", ArrayType(StringType())),
+])

@@ -9,7 +9,7 @@ import duckdb
 import pytest
 from pyspark.sql import SparkSession
 
-PROJECT_TABLES = ["tv_polls", "export_polls", "feed_bodies", "messages", "inbound_events", "index_docs", "training_games"]
+PROJECT_TABLES = ["tv_polls", "export_polls", "feed_bodies", "messages", "inbound_events", "index_docs", "training_games", "channel_lineups"]
 
 
 def data_root() -> str:

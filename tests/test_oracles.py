@@ -47,6 +47,9 @@ CASES = [
     (dashboard.decode_predictions, dashboard.DECODE_PREDICTIONS_SQL),
     (dashboard.predicted_vs_actual, dashboard.PREDICTED_VS_ACTUAL_SQL),
     (dashboard.live_prediction_accuracy, dashboard.LIVE_PREDICTION_ACCURACY_SQL),
+    (lifecycle.channel_overlap, lifecycle.CHANNEL_OVERLAP_SQL),
+    (players.opening_share_trend, players.OPENING_SHARE_TREND_SQL),
+    (players.player_repertoire, players.PLAYER_REPERTOIRE_SQL),
     (messages.dedupe_messages, messages.DEDUPE_MESSAGES_SQL),
     (messages.route_topics, messages.ROUTE_TOPICS_SQL),
     (model.train_test_split, model.TRAIN_TEST_SPLIT_SQL),
