@@ -5,8 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gamestream.operators import dashboard, predictions
+from gamestream.operators import dashboard, model, predictions, records
 from gamestream.plans import tables
+from gamestream.plans.lifecycle import track_and_route_games
+from gamestream.session import run_dir
+from gamestream.sources.sinks import write_table
+from gamestream.streaming.scoring import SCORED_COLUMNS
 from gamestream.sources.index import ENDED_INDEX, LIVE_INDEX
 
 
@@ -57,6 +61,17 @@ def dashboard_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
     return dashboard.refresh_panels(_view(spark, tables_dir))
 
 
+def feeds_to_dashboard(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The whole flow once: feeds to topics, topics to both written indices, indices to the four panels."""
+    messages = track_and_route_games(spark, tables_dir).withColumn("offset", F.monotonically_increasing_id())
+    ended, live = [f"{run_dir(spark, 'indices')}/{name}" for name in ("chess", "chess_real_time")]
+    write_table(records.decode_ended(messages), ended)
+    fitted = model.train(tables.training_games(spark, tables_dir))
+    scored = model.score(fitted, records.decode_live(messages).drop("status"))
+    write_table(scored.select(*SCORED_COLUMNS), live)
+    return dashboard.refresh_panels(dashboard.dashboard_view(spark.read.parquet(ended), spark.read.parquet(live)))
+
+
 def decode_predictions(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Stored live prediction indices turned back into winner labels."""
     live = tables.index_docs(spark, tables_dir, LIVE_INDEX)

@@ -96,3 +96,14 @@ def test_routed_records_equal_live_and_ended(spark):
 
 def test_panels_view_keeps_every_document(spark):
     assert dashboard.dashboard_view(spark, D).count() == spark.read.parquet(table_path(D, "index_docs")).count()
+
+
+def test_whole_flow_counts_every_record_once(spark):
+    panels = dashboard.feeds_to_dashboard(spark, D).collect()
+    ended, live = lifecycle.ended_records(spark, D), lifecycle.live_records(spark, D)
+    openings = {r["label"]: r["count"] for r in panels if r["panel"] == "openings"}
+    played = {r["opening_name"]: r["count"] for r in ended.groupBy("opening_name").count().collect()}
+    assert len(openings) == 7 and all(played[name] == n for name, n in openings.items())
+    for side in ("white_rating", "black_rating"):
+        shown = sum(r["count"] or 0 for r in panels if r["panel"] == side)
+        assert shown == ended.where(f"{side} IS NOT NULL").count() + live.where(f"{side} IS NOT NULL").count()
