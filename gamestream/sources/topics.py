@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,14 +19,18 @@ def read_messages(
     streaming: bool = False,
     topic: str | None = None,
     max_files_per_trigger: int | None = None,
+    since: datetime | None = None,
 ) -> DataFrame:
     """Read a topic log stored as Parquet (offset, topic, partition, ts, key, value).
 
     A stream starts from the first stored message, like a Kafka reader with
-    ``startingOffsets=earliest``.  ``topic`` keeps one topic; the filter reaches
-    the Parquet scan.
+    ``startingOffsets=earliest``.  For new messages only, give ``since`` the time of
+    the first start and keep it on restarts, so that messages from a pause count as
+    new.  ``topic`` keeps one topic; both filters reach the Parquet scan.
     """
     df = read_files(spark, path, MESSAGE, streaming, "parquet", max_files_per_trigger)
+    if since is not None:
+        df = df.where(F.col("ts") >= F.lit(since))
     return df.where(F.col("topic") == topic) if topic else df
 
 
