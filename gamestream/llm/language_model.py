@@ -1,22 +1,23 @@
 """Score texts with a smoothed word n-gram model, run as a weighted backoff automaton.
 
-A state is a context: nothing, or one frequent word.  A state's arcs carry the log-probabilities of the
-words seen often after it.  For any other word the automaton takes the state's failure arc, which costs
-its backoff weight, and reads the word in the empty state.
-
-The word counts have no size bound, so they stay distributed: documents are dealt to blocks, and
-each block gets the counts of the words it holds.  The word states and their arcs are chosen by their share of all tokens,
-so there are at most 1 / ``STATE_SHARE`` states and 1 / ``ARC_SHARE`` arcs whatever the size of the
-corpus; only these are broadcast.
+A state is a context: nothing, or the word before.  A state's arcs carry the probabilities of the words
+seen after it.  For any other word the automaton takes the state's failure arc, which costs its backoff
+weight, and reads the word in the empty state.
+
+Every word of the training texts is a state and every pair of neighbours an arc, so the model grows with
+the corpus and stays distributed.  Documents are dealt to blocks; each block counts its own arcs, the
+counts are added up over all blocks, and each block gets back the sums for the arcs it holds.  Where a
+block's own count is the whole sum, as for most rare pairs, nothing has to be sent back.  Words travel as
+64-bit hashes; among a billion words the chance that any two share one is about 3 in 100.
 """
 
 from __future__ import annotations
 
 import math
-from collections import Counter
-from collections.abc import Iterator
 from dataclasses import dataclass
 
+import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -24,8 +25,7 @@ from pyspark.sql import functions as F
 from gamestream.session import RoundTables
 
 END = b"\n"
-STATE_SHARE = 1e-4
-ARC_SHARE = 1e-6
+EMPTY = 0
 BLOCK_CHARS = 16_000_000
 
 
@@ -34,83 +34,111 @@ def tokens_of(text: str | None) -> list[bytes]:
     return [*(text or "").encode().lower().split(), END]
 
 
+def discount_of(once: int, twice: int) -> float:
+    """What is taken off every count, from how many things were seen once and twice."""
+    return once / (once + 2 * twice) if once and twice else 0.5
+
+
 @dataclass
 class BackoffAutomaton:
-    """``arcs[state][word]`` is a log10 probability and ``failure[state]`` a log10 weight; the empty state is ``b""``.
-
-    ``known(count)`` and ``unknown`` are the empty state's log10 probabilities.  They sum to one over the
-    ``vocabulary`` words and one more for all unknown words.
-    """
+    """Probabilities from counts; in every state they sum to one over the ``vocabulary`` and one more for all unknown words."""
 
-    arcs: dict[bytes, dict[bytes, float]]
-    failure: dict[bytes, float]
     total: int
     vocabulary: int
     discount: float
+    pair_discount: float
 
-    @property
-    def spared(self) -> float:
-        """The unknown word's share, which every known word gets on top of its discounted count."""
-        return self.discount * self.vocabulary / max(self.total, 1) / (self.vocabulary + 1) if self.total else 1.0
+    def alone(self, count: np.ndarray) -> np.ndarray:
+        """Probability in the empty state of words seen ``count`` times."""
+        if not self.total:
+            return np.ones(len(count))
+        spared = self.discount * self.vocabulary / self.total / (self.vocabulary + 1)
+        return np.maximum(count - self.discount, 0) / self.total + spared
 
-    def known(self, count: int) -> float:
-        return math.log10((count - self.discount) / self.total + self.spared)
+    def after(self, count: np.ndarray, seen: np.ndarray, followers: np.ndarray, alone: np.ndarray) -> np.ndarray:
+        """Probability of words seen ``count`` times after a word that was ``seen`` so often, with so many different ``followers``.
 
-    @property
-    def unknown(self) -> float:
-        return math.log10(self.spared)
+        ``alone`` is their probability in the empty state, which is all that counts after an unknown word.
+        """
+        seen_once = np.maximum(seen, 1)
+        backoff = np.where(seen > 0, self.pair_discount * followers / seen_once, 1.0)
+        return np.maximum(count - self.pair_discount, 0) / seen_once + backoff * alone
 
-    def traverse(self, tokens: list[bytes], words: dict[bytes, float]) -> float:
-        """Log10 probability of ``tokens``, read left to right; ``words`` has the empty state's arcs."""
-        arcs, failure, unknown = self.arcs, self.failure, self.unknown
-        score, state = 0.0, END if END in arcs else b""  # a text starts where another one ended
-        for token in tokens:
-            weight = arcs[state].get(token) if state else None
-            if weight is None:
-                weight = words.get(token, unknown) + (failure[state] if state else 0.0)
-            score += weight
-            state = token if token in arcs else b""
-        return score
 
+class Block:
+    """The tokens of some texts as codes, and the arcs between neighbours with their counts in the training texts.
 
-def fit_automaton(words: DataFrame, docs: DataFrame, text: str) -> BackoffAutomaton:
-    """Build the automaton from the ``words`` counts (``word``, ``count``) and the word pairs of ``docs``.
+    A text starts where another one ended.  ``arcs`` holds (code before) * (number of words) + (code), in order,
+    and ``arc_of`` the place in it for each token.
+    """
 
-    All pairs of frequent words are counted over the whole of ``docs``.  Counts are discounted by
-    n1 / (n1 + 2 n2), where n1 and n2 are the numbers of words seen once and twice.
+    def __init__(self, texts: pa.Table):
+        training = texts["training"].to_numpy()
+        self.order = np.argsort(~training, kind="stable")  # training texts first
+        bodies = texts["text"].to_pylist()
+        tokens, starts = [END], []
+        for i in self.order.tolist():
+            starts.append(len(tokens) - 1)
+            tokens += tokens_of(bodies[i])
+        self.starts = np.array(starts)
+        learned = starts[training.sum()] if training.sum() < len(starts) else len(tokens) - 1
+        coded = pa.array(tokens, pa.binary()).dictionary_encode()
+        words = np.array(coded.dictionary.to_pylist(), dtype=object)
+        self.names = pd.util.hash_array(words, categorize=False).view(np.int64)
+        codes = coded.indices.to_numpy().astype(np.int64)
+        self.codes = codes[1:]
+        self.arcs, self.arc_of = np.unique(codes[:-1] * len(words) + self.codes, return_inverse=True)
+        self.word_counts = np.bincount(self.codes[:learned], minlength=len(words))
+        self.arc_counts = np.bincount(self.arc_of[:learned], minlength=len(self.arcs))
+
+    def code(self, names: np.ndarray) -> np.ndarray:
+        """The codes of words given by their hashes, all of which the block holds."""
+        order = np.argsort(self.names)
+        return order[np.searchsorted(self.names, names, sorter=order)]
+
+
+def count_arcs(texts: pa.Table) -> pa.Table:
+    """The arcs of a block, those of the empty state first, with their counts in its training texts."""
+    block = Block(texts)
+    before, word = np.divmod(block.arcs, len(block.names))
+    size = len(block.names) + len(block.arcs)
+    return pa.table({
+        "block": np.full(size, texts["block"][0].as_py()),
+        "state": np.concatenate([np.full(len(block.names), EMPTY), block.names[before]]),
+        "word": np.concatenate([block.names, block.names[word]]),
+        "n": np.concatenate([block.word_counts, block.arc_counts])})
+
+
+def add_counts(arcs: pa.Table) -> pa.Table:
+    """Sums over all blocks, for some of the arcs.
+
+    Rows with a block tell it the sum for an arc; pairs whose sum is the block's own count are left out.  Rows
+    without one hold, for a state, the sum over its arcs here, their number, and how many were seen once and twice.
     """
-    total, vocabulary, once, twice = words.agg(
-        F.coalesce(F.sum("count"), F.lit(0)), F.count("*"), F.count_if(F.col("count") == 1), F.count_if(F.col("count") == 2)).first()
-    discount = once / (once + 2 * twice) if once and twice else 0.5
-    automaton = BackoffAutomaton({}, {}, total, vocabulary, discount)
-    if not total:
-        return automaton
-    frequent = {bytes(r.word): r["count"] for r in words.where(F.col("count") >= F.lit(STATE_SHARE * total)).collect()}
-    number = {word: i for i, word in enumerate(frequent)}
-    names = list(frequent)
-
-    def count_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        seen: Counter = Counter()
-        for batch in batches:
-            for body in batch.column(0).to_pylist():
-                places = list(map(number.get, [END, *tokens_of(body)]))
-                seen.update(zip(places, places[1:]))
-        pairs = [(a, b, n) for (a, b), n in seen.items() if a is not None and b is not None]
-        yield pa.RecordBatch.from_pylist([{"a": a, "b": b, "n": n} for a, b, n in pairs],
-                                         schema=pa.schema([("a", pa.int32()), ("b", pa.int32()), ("n", pa.int64())]))
-
-    pairs = (docs.select(text).mapInArrow(count_pairs, "a int, b int, n long").groupBy("a", "b").agg(F.sum("n").alias("n"))
-             .where(F.col("n") >= F.lit(max(2.0, ARC_SHARE * total))).collect())
-    kept: dict[int, list] = {}
-    for a, b, n in pairs:
-        kept.setdefault(a, []).append((names[b], n))
-    for state, followers in kept.items():
-        seen = frequent[names[state]]  # every word is followed by one token, and every end by a start
-        left = 1 - sum(n - discount for _, n in followers) / seen
-        automaton.failure[names[state]] = math.log10(left)
-        automaton.arcs[names[state]] = {
-            word: math.log10((n - discount) / seen + left * 10 ** automaton.known(frequent[word])) for word, n in followers}
-    return automaton
+    block, state, word, n = (arcs[c].to_numpy() for c in ("block", "state", "word", "n"))
+    order = np.lexsort((word, state))
+    block, state, word, n = block[order], state[order], word[order], n[order]
+    first = np.flatnonzero(np.r_[True, (state[1:] != state[:-1]) | (word[1:] != word[:-1])])
+    sums = np.add.reduceat(n, first)
+    whole = np.repeat(sums, np.diff(np.r_[first, len(n)]))
+    told = (whole > 0) & ((state == EMPTY) | (whole != n))
+    states, sums = state[first][sums > 0], sums[sums > 0]
+    turns = np.flatnonzero(np.r_[True, states[1:] != states[:-1]]) if len(states) else np.array([], int)
+    of_state = [np.add.reduceat(v.astype(np.int64), turns) if len(turns) else turns for v in (sums, sums > 0, sums == 1, sums == 2)]
+    none, blank = pa.nulls(len(turns), pa.int64()), pa.nulls(int(told.sum()), pa.int64())
+    join = lambda one, two: pa.chunked_array([pa.array(one, pa.int64()), pa.array(two, pa.int64())])
+    return pa.table({"block": join(block[told], none), "state": join(state[told], states[turns]), "word": join(word[told], none),
+                     "n": join(whole[told], of_state[0]), "followers": join(blank, of_state[1]),
+                     "once": join(blank, of_state[2]), "twice": join(blank, of_state[3])})
+
+
+def fit_automaton(states: DataFrame) -> BackoffAutomaton:
+    """The model's totals, from the sums of each state's arcs."""
+    alone = F.col("state") == EMPTY
+    add = lambda where, column: F.coalesce(F.sum(F.when(where, F.col(column))), F.lit(0))
+    total, vocabulary, *seen = states.agg(add(alone, "n"), add(alone, "followers"), add(alone, "once"), add(alone, "twice"),
+                                          add(~alone, "once"), add(~alone, "twice")).first()
+    return BackoffAutomaton(total, vocabulary, discount_of(*seen[:2]), discount_of(*seen[2:]))
 
 
 def score_documents(docs: DataFrame, training: Column, id_column: str = "doc_id", text: str = "text") -> DataFrame:
@@ -121,46 +149,41 @@ def score_documents(docs: DataFrame, training: Column, id_column: str = "doc_id"
     Repeated rows count and are scored as often as they occur; other columns are ignored.  Without training
     documents every token is unknown.
     """
-    spark = docs.sparkSession
-    tables = RoundTables(spark, "language-model")
+    tables = RoundTables(docs.sparkSession, "language-model")
     rows = docs.select(F.col(id_column), F.col(text).alias("text"), F.coalesce(training, F.lit(False)).alias("training"))
     blocks = max(1, math.ceil((rows.agg(F.sum(F.length("text"))).first()[0] or 0) / BLOCK_CHARS))
     dealt = rows.withColumn("block", F.pmod(F.xxhash64(id_column, F.length("text"), F.crc32(F.col("text").cast("binary"))), F.lit(blocks)))
-
-    def count_words(table: pa.Table) -> pa.Table:
-        seen: Counter = Counter()
-        every: set = set()
-        for body, learn in zip(table["text"].to_pylist(), table["training"].to_pylist()):
-            tokens = tokens_of(body)
-            seen.update(tokens) if learn else every.update(tokens)
-        every.update(seen)
-        return pa.table({"block": pa.array([table["block"][0].as_py()] * len(every), pa.int64()), "word": pa.array(every, pa.binary()),
-                         "count": pa.array([seen[w] for w in every], pa.int64())})
-
-    held = tables.write(dealt.groupBy("block").applyInArrow(count_words, "block long, word binary, count long"))
-    words = tables.write(held.groupBy("word").agg(F.sum("count").alias("count")).where("count > 0"))
-    automaton = fit_automaton(words, rows.where("training"), "text")
-    shared = spark.sparkContext.broadcast(automaton)
-    answers = held.select("block", "word").join(words, "word")
+    held = dealt.groupBy("block").applyInArrow(count_arcs, "block long, state long, word long, n long")
+    sums = tables.write(held.groupBy(F.pmod(F.xxhash64("state", "word"), F.lit(blocks))).applyInArrow(
+        add_counts, "block long, state long, word long, n long, followers long, once long, twice long"))
+    states, told = sums.where("block IS NULL"), sums.where("block IS NOT NULL").select("block", "state", "word", "n")
+    model = fit_automaton(states)
+    followers = states.where(F.col("state") != EMPTY).groupBy(F.col("state").alias("word")).agg(F.sum("followers").alias("followers"))
+    answers = told.where(F.col("state") == EMPTY).join(followers, "word").unionByName(
+        told.where(F.col("state") != EMPTY), allowMissingColumns=True)
     id_type = docs.schema[id_column].dataType.simpleString()
     names = [id_column, "n_tokens", "n_known", "train_tokens", "base_score", "score"]
 
-    def traverse(texts: pa.Table, counts: pa.Table) -> pa.Table:
-        model = shared.value
-        counted = dict(zip(counts["word"].to_pylist(), counts["count"].to_pylist()))
-        levels = {n: (math.log10((n + 1) / (model.total + model.vocabulary + 1)), model.known(n)) for n in {*counted.values()}}
-        base = {w: levels[n][0] for w, n in counted.items()}
-        root = {w: levels[n][1] for w, n in counted.items()}
-        unseen = -math.log10(model.total + model.vocabulary + 1)
-        scored = []
-        for body in texts["text"].to_pylist():
-            tokens = tokens_of(body)
-            found = [base[t] for t in tokens if t in base]
-            scored.append((len(tokens), len(found), model.total, math.fsum(found) + unseen * (len(tokens) - len(found)),
-                           model.traverse(tokens, root)))
-        columns = zip(*scored) if scored else [[]] * 5
-        types = [pa.int64()] * 3 + [pa.float64()] * 2
-        return pa.table([texts[id_column], *(pa.array(c, t) for c, t in zip(columns, types))], names=names)
+    def traverse(texts: pa.Table, answers: pa.Table) -> pa.Table:
+        if not len(texts):
+            return pa.table([texts[id_column], *[pa.array([], pa.int64())] * 3, *[pa.array([], pa.float64())] * 2], names=names)
+        block = Block(texts)
+        state, word, n = (answers[c].to_numpy() for c in ("state", "word", "n"))
+        single, size = state == EMPTY, len(block.names)
+        seen, followers = np.zeros(size, np.int64), np.zeros(size, np.int64)
+        place = block.code(word[single])
+        seen[place] = n[single]
+        followers[place] = answers["followers"].to_numpy()[single]
+        counts = block.arc_counts
+        counts[np.searchsorted(block.arcs, block.code(state[~single]) * size + block.code(word[~single]))] = n[~single]
+        before, after = np.divmod(block.arcs, size)
+        weights = np.log10(model.after(counts, seen[before], followers[before], model.alone(seen)[after]))
+        base = np.log10((seen + 1) / (model.total + model.vocabulary + 1))
+        lengths = np.diff(np.r_[block.starts, len(block.codes)])
+        add = lambda values: np.add.reduceat(values, block.starts)
+        columns = [lengths, add((seen > 0).astype(np.int64)[block.codes]), np.full(len(lengths), model.total),
+                   add(base[block.codes]), add(weights[block.arc_of])]
+        return pa.table([texts[id_column].take(pa.array(block.order)), *map(pa.array, columns)], names=names)
 
     return dealt.groupBy("block").cogroup(answers.groupBy("block")).applyInArrow(
         traverse, f"`{id_column}` {id_type}, n_tokens long, n_known long, train_tokens long, base_score double, score double")

@@ -6,14 +6,15 @@ import math
 import os
 import random
 import zlib
+from collections import Counter
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from gamestream.llm import packing, sentence_pieces, sharding, url_filter
+from gamestream.llm import language_model, packing, sentence_pieces, sharding, url_filter
 from gamestream.llm.jobs import URL_RULES, held_out
-from gamestream.llm.language_model import score_documents
+from gamestream.llm.language_model import discount_of, score_documents, tokens_of
 from gamestream.llm.vector_duplicates import link_vectors
 from tests.llm.conftest import prose
 
@@ -166,21 +167,44 @@ def test_language_model_is_a_distribution_and_learns(docs, texts, spark):
     assert len(unseen) > 20 and all(r.score > r.base_score + 5 for r in unseen)
 
 
-def test_automaton_sums_to_one(spark):
-    from gamestream.llm.language_model import fit_automaton, tokens_of
-
-    lines = [prose(i % 9, 12) for i in range(60)]
-    rows = spark.createDataFrame([(t,) for t in lines], "text string")
-    counts: dict = {}
-    for token in (w for t in lines for w in tokens_of(t)):
-        counts[token] = counts.get(token, 0) + 1
-    model = fit_automaton(spark.createDataFrame([(bytearray(w), n) for w, n in counts.items()], "word binary, count long"), rows, "text")
-    root = {w: model.known(n) for w, n in counts.items()}
-    assert sum(10 ** p for p in root.values()) + 10 ** model.unknown == pytest.approx(1)
-    assert model.arcs
-    for state, arcs in model.arcs.items():
-        left = sum(10 ** root[w] for w in counts if w not in arcs) + 10 ** model.unknown
-        assert sum(10 ** p for p in arcs.values()) + 10 ** model.failure[state] * left == pytest.approx(1)
+def plain_model(lines):
+    """Probability of a word after another, by direct counting over ``lines``."""
+    tokens = [b"\n", *(w for t in lines for w in tokens_of(t))]
+    words, pairs = Counter(tokens[1:]), Counter(zip(tokens, tokens[1:]))
+    followers = Counter(a for a, _ in pairs)
+    lost, pair_lost = (discount_of(*[sum(n == k for n in c.values()) for k in (1, 2)]) for c in (words, pairs))
+    total = sum(words.values())
+
+    def chance(before, word):
+        alone = max(words[word] - lost, 0) / total + lost * len(words) / total / (len(words) + 1)
+        seen = words[before]
+        return (max(pairs[before, word] - pair_lost, 0) + pair_lost * followers[before] * alone) / seen if seen else alone
+
+    return words, chance
+
+
+def test_every_pair_counts_in_every_state(spark, monkeypatch):
+    common = [prose(i % 9, 300) for i in range(60)]
+    rare = ["zig zag", "zig zag", "once only", "zig zig"]
+    asked = ["zig zag", "zag zig", "once only", "only once", "never seen", "", None, prose(3, 40) + " zig zag"]
+    words, chance = plain_model(common + rare)
+    for state in [*words, b"never"]:
+        assert sum(chance(state, w) for w in [*words, b"never"]) == pytest.approx(1)
+    rows = [(i, t, i < 1000) for i, t in [*enumerate(common + rare), *enumerate(asked, 1000)]]
+    frame = spark.createDataFrame(rows, "doc_id long, text string, learn boolean").repartition(3)
+    by_id = {i: [b"\n", *tokens_of(t)] for i, t, _ in rows}
+    for chars in (language_model.BLOCK_CHARS, 5000):  # one block, then many
+        monkeypatch.setattr(language_model, "BLOCK_CHARS", chars)
+        scored = score_documents(frame, F.col("learn")).collect()
+        assert len(scored) == len(rows)
+        for r in scored:
+            tokens = by_id[r.doc_id]
+            assert r.score == pytest.approx(sum(math.log10(chance(a, b)) for a, b in zip(tokens, tokens[1:]))), r.doc_id
+
+
+def test_without_training_texts_every_word_is_unknown(docs):
+    assert all((r.n_known, r.train_tokens, r.score) == (0, 0, 0) for r in score_documents(docs, F.lit(False)).collect())
+    assert score_documents(docs.limit(0), F.lit(True)).count() == 0
 
 
 def test_vector_links_equal_brute_force(spark):
