@@ -21,10 +21,17 @@ ACCESS = re.compile(r"AKIA[A-Z0-9]{16,}")
 HEX = re.compile(r"[0-9a-f]{24,}")
 CANDIDATE = re.compile(r"(?<![A-Za-z0-9+/_=-])[A-Za-z0-9+/_=-]{20,}")
 
-#: Character classes, narrowest first, with the entropy in bits per character that a window must reach.
+#: Character classes, narrowest first, with the entropy in bits per character that a window must reach.  Every candidate
+#: fits one.  Names and paths made of words come close to random letters, so classes that hold them ask for more.
 CLASSES = [("hex", re.compile(r"(?=.*[0-9])(?=.*[a-f])[0-9a-f]+"), 2.8),
            ("upper", re.compile(r"(?=.*[0-9])(?=.*[A-Z])[A-Z0-9]+"), 3.3),
-           ("mixed", re.compile(r"(?=.*[0-9])(?=.*[a-z])(?=.*[A-Z])[A-Za-z0-9+/_=-]+"), 3.7)]
+           ("mixed", re.compile(r"(?=.*[0-9])(?=.*[a-z])(?=.*[A-Z])[A-Za-z0-9+/_=-]+"), 3.7),
+           ("lower", re.compile(r"(?=.*[0-9])(?=.*[a-z])[a-z0-9]+"), 3.5),
+           ("digits", re.compile(r"[0-9]+"), 2.9),
+           ("one case", re.compile(r"[a-z]+|[A-Z]+"), 3.6),
+           ("letters", re.compile(r"[A-Za-z]+"), 3.8),
+           ("parts", re.compile(r"(?=.*[0-9])[A-Za-z0-9+/_=-]+"), 3.7),
+           ("words", re.compile(r"[A-Za-z+/_=-]+"), 3.9)]
 #: Identifiers that are random by design but open no door, and placeholders.
 ALLOWED = re.compile(r"(?i)example|sample|placeholder|dummy|[0-9a-f]{8}(-[0-9a-f]{4}){3}-[0-9a-f]{12}$")
 KINDS = ["assign", "access", "hex", "entropy"]
