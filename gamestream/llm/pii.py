@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 
 class Kind(NamedTuple):
-    """A kind of personal data; ``score`` rises by 0.3 when a ``context`` word stands just before the span."""
+    """A kind of personal data; ``score`` rises by 0.3 when a ``context`` word stands near the span or its list."""
 
     name: str
     pattern: str
@@ -33,6 +33,8 @@ KINDS = [
 ]
 BASE_KINDS = ["email", "ip", "card", "phone"]
 CONTEXT_CHARS = 40
+#: What may stand between two entries of a list.
+LIST_GAP = r"^[\s,;/|&*-]*+(?:(?:and|or)[\s,;/|&*-]*+)?$"
 MIN_SCORE = 0.6
 
 
@@ -60,7 +62,7 @@ def confirmed(kind: str, value: Column) -> Column:
 
 def place_matches(gaps: str, found: str) -> Column:
     """Spans from the texts between matches (``gaps``) and the matches (``found``)."""
-    span = "struct<start: int, end: int, value: string, before: string>"
+    span = "struct<start: int, end: int, value: string>"
     return F.expr(f"""
         CASE WHEN size({found}) > 0 THEN aggregate(
             sequence(0, size({found}) - 1),
@@ -70,19 +72,40 @@ def place_matches(gaps: str, found: str) -> Column:
                 'spans', concat(done.spans, array(named_struct(
                     'start', done.at + length({gaps}[i]),
                     'end', done.at + length({gaps}[i]) + length({found}[i]),
-                    'value', {found}[i],
-                    'before', lower(right({gaps}[i], {CONTEXT_CHARS})))))),
+                    'value', {found}[i])))),
             done -> done.spans)
         ELSE CAST(array() AS array<{span}>) END""")
 
 
+def placed_spans(kind: Kind) -> Column:
+    """Confirmed spans of one kind, from the columns that ``with_personal_data`` adds for it."""
+    return F.filter(place_matches(f"_gaps_{kind.name}", f"_found_{kind.name}"), lambda s: confirmed(kind.name, s["value"]))
+
+
 def scored_spans(kind: Kind) -> Column:
-    """Confirmed and scored spans of one kind, from the columns that ``with_personal_data`` adds for it."""
-    placed = F.filter(place_matches(f"_gaps_{kind.name}", f"_found_{kind.name}"), lambda s: confirmed(kind.name, s["value"]))
-    scored = F.transform(placed, lambda s: F.struct(
-        F.lit(kind.name).alias("kind"), s["start"].alias("start"), s["end"].alias("end"), s["value"].alias("value"),
-        F.round(kind.score + F.when(s["before"].rlike(kind.context), 0.3).otherwise(0.0), 2).alias("score")))
-    return scored if kind.name in BASE_KINDS else F.filter(scored, lambda s: s["score"] >= MIN_SCORE)
+    """Scored spans of one kind, from its confirmed ones in ``_placed_<kind>`` and the text in ``_body``.
+
+    Context is looked for on either side of a span.  One pass forwards and one backwards share it among the entries of a list.
+    """
+    placed = f"_placed_{kind.name}"
+    looked = f"""transform({placed}, (s, i) -> named_struct(
+        'start', s.start, 'end', s.end, 'value', s.value,
+        'near', lower(concat(substring(_body, greatest(s.start - {CONTEXT_CHARS}, 0) + 1, least(s.start, {CONTEXT_CHARS})), '|',
+                             substring(_body, s.end + 1, {CONTEXT_CHARS}))) RLIKE '{kind.context}',
+        'follows', i > 0 AND coalesce(s.start - get({placed}, i - 1).end <= {CONTEXT_CHARS} AND substring(
+            _body, get({placed}, i - 1).end + 1, s.start - get({placed}, i - 1).end) RLIKE r'{LIST_GAP}', false)))"""
+    span = "struct<start: int, end: int, value: string, near: boolean, follows: boolean>"
+    forwards = f"""aggregate({looked}, named_struct('near', false, 'spans', CAST(array() AS array<{span}>)), (done, s) -> named_struct(
+        'near', s.near OR (s.follows AND done.near),
+        'spans', concat(array(named_struct('start', s.start, 'end', s.end, 'value', s.value, 'near', s.near OR (s.follows AND done.near),
+                                           'follows', s.follows)), done.spans)), done -> done.spans)"""
+    scored = "struct<kind: string, start: int, end: int, value: string, score: double>"
+    both = f"""aggregate({forwards}, named_struct('near', false, 'spans', CAST(array() AS array<{scored}>)), (done, s) -> named_struct(
+        'near', s.follows AND (s.near OR done.near),
+        'spans', concat(array(named_struct('kind', '{kind.name}', 'start', s.start, 'end', s.end, 'value', s.value, 'score',
+                                           round({kind.score}D + IF(s.near OR done.near, 0.3D, 0D), 2))), done.spans)), done -> done.spans)"""
+    kept = both if kind.name in BASE_KINDS else f"filter({both}, s -> s.score >= {MIN_SCORE}D)"
+    return F.expr(f"CASE WHEN size({placed}) > 0 THEN {kept} ELSE CAST(array() AS array<{scored}>) END")
 
 
 def with_personal_data(rows: DataFrame, text: str = "text", spans: str = "spans") -> DataFrame:
@@ -96,6 +119,7 @@ def with_personal_data(rows: DataFrame, text: str = "text", spans: str = "spans"
     rows = rows.select("*", *[F.regexp_extract_all(body, F.lit(k.pattern), 0).alias(f"_found_{k.name}") for k in KINDS])
     rows = rows.select("*", *[F.when(F.size(f"_found_{k.name}") > 0, F.split(body, k.pattern, -1)).alias(f"_gaps_{k.name}")
                               for k in KINDS])
+    rows = rows.select(*[F.col(f"`{c}`") for c in keep], body.alias("_body"), *[placed_spans(k).alias(f"_placed_{k.name}") for k in KINDS])
     return rows.select(*[F.col(f"`{c}`") for c in keep], F.concat(*map(scored_spans, KINDS)).alias(spans))
 
 
