@@ -13,6 +13,28 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
+#: Account code lengths by country.
+IBAN_LENGTHS = {
+    15: "NO", 16: "BE", 18: "DK FI FK FO GL NL SD", 19: "MK SI", 20: "AT BA EE KZ LT LU MN XK", 21: "CH HR LI LV",
+    22: "BG BH CR DE GB GE IE ME RS VA", 23: "AE GI IL IQ OM SO TL", 24: "AD CZ ES MD PK RO SA SE SK TN VG", 25: "LY PT ST",
+    26: "IS TR", 27: "BI DJ FR GR IT MC MR SM", 28: "AL AZ BY CY DO GT HN HU LB NI PL SV", 29: "BR EG PS QA UA",
+    30: "JO KW MU YE", 31: "MT SC", 32: "LC", 33: "RU",
+}
+
+
+def iban_pattern() -> str:
+    """Codes of their country's length, in one piece or in groups of four; for other countries, of any length."""
+    def groups(length: int) -> str:
+        fours, rest = divmod(length - 4, 4)
+        last = rf"\x20[A-Z0-9]{{{rest}}}" if rest else ""
+        return rf"(?:[A-Z0-9]{{{length - 4}}}|(?:\x20[A-Z0-9]{{4}}){{{fours}}}{last})"
+
+    known = [f"(?:{codes.replace(' ', '|')})[0-9]{{2}}{groups(length)}" for length, codes in IBAN_LENGTHS.items()]
+    listed = "|".join(IBAN_LENGTHS.values()).replace(" ", "|")
+    other = rf"(?!{listed})[A-Z]{{2}}[0-9]{{2}}(?:[A-Z0-9]{{11,30}}|(?:\x20[A-Z0-9]{{4}}){{2,7}}(?:\x20[A-Z0-9]{{1,3}})?)"
+    return rf"(?<![A-Za-z0-9])(?=[A-Z]{{2}}[0-9]{{2}})(?:{'|'.join([*known, other])})(?![A-Za-z0-9])"
+
+
 class Kind(NamedTuple):
     """A kind of personal data; ``score`` rises by 0.3 when a ``context`` word stands near the span or its list."""
 
@@ -27,8 +49,7 @@ KINDS = [
     Kind("ip", r"(?:(?<![0-9])|\G)[0-9]++(?:\.[0-9]++){3}", 0.6, "address|host|server"),
     Kind("card", r"(?:(?<![0-9])|\G)[0-9](?:[\x20-]?[0-9])++", 0.8, "card|visa|credit"),
     Kind("phone", r"\+[0-9][\x20().0-9-]+[0-9]", 0.7, "phone|call|mobile|tel"),
-    Kind("iban", r"(?<![A-Za-z0-9])[A-Z]{2}[0-9]{2}(?:[A-Z0-9]{11,30}|(?:\x20[A-Z0-9]{4}){2,7}(?:\x20[A-Z0-9]{1,3})?)(?![A-Za-z0-9])",
-         0.9, "iban|account"),
+    Kind("iban", iban_pattern(), 0.9, "iban|account"),
     Kind("ssn", r"(?<![0-9-])[0-9]{3}-[0-9]{2}-[0-9]{4}(?![0-9-])", 0.4, "ssn|social security"),
 ]
 BASE_KINDS = ["email", "ip", "card", "phone"]
