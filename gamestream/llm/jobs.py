@@ -7,8 +7,9 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gamestream.llm import packing, pii, quality, secrets, sentence_pieces, sharding, simhash, url_filter, vector_duplicates
+from gamestream.llm import packing, pii, quality, secrets, sentence_pieces, sharding, simhash, url_filter, vector_duplicates, whitening
 from gamestream.llm.language_model import score_documents
+from gamestream.llm.repeated_passages import remove_repeats
 
 URL_RULES = [
     url_filter.Rule("allow", "org", "/"), url_filter.Rule("block", "example.org", "/es/"),
@@ -102,3 +103,15 @@ def find_document_secrets(spark: SparkSession, tables: str) -> DataFrame:
 def link_embeddings(spark: SparkSession, tables: str) -> DataFrame:
     """Links and near-duplicate group of every embedding."""
     return vector_duplicates.link_vectors(read(spark, tables, "embeddings"))
+
+
+def remove_repeated_passages(spark: SparkSession, tables: str) -> DataFrame:
+    """What is left of every document without passages of 400 bytes that occur elsewhere too, as a digest."""
+    cleaned = remove_repeats(read(spark, tables, "documents"))
+    return cleaned.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def whiten_embeddings(spark: SparkSession, tables: str) -> DataFrame:
+    """The sixteen leading whitened components of every embedding."""
+    whitened = whitening.whiten(read(spark, tables, "embeddings"))
+    return whitened.withColumn("deviation", F.expr("try_cast(deviation AS bigint)"))
