@@ -12,6 +12,11 @@ DEFAULT_CONF = {
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.sources.partitionOverwriteMode": "dynamic",
+    # Streaming state on the executors' disks; a batch saves only what it changed.
+    "spark.sql.streaming.stateStore.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    # Game tracking collects short lists for many ids; sorting them instead is slower.
+    "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "100000",
     "spark.ui.enabled": "false",
 }
 

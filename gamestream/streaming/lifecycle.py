@@ -1,14 +1,14 @@
 """Game tracking over the tv and export feeds read as streams.
 
-Each micro-batch appends its tv sightings and finished export rows to an event log, one folder per batch.
-A game's result is written in the batch that completes it: its earliest finished row from the first tv
-sighting up to the horizon after it.  Sightings and written results are never forgotten, so a game that
-is shown again long after it ended is recognised and not written twice.
+What is known of each game is kept in Spark's state store, so a micro-batch reads and writes the state of the games it
+touches and no other, however many were ever shown.  Every sighting and finished row is stored with the time of
+its batch.  From these times follows whether an earlier batch could already tell the game's result, so each result is
+written once, in the batch that completes it, also when a game is shown again long after it ended.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
@@ -19,52 +19,45 @@ from gamestream.sources.sinks import write_batch
 HORIZON_SECONDS = 6 * 3600
 _GAME = ["speed", "status", "white", "black", "white_rating", "black_rating", "opening_name", "winner"]
 ENDED_COLUMNS = ["id", *_GAME]
-EVENT_SCHEMA = ("id STRING, speed STRING, status STRING, white STRING, black STRING, white_rating INT, black_rating INT, "
-                "opening_name STRING, winner STRING, observed_at TIMESTAMP, batch_id LONG, kind STRING")
 
 
 def game_events(tv: DataFrame, export: DataFrame, running=RUNNING_STATUSES) -> DataFrame:
-    """tv sightings and finished export rows as one event stream of (id, kind, observed_at, game columns)."""
-    empty = [F.lit(None).cast("int" if c.endswith("_rating") else "string").alias(c) for c in _GAME]
-    tv_events = tv.select("id", F.lit("tv").alias("kind"), "observed_at", *empty)
-    ended = finished(flatten_feed(export), running).select("id", F.lit("export").alias("kind"), "observed_at", *_GAME)
-    return tv_events.unionByName(ended)
-
-
-def new_results(events: DataFrame, batch_id: int, horizon_seconds: int = HORIZON_SECONDS) -> DataFrame:
-    """Results that batch ``batch_id`` of the event log completes; games with an earlier result may be among them.
-
-    A batch completes a game with a finished row of its own, or with a sighting that older finished rows
-    were waiting for.  Those rows are no older than the sighting, so the log is read only that far back.
-    """
-    sightings, ended = events.where(F.col("kind") == "tv"), events.where(F.col("kind") == "export")
-    oldest = sightings.where(F.col("batch_id") == batch_id).agg(F.min("observed_at")).first()[0]
-    open_rows = F.col("batch_id") == batch_id
-    if oldest is not None:
-        open_rows |= F.col("observed_at") >= F.lit(oldest)
-    first = sightings.groupBy("id").agg(F.min("observed_at").alias("first_seen"))
-    age = F.unix_micros("observed_at") - F.unix_micros("first_seen")
-    return (ended.where(open_rows).join(first, "id").where(age.between(0, horizon_seconds * 1_000_000))
-            .groupBy("id").agg(F.min(F.struct("observed_at", *_GAME)).alias("r")).select("id", *[f"r.{c}" for c in _GAME]))
-
-
-def lifecycle_stream(tv: DataFrame, export: DataFrame, ended_path: str, log_path: str, checkpoint: str,
+    """tv sightings (no ``row``) and finished export rows as one stream of (id, observed_at, row)."""
+    ended = finished(flatten_feed(export), running).select("id", "observed_at", F.struct(*_GAME).alias("row"))
+    return tv.select("id", "observed_at").unionByName(ended, allowMissingColumns=True)
+
+
+def game_states(events: DataFrame) -> DataFrame:
+    """Per game: ``seen`` (batch time, observed_at) and ``ended`` (the same with the row), and the time of its last batch."""
+    batch_time, is_tv = F.current_timestamp().alias("batch"), F.col("row").isNull()
+    return (events.select("id", "row", "observed_at", batch_time).groupBy("id").agg(
+        F.collect_set(F.when(is_tv, F.struct("batch", "observed_at"))).alias("seen"),
+        F.collect_set(F.when(~is_tv, F.struct("batch", "observed_at", "row"))).alias("ended"),
+        F.max("batch").alias("batch")))
+
+
+def known_result(batch: Column, horizon_seconds: int) -> Column:
+    """The earliest finished row from the first sighting up to the horizon after it, of all that came by ``batch``; or null."""
+    first = F.array_min(F.transform(F.filter("seen", lambda s: s["batch"] <= batch), lambda s: s["observed_at"]))
+    age = lambda e: F.unix_micros(e["observed_at"]) - F.unix_micros(first)
+    inside = F.filter("ended", lambda e: (e["batch"] <= batch) & age(e).between(0, horizon_seconds * 1_000_000))
+    return F.array_min(F.transform(inside, lambda e: F.struct(e["observed_at"].alias("observed_at"), e["row"].alias("row"))))
+
+
+def new_results(states: DataFrame, horizon_seconds: int = HORIZON_SECONDS) -> DataFrame:
+    """Results of the games whose last batch is the first that could tell one."""
+    batches = F.array_union(F.transform("seen", lambda s: s["batch"]), F.transform("ended", lambda e: e["batch"]))
+    earlier = F.filter(batches, lambda t: t < F.col("batch"))
+    return (states.withColumn("result", known_result(F.col("batch"), horizon_seconds))
+            .where(F.col("result").isNotNull() & ~F.exists(earlier, lambda t: known_result(t, horizon_seconds).isNotNull()))
+            .select("id", "result.row.*"))
+
+
+def lifecycle_stream(tv: DataFrame, export: DataFrame, ended_path: str, checkpoint: str,
                      horizon_seconds: int = HORIZON_SECONDS, running=RUNNING_STATUSES) -> DataStreamWriter:
-    """Write each watched game's result to ``ended_path`` once, in the batch that completes it.
-
-    A batch reads only what earlier batches wrote and replaces its own folders, so a retry repeats nothing.
-    """
-    def track(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        # One row per game for its sightings, and one per distinct finished row.
-        lookup = F.when(F.col("kind") == "export", F.col("observed_at"))
-        events = batch.groupBy("id", "kind", *_GAME, lookup.alias("lookup")).agg(F.min("observed_at").alias("observed_at"))
-        write_batch(events.select(*ENDED_COLUMNS, "observed_at", "kind"), log_path, batch_id, ["kind"])
-        log = spark.read.schema(EVENT_SCHEMA).parquet(log_path).where(F.col("batch_id") <= batch_id)
-        results = new_results(log, batch_id, horizon_seconds)
-        if batch_id > 0:
-            written = spark.read.schema("id STRING, batch_id LONG").parquet(ended_path).where(F.col("batch_id") < batch_id)
-            results = results.join(written, "id", "left_anti")
-        write_batch(results, ended_path, batch_id)
-
-    return game_events(tv, export, running).writeStream.foreachBatch(track).option("checkpointLocation", checkpoint)
+    """Write each watched game's result to ``ended_path`` once; a batch replaces its own folder, so a retry repeats nothing."""
+    def write(batch: DataFrame, batch_id: int) -> None:
+        write_batch(new_results(batch, horizon_seconds), ended_path, batch_id)
+
+    states = game_states(game_events(tv, export, running))
+    return states.writeStream.outputMode("update").foreachBatch(write).option("checkpointLocation", checkpoint)

@@ -53,7 +53,7 @@ def test_lifecycle_stream_equals_batch(spark):
     land(schema, ex_dir, [ex_rows[i:i + 20] for i in range(0, len(ex_rows), 20)])
     tv = read_feed(spark, tv_dir, streaming=True, max_files_per_trigger=1)
     ex = read_feed(spark, ex_dir, streaming=True, max_files_per_trigger=1)
-    run_available(lifecycle_stream(tv, ex, base + "/ended", base + "/log", base + "/ck"))
+    run_available(lifecycle_stream(tv, ex, base + "/ended", base + "/ck"))
     got = {r["id"]: (r["status"], r["winner"]) for r in spark.read.parquet(base + "/ended").collect()}
     want = {r["id"]: (r["status"], r["winner"]) for r in
             lifecycle.ended_records(feed(spark, tv_rows), feed(spark, ex_rows)).collect()}
@@ -73,7 +73,7 @@ def test_games_seen_again_or_beyond_the_horizon_are_not_written(spark):
     land(schema, ex_dir, ex_pieces)
     tv = read_feed(spark, tv_dir, streaming=True, max_files_per_trigger=1)
     ex = read_feed(spark, ex_dir, streaming=True, max_files_per_trigger=1)
-    run_available(lifecycle_stream(tv, ex, base + "/ended", base + "/log", base + "/ck"))
+    run_available(lifecycle_stream(tv, ex, base + "/ended", base + "/ck"))
     assert sorted(r["id"] for r in spark.read.parquet(base + "/ended").collect()) == ["again", "skewed"]
 
 
@@ -84,10 +84,26 @@ def test_results_wait_for_a_later_sighting(spark):
     land(schema, ex_dir, [[game("x", 8, status="draw"), game("x", 30, status="mate", winner="black")]])
     tv = read_feed(spark, tv_dir, streaming=True, max_files_per_trigger=1)
     ex = read_feed(spark, ex_dir, streaming=True, max_files_per_trigger=1)
-    run_available(lifecycle_stream(tv, ex, base + "/ended", base + "/log", base + "/ck"))
+    run_available(lifecycle_stream(tv, ex, base + "/ended", base + "/ck"))
     assert [(r["id"], r["status"]) for r in spark.read.parquet(base + "/ended").collect()] == [("x", "mate")]
 
 
+def test_a_batch_touches_only_the_state_of_its_own_games(spark):
+    tv_dir, ex_dir, base = folder() + "/tv", folder() + "/ex", folder()
+    schema = feed(spark, [game("x", 0)])
+    batches = 20
+    land(schema, tv_dir, [[game(f"g{n}-{k}", n * 10) for k in range(3)] + [game("again", n * 10)] for n in range(batches)])
+    land(schema, ex_dir, [[game(f"g{n}-{k}", n * 10 + 5, status="mate") for k in range(2)] + [game("again", n * 10 + 5, status="mate")] for n in range(batches)])
+    tv = read_feed(spark, tv_dir, streaming=True, max_files_per_trigger=1)
+    ex = read_feed(spark, ex_dir, streaming=True, max_files_per_trigger=1)
+    query = run_available(lifecycle_stream(tv, ex, base + "/ended", base + "/ck"))
+    states = [p["stateOperators"][0] for p in query.recentProgress if p["numInputRows"]]
+    assert len(states) == batches and states[-1]["numRowsTotal"] == 3 * batches + 1
+    assert {s["numRowsUpdated"] for s in states} == {4}
+    ids = [r["id"] for r in spark.read.parquet(base + "/ended").select("id").collect()]
+    assert len(ids) == len(set(ids)) == 2 * batches + 1
+
+
 def test_pending_stream_equals_batch(spark):
     tv_rows, ex_rows = games_rows()
     tv_dir, ex_dir, base = folder() + "/tv", folder() + "/ex", folder()
