@@ -63,3 +63,19 @@ def opening_share_trend(ended: DataFrame, k: int = 7) -> DataFrame:
     grid = daily.groupBy("day").agg(F.sum("games").alias("total")).select("day", "total", F.explode(names).alias("opening_name"))
     games = F.coalesce("games", F.lit(0)).cast("bigint")
     return grid.join(daily, ["day", "opening_name"], "left").select("day", "opening_name", games.alias("games"), (games / F.col("total")).alias("share"))
+
+
+def results_cube(ended: DataFrame, band_width: int = 200) -> DataFrame:
+    """Results at every level of detail over speed, band of the average rating, and opening.
+
+    ``by_speed``, ``by_band`` and ``by_opening`` tell which of them a row is for; a null value of one of these is a group of
+    its own.
+    """
+    band = (F.floor((F.col("white_rating") + F.col("black_rating")) / 2 / band_width) * band_width).cast("int")
+    chosen = lambda column: F.grouping(column) == 0
+    cube = ended.select("speed", band.alias("band"), "opening_name", "winner").cube("speed", "band", "opening_name")
+    return cube.agg(chosen("speed").alias("by_speed"), chosen("band").alias("by_band"), chosen("opening_name").alias("by_opening"),
+                    F.count("*").alias("games"), F.count_if(F.col("winner") == "white").alias("white_wins"),
+                    F.count_if(F.col("winner") == "black").alias("black_wins"),
+                    F.count_if(~F.coalesce(F.col("winner").isin("white", "black"), F.lit(False))).alias("no_winner")).select(
+        "by_speed", "by_band", "by_opening", "speed", "band", "opening_name", "games", "white_wins", "black_wins", "no_winner")

@@ -20,8 +20,8 @@ def label_of(prediction, labels=LABELS) -> F.Column:
     return expr
 
 
-def predicted_vs_actual(docs: DataFrame, labels=LABELS) -> DataFrame:
-    """Per finished game: live documents before its finished document and whether the last one was right.
+def last_predictions(docs: DataFrame, labels=LABELS) -> DataFrame:
+    """Per finished game: its result and the last live document before its finished document, with the number of those.
 
     The finished document is the earliest ``chess`` document of the id (then
     smallest doc_id); games aborted or never started are left out.
@@ -33,16 +33,21 @@ def predicted_vs_actual(docs: DataFrame, labels=LABELS) -> DataFrame:
                    F.col("f.winner").alias("winner"), F.col("f.speed").alias("speed"))
            .where(F.col("status").isNull() | ~F.col("status").isin(*NOT_PLAYED)))
     live = docs.where((F.col("index_name") == LIVE_INDEX) & F.col("id").isNotNull()) \
-        .select("id", "indexed_at", "doc_id", "prediction")
-    last = F.max(F.struct("indexed_at", "doc_id", "prediction")).alias("last")
+        .select("id", "indexed_at", "doc_id", "prediction", "white_rating", "black_rating")
+    last = F.max(F.struct("indexed_at", "doc_id", "prediction", "white_rating", "black_rating")).alias("last")
     per_game = (live.join(fin.select("id", "ended_at"), "id")
                 .where(F.col("indexed_at") <= F.col("ended_at"))
                 .groupBy("id").agg(F.count(F.lit(1)).alias("live_docs"), last))
-    out = per_game.join(fin, "id").select(
+    return per_game.join(fin, "id").select(
         "id", "live_docs", F.col("last.prediction").alias("last_prediction"),
         label_of(F.col("last.prediction"), labels).alias("predicted_winner"),
-        F.coalesce(F.col("winner"), F.lit("draw")).alias("actual"), "speed")
-    return out.withColumn("correct", F.coalesce(F.col("predicted_winner") == F.col("actual"), F.lit(False))) \
+        F.coalesce(F.col("winner"), F.lit("draw")).alias("actual"), "speed",
+        F.col("last.white_rating").alias("white_rating"), F.col("last.black_rating").alias("black_rating"))
+
+
+def predicted_vs_actual(docs: DataFrame, labels=LABELS) -> DataFrame:
+    """Per finished game: live documents before its finished document and whether the last one was right."""
+    return last_predictions(docs, labels).withColumn("correct", F.coalesce(F.col("predicted_winner") == F.col("actual"), F.lit(False))) \
         .select("id", "live_docs", "last_prediction", "predicted_winner", "actual", "correct", "speed")
 
 

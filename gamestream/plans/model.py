@@ -2,13 +2,20 @@
 
 from __future__ import annotations
 
-import logging
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gamestream.operators import model, records
+from gamestream.operators import model, model_choice, records
 from gamestream.plans import tables
+from gamestream.session import run_dir
+
+
+def _store(spark: SparkSession, stored: model_choice.StoredModel) -> model_choice.StoredModel:
+    """Save a model below the shared folder, tell the user where and how good it is, and load it as later jobs do."""
+    folder = run_dir(spark, "winner-model")
+    stored.save(spark, folder)
+    print(f"winner model: held-out accuracy {stored.accuracy}, stored in {folder}")
+    return model_choice.load_model(spark, folder)
 
 
 def scan_training_csv(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -48,11 +55,11 @@ def assemble_features(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def train_winner_model(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Coefficients of the penalised one-vs-rest model, one row per label; its held-out accuracy is logged."""
+    """Coefficients of the penalised one-vs-rest model, one row per label; the model is stored with its held-out accuracy."""
     training = tables.training_games(spark, tables_dir)
     fitted = model.train(training)
-    logging.getLogger(__name__).info("held-out accuracy: %s", model.evaluate(fitted, training).first())
-    return model.coefficients(fitted, spark)
+    accuracy = model.evaluate(fitted, training).first()["accuracy"]
+    return model.coefficients(_store(spark, model_choice.StoredModel(fitted, model.ModelConfig(), accuracy)).fitted, spark)
 
 
 def model_accuracy(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -67,6 +74,24 @@ def train_numeric_winner_model(spark: SparkSession, tables_dir: str) -> DataFram
     return model.coefficients(fitted, spark)
 
 
+def tune_winner_model(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Cross-validated accuracy of each setting of the winner model; the best one is stored with its held-out accuracy."""
+    compared, best = model_choice.tune(tables.training_games(spark, tables_dir))
+    _store(spark, best)
+    return compared
+
+
+def backtest_winner_model(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Past live games as the numeric model would have called them, beside the stored predictions and the results."""
+    training = tables.training_games(spark, tables_dir)
+    fitted = model.train(training, model.NUMERIC)
+    accuracy = model.evaluate(fitted, training, model.NUMERIC).first()["accuracy"]
+    candidate = _store(spark, model_choice.StoredModel(fitted, model.NUMERIC, accuracy))
+    tested = model_choice.backtest(tables.index_docs(spark, tables_dir), candidate)
+    model_choice.compare_models(tested).orderBy("total", "speed").show()
+    return tested.drop("speed")
+
+
 def score_live_games(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Predicted winner of every live game message."""
     fitted = model.train(tables.training_games(spark, tables_dir))

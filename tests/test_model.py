@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from gamestream.operators import model
+from gamestream.operators import model, model_choice
 
 
 def raw(spark, rows):
@@ -92,3 +92,40 @@ def test_numeric_fit_matches_newton_solution(spark, training):
         assert c["intercept"] == pytest.approx(intercept, rel=1e-3, abs=1e-4)
     scored = model.score(fitted, spark.createDataFrame([(2400, 1200)], "white_rating INT, black_rating INT"), model.NUMERIC)
     assert scored.first()["predicted_winner"] == "white"
+
+
+def test_tuning_chooses_by_folds_and_stores_the_winner(spark, training, scratch):
+    compared, best = model_choice.tune(training, penalties=(0.3, 0.0))
+    rows = {(r["features"], r["penalty"]): r for r in compared.collect()}
+    assert len(rows) == 4 and [k for k, r in rows.items() if r["chosen"]] == [(best.config.features, best.config.reg_param)]
+    chosen = rows[best.config.features, best.config.reg_param]
+    assert chosen["cv_accuracy"] == max(r["cv_accuracy"] for r in rows.values())
+    assert best.accuracy == chosen["test_accuracy"] and sum(r["test_accuracy"] is not None for r in rows.values()) == 1
+    # The same fold scores by hand for one setting.
+    config = model.ModelConfig(reg_param=0.0, features="numeric")
+    folds = model.labelled_split(training, config).where("split = 'train'").withColumn(
+        "fold", F.floor(F.conv(F.substring(F.md5(F.concat("id", F.lit(":1001"))), 1, 8), 16, 10).cast("long") / 100) % 3)
+    shares = []
+    for k in range(3):
+        fitted = model.build_pipeline(config).fit(folds.where(F.col("fold") != k))
+        shares.append(fitted.transform(folds.where(F.col("fold") == k)).agg(F.avg((F.col("prediction") == F.col("label")).cast("int"))).first()[0])
+    assert rows["numeric", 0.0]["cv_accuracy"] == pytest.approx(sum(shares) / 3)
+
+    best.save(spark, scratch + "/winner")
+    loaded = model_choice.load_model(spark, scratch + "/winner")
+    assert (loaded.config, loaded.accuracy) == (best.config, best.accuracy)
+    probe = spark.createDataFrame([(2400, 1200), (1200, 2400)], "white_rating INT, black_rating INT")
+    assert [r["predicted_winner"] for r in model.score(loaded.fitted, probe, loaded.config).collect()] == ["white", "black"]
+
+
+def test_backtest_judges_both_models_on_the_last_live_document(spark, training):
+    candidate = model_choice.StoredModel(model.train(training, model.NUMERIC), model.NUMERIC, None)
+    columns = "doc_id STRING, index_name STRING, indexed_at INT, id STRING, speed STRING, status STRING, winner STRING, white_rating INT, black_rating INT, prediction DOUBLE"
+    docs = [("a1", "chess_real_time", 1, "a", "blitz", None, None, 1200, 2400, 2.0), ("a2", "chess_real_time", 2, "a", "blitz", None, None, 2400, 1200, 0.0),
+            ("a3", "chess", 3, "a", "blitz", "mate", "white", 1, 1, None), ("a4", "chess_real_time", 4, "a", "blitz", None, None, 1200, 2400, 2.0),
+            ("b1", "chess_real_time", 1, "b", "rapid", None, None, None, 1200, 2.0), ("b2", "chess", 3, "b", "rapid", "mate", "white", 1, 1, None),
+            ("c1", "chess_real_time", 1, "c", "rapid", None, None, 1200, 2400, None), ("c2", "chess", 3, "c", "rapid", "draw", None, 1, 1, None)]
+    tested = model_choice.backtest(spark.createDataFrame(docs, columns), candidate)
+    assert sorted(tuple(r) for r in tested.collect()) == [("a", "blitz", "white", "black", "white", False, True), ("c", "rapid", "draw", None, "black", False, False)]
+    assert {(r["speed"], r["total"]): (r["games"], r["stored_accuracy"], r["new_accuracy"]) for r in model_choice.compare_models(tested).collect()} == {
+        ("blitz", False): (1, 0.0, 1.0), ("rapid", False): (1, 0.0, 0.0), (None, True): (2, 0.0, 0.5)}

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from gamestream.plans import dashboard, feeds, lifecycle, messages, model, players
+from gamestream.plans import dashboard, feeds, lifecycle, messages, model, player_studies, players
 from tests.compare import assert_same
 from tests.conftest import duck, tables_dir
 
@@ -50,6 +50,8 @@ CASES = [
     (lifecycle.channel_overlap, lifecycle.CHANNEL_OVERLAP_SQL),
     (players.opening_share_trend, players.OPENING_SHARE_TREND_SQL),
     (players.player_repertoire, players.PLAYER_REPERTOIRE_SQL),
+    (player_studies.results_cube, player_studies.RESULTS_CUBE_SQL),
+    (player_studies.rating_at_game_start, player_studies.RATING_AT_GAME_START_SQL),
     (messages.dedupe_messages, messages.DEDUPE_MESSAGES_SQL),
     (messages.route_topics, messages.ROUTE_TOPICS_SQL),
     (model.train_test_split, model.TRAIN_TEST_SPLIT_SQL),
