@@ -33,25 +33,43 @@ UNIT = re.compile(r" (?=\S)")
 Bins = list[list[int]]
 
 
+#: Longer units aren't remembered, and go to the slower tokenizer, which takes blank runs of any length.
+LONG_UNIT = 1000
+
+
 class TokenIds(dict):
-    """Maps units of text to their token ids, as little-endian 32-bit numbers; remembers a bounded number of units."""
+    """Maps units of text to their token ids, as little-endian 32-bit numbers; remembers a bounded number of units.
+
+    The full tokenizer lies beside ``ranks_file`` with the ending ``.json``.  It also encodes texts that hold one of its
+    added tokens, since these change how the text around them is split.
+    """
 
     def __init__(self, ranks_file: str, memory: int = 1 << 19):
         super().__init__()
         import tiktoken
+        from tokenizers import Tokenizer
 
         with open(ranks_file, "rb") as lines:
             ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
         self.tokenizer = tiktoken.Encoding("documents", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={})
+        self.full = Tokenizer.from_file(os.path.splitext(ranks_file)[0] + ".json")
+        self.added = [token.content for token in self.full.get_added_tokens_decoder().values()]
         self.memory = memory
 
+    def encode_fully(self, text: str) -> bytes:
+        return np.array(self.full.encode(text, add_special_tokens=False).ids, dtype="<u4").tobytes()
+
     def __missing__(self, unit: str) -> bytes:
+        if len(unit) > LONG_UNIT:
+            return self.encode_fully(unit)
         if len(self) >= self.memory:
             self.clear()
         self[unit] = ids = np.array(self.tokenizer.encode_ordinary(unit), dtype="<u4").tobytes()
         return ids
 
     def encode(self, text: str) -> bytes:
+        if any(token in text for token in self.added):
+            return self.encode_fully(text)
         first, *rest = UNIT.split(text)
         return self[first] + b"".join([self[" " + unit] for unit in rest])
 

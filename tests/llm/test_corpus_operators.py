@@ -124,15 +124,23 @@ def test_blank_runs_do_not_change_ids():
         assert ids.encode(text) == np.array(ids.tokenizer.encode_ordinary(text), dtype="<u4").tobytes(), repr(text)
 
 
-def test_evolution_beats_best_fit():
-    chance = random.Random(5)
-    pairs = [(chance.randint(300, 700), chance.randint(300, 700)) for _ in range(40)]
-    lengths = [n for a, b in pairs for n in (a, b, 2048 - a - b)]
-    greedy: list = []
-    packing.best_fit(greedy, range(len(lengths)), lengths, 2048)
-    bins = packing.evolve(lengths, 2048, seed=1, population=10, generations=300)
+def test_added_tokens_and_long_blank_runs():
+    ids = packing.TokenIds(os.path.join(TOKENIZERS, "byte_bpe_50k.tiktoken"))
+    assert 50256 in np.frombuffer(ids.encode("one  <|endoftext|> two"), "<u4")
+    for text in ("one  <|endoftext|> two  <|endoftext|>", "x" + " " * 1_000_000 + "y", "x" + "\n" * 3_000_000 + " y", "ab" * 3000 + "  c", "q \n" + "\t \n" * 700 + " w"):
+        assert ids.encode(text) == ids.encode_fully(text), repr(text[:20])
+    assert max(map(len, ids)) <= packing.LONG_UNIT
+
+
+@pytest.mark.parametrize("seed", [0, 5, 7, 16, 23])
+def test_evolution_beats_best_fit(seed):
+    chance = random.Random(seed)
+    lengths = [chance.randint(15, 60) for _ in range(36)]
+    greedy = []
+    packing.best_fit(greedy, range(len(lengths)), lengths, 100)
+    bins = packing.evolve(lengths, 100, seed=1)
     assert sorted(i for b in bins for i in b) == list(range(len(lengths)))
-    assert max(sum(lengths[i] for i in b) for b in bins) <= 2048 and 40 <= len(bins) <= len(greedy)
+    assert all(sum(lengths[i] for i in b) <= 100 for b in bins) and len(bins) < len(greedy)
 
 
 def test_many_regions_leave_one_poor_bin(spark):
