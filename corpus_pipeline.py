@@ -29,7 +29,8 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 def mask_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """All documents, with personal data replaced by its kind and ``n_chars`` counted anew."""
-    masked = pii.with_personal_data(docs).withColumn("text", pii.mask_spans(F.col("text"), F.col("spans"))).drop("spans")
+    found = pii.with_personal_data(docs, spans="_personal_data")
+    masked = found.withColumn("text", pii.mask_spans(F.col("text"), F.col("_personal_data")))
     return masked.withColumn("n_chars", F.coalesce(F.length("text").cast("long"), F.col("n_chars"))).select(*docs.columns)
 
 
