@@ -4,7 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from gamestream.operators import daily_reach, influence, lifecycle, outcomes, players, rating_fit, rating_history
+from gamestream.operators import (daily_reach, flatten, influence, lifecycle, opening_sequences as sequences, outcomes, player_groups, players,
+                                   rating_fit, rating_history)
 from gamestream.plans import tables
 from gamestream.plans.lifecycle import FLAT_FEEDS_SQL
 from gamestream.session import run_dir
@@ -45,6 +46,21 @@ def results_cube(spark: SparkSession, tables_dir: str) -> DataFrame:
     return outcomes.results_cube(lifecycle.ended_records(*_feeds(spark, tables_dir)))
 
 
+def player_triangles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How often each player's opponents also met each other."""
+    return player_groups.player_triangles(flatten.flatten_games(*_feeds(spark, tables_dir)))
+
+
+def similar_repertoires(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Pairs of players who play nearly the same openings."""
+    return player_groups.similar_repertoires(players.player_repertoire(lifecycle.ended_records(*_feeds(spark, tables_dir))))
+
+
+def opening_sequences(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Openings that many players choose in consecutive games."""
+    return sequences.opening_sequences(lifecycle.ended_records(*_feeds(spark, tables_dir)))
+
+
 # DuckDB reference SQL over the tables registered as views under their own names.
 
 RESULTS_CUBE_SQL = f"""WITH {FLAT_FEEDS_SQL},
@@ -68,3 +84,22 @@ answers AS (
   FROM asked a JOIN seen s ON s.player = a.player AND s.observed_at < a.first_seen AND s.id <> a.id
   WHERE s.rating IS NOT NULL GROUP BY a.id, a.colour)
 SELECT id, colour, player, first_seen, last[2] AS rating, last[1] AS rated_at FROM asked LEFT JOIN answers USING (id, colour)"""
+
+
+PLAYER_TRIANGLES_SQL = f"""WITH {FLAT_FEEDS_SQL},
+met AS (
+  SELECT DISTINCT unnest([white, black]) AS a, unnest([black, white]) AS b
+  FROM (SELECT white, black FROM tv_flat UNION SELECT white, black FROM ex_flat) WHERE white <> black),
+corners AS (SELECT x.a AS player, count(*) AS triangles FROM met x JOIN met y ON y.a = x.a AND x.b < y.b JOIN met z ON z.a = x.b AND z.b = y.b GROUP BY 1)
+SELECT a AS player, count(*) AS opponents, coalesce(any_value(triangles), 0) AS triangles,
+       CASE WHEN count(*) > 1 THEN coalesce(any_value(triangles), 0) / (count(*) * (count(*) - 1) / 2.0) END AS closeness
+FROM met LEFT JOIN corners ON player = a GROUP BY a"""
+
+SIMILAR_REPERTOIRES_SQL = f"""WITH {FLAT_FEEDS_SQL},
+played AS (SELECT DISTINCT unnest([white, black]) AS player, opening_name FROM ended WHERE opening_name IS NOT NULL),
+sizes AS (SELECT player, count(*) AS size FROM played WHERE player IS NOT NULL GROUP BY player HAVING count(*) >= 5),
+pairs AS (
+  SELECT x.player AS player_a, y.player AS player_b, count(*) AS shared
+  FROM played x JOIN played y ON x.opening_name = y.opening_name AND x.player < y.player GROUP BY 1, 2)
+SELECT player_a, player_b, shared, shared / (a.size + b.size - shared) AS similarity
+FROM pairs JOIN sizes a ON a.player = player_a JOIN sizes b ON b.player = player_b WHERE 2 * shared >= a.size + b.size - shared"""

@@ -52,6 +52,8 @@ CASES = [
     (players.player_repertoire, players.PLAYER_REPERTOIRE_SQL),
     (player_studies.results_cube, player_studies.RESULTS_CUBE_SQL),
     (player_studies.rating_at_game_start, player_studies.RATING_AT_GAME_START_SQL),
+    (player_studies.player_triangles, player_studies.PLAYER_TRIANGLES_SQL),
+    (player_studies.similar_repertoires, player_studies.SIMILAR_REPERTOIRES_SQL),
     (messages.dedupe_messages, messages.DEDUPE_MESSAGES_SQL),
     (messages.route_topics, messages.ROUTE_TOPICS_SQL),
     (model.train_test_split, model.TRAIN_TEST_SPLIT_SQL),

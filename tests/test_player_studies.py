@@ -7,7 +7,7 @@ import random
 import numpy as np
 import pytest
 
-from gamestream.operators import daily_reach, influence, rating_fit
+from gamestream.operators import daily_reach, influence, opening_sequences, rating_fit
 from gamestream.sources.feeds import read_feed
 from tests.conftest import tables_dir
 from tests.rows import feed, game
@@ -102,3 +102,20 @@ def test_days_without_names_count_nobody(spark, scratch):
     tv = feed(spark, [game("a", 0, white=None, black=None)])
     daily_reach.store_day_sketches(tv, scratch + "/reach-none")
     assert [r["players"] for r in daily_reach.distinct_players_any_range(spark.read.parquet(scratch + "/reach-none")).collect()] == [0]
+
+
+def test_sequences_of_openings_equal_brute_force(spark):
+    chance = random.Random(6)
+    rows = [(f"g{i:03d}", i // 2, *chance.choices(["a", "b", "c", "d", "e", None], k=2), chance.choice(["X", "X", "Y", "Z", None])) for i in range(150)]
+    ended = spark.createDataFrame(rows, "id STRING, observed_at INT, white STRING, black STRING, opening_name STRING")
+    holders = {}
+    for player in "abcde":
+        played = [opening for _, _, white, black, opening in rows if opening and player in (white, black)]
+        for i in range(len(played)):
+            for j in range(i + 2, len(played) + 1):
+                holders.setdefault(tuple(played[i:j]), set()).add(player)
+    for share in (0.01, 0.6):
+        want = {run: len(names) for run, names in holders.items() if len(names) >= (2 if share < 0.1 else 3)}
+        got = {tuple(r["openings"]): r["players"] for r in opening_sequences.opening_sequences(ended, share).collect()}
+        assert got == want and max(map(len, want)) > 2
+    assert opening_sequences.opening_sequences(ended.limit(0)).count() == 0
