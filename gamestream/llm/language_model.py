@@ -5,28 +5,32 @@ seen after it.  For any other word the automaton takes the state's failure arc,
 weight, and reads the word in the empty state.
 
 Every word of the training texts is a state and every pair of neighbours an arc, so the model grows with
-the corpus and stays distributed.  Documents are dealt to blocks; each block counts its own arcs, the
-counts are added up over all blocks, and each block gets back the sums for the arcs it holds.  Where a
-block's own count is the whole sum, as for most rare pairs, nothing has to be sent back.  Words travel as
-64-bit hashes; among a billion words the chance that any two share one is about 3 in 100.
+the corpus and stays distributed.  Documents are dealt to blocks.  Each block counts its own arcs and sends
+them, packed by part of the model, to be added up; the sums come back in the order in which the counts were
+sent, so nothing has to be named again.  A state's arcs are dealt to several parts once there are many, so
+a frequent word doesn't weigh on one task.  Words travel as 64-bit hashes; among a billion words the chance that
+any two share one is about 3 in 100.  The words after a state are told apart by 40 bits.
 """
 
 from __future__ import annotations
 
 import math
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import zstandard
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gamestream.session import RoundTables
 
 END = b"\n"
-EMPTY = 0
 BLOCK_CHARS = 16_000_000
+#: With more parts than this, a state's arcs are dealt to several of them.
+STATE_PARTS = 64
 
 
 def tokens_of(text: str | None) -> list[bytes]:
@@ -65,14 +69,45 @@ class BackoffAutomaton:
         return np.maximum(count - self.pair_discount, 0) / seen_once + backoff * alone
 
 
+def squeeze(values: np.ndarray) -> bytes:
+    """Mostly small whole numbers, compressed: equal places of all numbers stand together."""
+    return zstandard.ZstdCompressor(level=1).compress(values.astype("<u8").view(np.uint8).reshape(-1, 8).T.tobytes())
+
+
+def unsqueeze(data: bytes) -> np.ndarray:
+    planes = np.frombuffer(zstandard.ZstdDecompressor().decompress(data), np.uint8).reshape(8, -1)
+    return np.ascontiguousarray(planes.T).view("<i8").ravel()
+
+
+def pack_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The rows of each block as one compressed table; the last column names the block."""
+    options = pa.ipc.IpcWriteOptions(compression="zstd")
+    for batch in batches:
+        blocks, packed = batch["block"].to_numpy(), []
+        order = np.argsort(blocks, kind="stable")
+        starts = np.flatnonzero(np.r_[True, blocks[order][1:] != blocks[order][:-1]]) if len(order) else []
+        for rows in np.split(order, starts[1:]) if len(order) else []:
+            sink = pa.BufferOutputStream()
+            part = batch.take(pa.array(rows)).drop_columns(["block"])
+            with pa.ipc.new_stream(sink, part.schema, options=options) as stream:
+                stream.write_batch(part)
+            packed.append(sink.getvalue().to_pybytes())
+        yield pa.RecordBatch.from_arrays([pa.array(blocks[order][starts], pa.int64()), pa.array(packed, pa.binary())], names=["block", "texts"])
+
+
+def unpack_texts(packed: pa.Table) -> pa.Table:
+    return pa.concat_tables(pa.ipc.open_stream(texts.as_buffer()).read_all() for texts in packed["texts"])
+
+
 class Block:
     """The tokens of some texts as codes, and the arcs between neighbours with their counts in the training texts.
 
     A text starts where another one ended.  ``arcs`` holds (code before) * (number of words) + (code), in order,
-    and ``arc_of`` the place in it for each token.
+    and ``arc_of`` the place in it for each token.  Codes follow the words' hashes, so a block's words and arcs have the
+    same order whenever it is built.
     """
 
-    def __init__(self, texts: pa.Table):
+    def __init__(self, texts: pa.Table, parts: int):
         training = texts["training"].to_numpy()
         self.order = np.argsort(~training, kind="stable")  # training texts first
         bodies = texts["text"].to_pylist()
@@ -84,61 +119,94 @@ class Block:
         learned = starts[training.sum()] if training.sum() < len(starts) else len(tokens) - 1
         coded = pa.array(tokens, pa.binary()).dictionary_encode()
         words = np.array(coded.dictionary.to_pylist(), dtype=object)
-        self.names = pd.util.hash_array(words, categorize=False).view(np.int64)
-        codes = coded.indices.to_numpy().astype(np.int64)
+        self.names, ranks = np.unique(pd.util.hash_array(words, categorize=False), return_inverse=True)
+        codes = ranks[coded.indices.to_numpy()].astype(np.int64)
         self.codes = codes[1:]
-        self.arcs, self.arc_of = np.unique(codes[:-1] * len(words) + self.codes, return_inverse=True)
-        self.word_counts = np.bincount(self.codes[:learned], minlength=len(words))
+        self.arcs, self.arc_of = np.unique(codes[:-1] * len(self.names) + self.codes, return_inverse=True)
+        self.word_counts = np.bincount(self.codes[:learned], minlength=len(self.names))
         self.arc_counts = np.bincount(self.arc_of[:learned], minlength=len(self.arcs))
-
-    def code(self, names: np.ndarray) -> np.ndarray:
-        """The codes of words given by their hashes, all of which the block holds."""
-        order = np.argsort(self.names)
-        return order[np.searchsorted(self.names, names, sorter=order)]
-
-
-def count_arcs(texts: pa.Table) -> pa.Table:
-    """The arcs of a block, those of the empty state first, with their counts in its training texts."""
-    block = Block(texts)
-    before, word = np.divmod(block.arcs, len(block.names))
-    size = len(block.names) + len(block.arcs)
-    return pa.table({
-        "block": np.full(size, texts["block"][0].as_py()),
-        "state": np.concatenate([np.full(len(block.names), EMPTY), block.names[before]]),
-        "word": np.concatenate([block.names, block.names[word]]),
-        "n": np.concatenate([block.word_counts, block.arc_counts])})
-
-
-def add_counts(arcs: pa.Table) -> pa.Table:
-    """Sums over all blocks, for some of the arcs.
-
-    Rows with a block tell it the sum for an arc; pairs whose sum is the block's own count are left out.  Rows
-    without one hold, for a state, the sum over its arcs here, their number, and how many were seen once and twice.
-    """
-    block, state, word, n = (arcs[c].to_numpy() for c in ("block", "state", "word", "n"))
-    order = np.lexsort((word, state))
-    block, state, word, n = block[order], state[order], word[order], n[order]
-    first = np.flatnonzero(np.r_[True, (state[1:] != state[:-1]) | (word[1:] != word[:-1])])
-    sums = np.add.reduceat(n, first)
-    whole = np.repeat(sums, np.diff(np.r_[first, len(n)]))
-    told = (whole > 0) & ((state == EMPTY) | (whole != n))
-    states, sums = state[first][sums > 0], sums[sums > 0]
-    turns = np.flatnonzero(np.r_[True, states[1:] != states[:-1]]) if len(states) else np.array([], int)
-    of_state = [np.add.reduceat(v.astype(np.int64), turns) if len(turns) else turns for v in (sums, sums > 0, sums == 1, sums == 2)]
-    none, blank = pa.nulls(len(turns), pa.int64()), pa.nulls(int(told.sum()), pa.int64())
-    join = lambda one, two: pa.chunked_array([pa.array(one, pa.int64()), pa.array(two, pa.int64())])
-    return pa.table({"block": join(block[told], none), "state": join(state[told], states[turns]), "word": join(word[told], none),
-                     "n": join(whole[told], of_state[0]), "followers": join(blank, of_state[1]),
-                     "once": join(blank, of_state[2]), "twice": join(blank, of_state[3])})
-
-
-def fit_automaton(states: DataFrame) -> BackoffAutomaton:
-    """The model's totals, from the sums of each state's arcs."""
-    alone = F.col("state") == EMPTY
-    add = lambda where, column: F.coalesce(F.sum(F.when(where, F.col(column))), F.lit(0))
-    total, vocabulary, *seen = states.agg(add(alone, "n"), add(alone, "followers"), add(alone, "once"), add(alone, "twice"),
-                                          add(~alone, "once"), add(~alone, "twice")).first()
-    return BackoffAutomaton(total, vocabulary, discount_of(*seen[:2]), discount_of(*seen[2:]))
+        self.before, self.after = np.divmod(self.arcs, len(self.names))
+        spread = np.uint64(math.ceil(parts / STATE_PARTS))
+        self.words_of = self.deal(self.names, parts)
+        self.arcs_of = self.deal(self.names[self.before] + self.names[self.after] % spread * np.uint64(0x9E3779B97F4A7C15), parts)
+
+    @staticmethod
+    def deal(keys: np.ndarray, parts: int) -> dict[int, np.ndarray]:
+        """The places of the keys that go to each part."""
+        part = (keys % np.uint64(parts)).astype(np.int64)
+        order = np.argsort(part, kind="stable")
+        turns = np.flatnonzero(np.r_[True, part[order][1:] != part[order][:-1]])
+        return dict(zip(part[order][turns].tolist(), np.split(order, turns[1:])))
+
+
+#: Packed counts or sums on their way between a block and a part of the model; ``totals`` is set where they are final.
+PARCEL = "kind string, block long, part long, data array<binary>, totals array<long>"
+
+
+def parcels(rows: list[tuple]) -> pa.Table:
+    types = [pa.string(), pa.int64(), pa.int64(), pa.list_(pa.binary()), pa.list_(pa.int64())]
+    columns = zip(*rows) if rows else ([],) * 5
+    return pa.table([pa.array(list(c), t) for c, t in zip(columns, types)], names=["kind", "block", "part", "data", "totals"])
+
+
+def count_block(block: Block, number: int) -> pa.Table:
+    """A block's words and arcs with their counts, for each part of the model."""
+    rows = [("words", number, part, [block.names[own].tobytes(), squeeze(block.word_counts[own])], None) for part, own in block.words_of.items()]
+    for part, own in block.arcs_of.items():
+        before = block.before[own]
+        turns = np.flatnonzero(np.r_[True, before[1:] != before[:-1]])
+        after = (block.names[block.after[own]] >> np.uint64(24)).astype("<u8").view(np.uint8).reshape(-1, 8)[:, :5]
+        rows.append(("arcs", number, part, [block.names[before[turns]].tobytes(), squeeze(np.diff(np.r_[turns, len(own)])), after.tobytes(),
+                                            squeeze(block.arc_counts[own])], None))
+    return parcels(rows)
+
+
+def sums_of(keys: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Distinct keys, the sum of each, and the place of every key among them."""
+    distinct, place = np.unique(keys, return_inverse=True)
+    return distinct, np.bincount(place, weights=counts, minlength=len(distinct)).astype(np.int64), place
+
+
+def add_arcs(received: pa.Table, parts: int) -> pa.Table:
+    """Sums of one part's arcs for each block, and how many different words follow each state here.  Words are passed on."""
+    rows = received.to_pylist()
+    out = [tuple(r.values()) for r in rows if r["kind"] == "words"]
+    arcs = [r for r in rows if r["kind"] == "arcs"]
+    if arcs:
+        states = np.concatenate([np.repeat(np.frombuffer(r["data"][0], np.uint64), unsqueeze(r["data"][1])) for r in arcs])
+        after = np.concatenate([np.frombuffer(r["data"][2], np.uint8) for r in arcs]).reshape(-1, 5)
+        names, state = np.unique(states, return_inverse=True)
+        keys = np.ascontiguousarray(np.pad(after, ((0, 0), (0, 3)))).view("<u8").ravel() | state.astype(np.uint64) << np.uint64(40)
+        counts = [unsqueeze(r["data"][3]) for r in arcs]
+        distinct, sums, place = sums_of(keys, np.concatenate(counts))
+        for r, own in zip(arcs, np.split(sums[place], np.cumsum([len(c) for c in counts])[:-1])):
+            out.append(("arc sums", r["block"], r["part"], [squeeze(own)], None))
+        followers = np.bincount((distinct[sums > 0] >> np.uint64(40)).astype(np.int64), minlength=len(names))
+        for part, own in Block.deal(names, parts).items():
+            out.append(("followers", None, part, [names[own].tobytes(), squeeze(followers[own])], None))
+        out.append(("arc totals", None, None, None, [int((sums == 1).sum()), int((sums == 2).sum())]))
+    return parcels(out)
+
+
+def add_words(received: pa.Table) -> pa.Table:
+    """For each block, the sums of one part's words and how many different words follow each."""
+    rows = [r for r in received.to_pylist()]
+    names = [np.frombuffer(r["data"][0], np.uint64) for r in rows]
+    counts = np.concatenate([unsqueeze(r["data"][1]) for r in rows])
+    is_word = np.repeat([r["kind"] == "words" for r in rows], [len(n) for n in names])
+    _, seen, place = sums_of(np.concatenate(names), counts * is_word)
+    followers = np.bincount(place, weights=counts * ~is_word, minlength=len(seen)).astype(np.int64)
+    places = np.split(place, np.cumsum([len(n) for n in names])[:-1])
+    out = [("word sums", r["block"], r["part"], [squeeze(seen[own]), squeeze(followers[own])], None) for r, own in zip(rows, places) if r["kind"] == "words"]
+    return parcels([*out, ("word totals", None, None, None, [int(seen.sum()), *(int(n.sum()) for n in (seen > 0, seen == 1, seen == 2))])])
+
+
+def fit_automaton(sums: DataFrame) -> BackoffAutomaton:
+    """The model's totals, from those of its parts."""
+    totals = sums.where("totals IS NOT NULL").select("kind", F.posexplode("totals").alias("at", "n")).groupBy("kind", "at").agg(F.sum("n").alias("n"))
+    found = {(r.kind, r["at"]): r.n for r in totals.collect()}
+    total, vocabulary, *seen = (found.get(("word totals", i), 0) for i in range(4))
+    return BackoffAutomaton(total, vocabulary, discount_of(*seen), discount_of(*(found.get(("arc totals", i), 0) for i in range(2))))
 
 
 def score_documents(docs: DataFrame, training: Column, id_column: str = "doc_id", text: str = "text") -> DataFrame:
@@ -150,40 +218,41 @@ def score_documents(docs: DataFrame, training: Column, id_column: str = "doc_id"
     documents every token is unknown.
     """
     tables = RoundTables(docs.sparkSession, "language-model")
-    rows = docs.select(F.col(id_column), F.col(text).alias("text"), F.coalesce(training, F.lit(False)).alias("training"))
-    blocks = max(1, math.ceil((rows.agg(F.sum(F.length("text"))).first()[0] or 0) / BLOCK_CHARS))
-    dealt = rows.withColumn("block", F.pmod(F.xxhash64(id_column, F.length("text"), F.crc32(F.col("text").cast("binary"))), F.lit(blocks)))
-    held = dealt.groupBy("block").applyInArrow(count_arcs, "block long, state long, word long, n long")
-    sums = tables.write(held.groupBy(F.pmod(F.xxhash64("state", "word"), F.lit(blocks))).applyInArrow(
-        add_counts, "block long, state long, word long, n long, followers long, once long, twice long"))
-    states, told = sums.where("block IS NULL"), sums.where("block IS NOT NULL").select("block", "state", "word", "n")
-    model = fit_automaton(states)
-    followers = states.where(F.col("state") != EMPTY).groupBy(F.col("state").alias("word")).agg(F.sum("followers").alias("followers"))
-    answers = told.where(F.col("state") == EMPTY).join(followers, "word").unionByName(
-        told.where(F.col("state") != EMPTY), allowMissingColumns=True)
+    rows = docs.select(F.col(id_column).alias("id"), F.col(text).alias("text"), F.coalesce(training, F.lit(False)).alias("training"))
+    parts = max(1, math.ceil((rows.agg(F.sum(F.length("text"))).first()[0] or 0) / BLOCK_CHARS))
+    block = F.pmod(F.xxhash64("id", F.length("text"), F.crc32(F.col("text").cast("binary"))), F.lit(parts))
+    dealt = rows.withColumn("block", block).mapInArrow(pack_texts, "block long, texts binary")
+
+    def count_texts(packed: pa.Table) -> pa.Table:
+        return count_block(Block(unpack_texts(packed), parts), packed["block"][0].as_py())
+
+    def add_part(received: pa.Table) -> pa.Table:
+        return add_arcs(received, parts)
+
+    arc_sums = tables.write(dealt.groupBy("block").applyInArrow(count_texts, PARCEL).groupBy("part").applyInArrow(add_part, PARCEL))
+    word_sums = tables.write(arc_sums.where("kind IN ('words', 'followers')").groupBy("part").applyInArrow(add_words, PARCEL))
+    model = fit_automaton(arc_sums.union(word_sums))
+    answers = arc_sums.where("kind = 'arc sums'").union(word_sums.where("kind = 'word sums'"))
     id_type = docs.schema[id_column].dataType.simpleString()
     names = [id_column, "n_tokens", "n_known", "train_tokens", "base_score", "score"]
 
-    def traverse(texts: pa.Table, answers: pa.Table) -> pa.Table:
-        if not len(texts):
-            return pa.table([texts[id_column], *[pa.array([], pa.int64())] * 3, *[pa.array([], pa.float64())] * 2], names=names)
-        block = Block(texts)
-        state, word, n = (answers[c].to_numpy() for c in ("state", "word", "n"))
-        single, size = state == EMPTY, len(block.names)
-        seen, followers = np.zeros(size, np.int64), np.zeros(size, np.int64)
-        place = block.code(word[single])
-        seen[place] = n[single]
-        followers[place] = answers["followers"].to_numpy()[single]
-        counts = block.arc_counts
-        counts[np.searchsorted(block.arcs, block.code(state[~single]) * size + block.code(word[~single]))] = n[~single]
-        before, after = np.divmod(block.arcs, size)
-        weights = np.log10(model.after(counts, seen[before], followers[before], model.alone(seen)[after]))
+    def traverse(packed: pa.Table, answers: pa.Table) -> pa.Table:
+        texts = unpack_texts(packed)
+        block = Block(texts, parts)
+        seen, followers, counts = (np.zeros(n, np.int64) for n in (len(block.names), len(block.names), len(block.arcs)))
+        for answer in answers.to_pylist():
+            if answer["kind"] == "arc sums":
+                counts[block.arcs_of[answer["part"]]] = unsqueeze(answer["data"][0])
+            else:
+                own = block.words_of[answer["part"]]
+                seen[own], followers[own] = map(unsqueeze, answer["data"])
+        weights = np.log10(model.after(counts, seen[block.before], followers[block.before], model.alone(seen)[block.after]))
         base = np.log10((seen + 1) / (model.total + model.vocabulary + 1))
         lengths = np.diff(np.r_[block.starts, len(block.codes)])
         add = lambda values: np.add.reduceat(values, block.starts)
         columns = [lengths, add((seen > 0).astype(np.int64)[block.codes]), np.full(len(lengths), model.total),
                    add(base[block.codes]), add(weights[block.arc_of])]
-        return pa.table([texts[id_column].take(pa.array(block.order)), *map(pa.array, columns)], names=names)
+        return pa.table([texts["id"].take(pa.array(block.order)), *map(pa.array, columns)], names=names)
 
     return dealt.groupBy("block").cogroup(answers.groupBy("block")).applyInArrow(
         traverse, f"`{id_column}` {id_type}, n_tokens long, n_known long, train_tokens long, base_score double, score double")

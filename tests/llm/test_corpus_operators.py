@@ -201,8 +201,9 @@ def test_every_pair_counts_in_every_state(spark, monkeypatch):
     rows = [(i, t, i < 1000) for i, t in [*enumerate(common + rare), *enumerate(asked, 1000)]]
     frame = spark.createDataFrame(rows, "doc_id long, text string, learn boolean").repartition(3)
     by_id = {i: [b"\n", *tokens_of(t)] for i, t, _ in rows}
-    for chars in (language_model.BLOCK_CHARS, 5000):  # one block, then many
+    for chars, state_parts in ((language_model.BLOCK_CHARS, 64), (5000, 64), (5000, 2)):  # one block, many, and states in several parts
         monkeypatch.setattr(language_model, "BLOCK_CHARS", chars)
+        monkeypatch.setattr(language_model, "STATE_PARTS", state_parts)
         scored = score_documents(frame, F.col("learn")).collect()
         assert len(scored) == len(rows)
         for r in scored:
