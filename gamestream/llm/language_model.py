@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 from gamestream.session import RoundTables
 
 END = b"\n"
-BLOCK_CHARS = 16_000_000
+BLOCK_CHARS = 8_000_000
 #: With more parts than this, a state's arcs are dealt to several of them.
 STATE_PARTS = 64
 
