@@ -8,9 +8,11 @@ late rows still win when they are newer, and rerunning a batch changes nothing.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from gamestream.sources.sinks import write_batch
+
 STATE_COLUMNS = ["id", "speed", "status", "white", "black", "white_rating", "black_rating", "opening_name",
                  "winner", "channel", "feed", "last_seen"]
 _VALUES = [c for c in STATE_COLUMNS if c not in ("id", "last_seen", "feed")]
@@ -35,35 +37,29 @@ def merge_state(current: DataFrame | None, flat_batch: DataFrame) -> DataFrame:
     return _latest(batch if current is None else current.select(*STATE_COLUMNS).unionByName(batch))
 
 
-def state_bucket(buckets: int) -> F.Column:
-    """Bucket of a game id in the state table."""
-    return F.pmod(F.xxhash64("id"), F.lit(buckets)).cast("int")
+def merge_batch(flat_batch: DataFrame, changes_path: str, batch_id: int) -> None:
+    """Merge a batch of flattened feed rows into the state table: its latest row per game is added under its own number.
+
+    Nothing written before is read or replaced, so a merge costs its batch only, and one that was broken off is simply
+    run again.  ``read_state`` brings the changes together.
+    """
+    write_batch(_latest(state_rows(flat_batch)), changes_path, batch_id)
+
+
+def read_state(spark: SparkSession, changes_path: str, snapshot_path: str | None = None) -> DataFrame:
+    """The state of every game: the snapshot, if there is one, and the changes since."""
+    changes = spark.read.parquet(changes_path)
+    if snapshot_path is None:
+        return _latest(changes.select(*STATE_COLUMNS))
+    snapshot = spark.read.parquet(snapshot_path)
+    later = changes.where(F.col("batch_id") > F.coalesce(snapshot.agg(F.max("through")).scalar(), F.lit(-1)))
+    return _latest(snapshot.select(*STATE_COLUMNS).unionByName(later.select(*STATE_COLUMNS)))
 
 
-def merge_into(spark, table_path: str, staging_path: str, flat_batch: DataFrame, buckets: int = 64,
-               exists: bool = True) -> None:
-    """Merge a batch of flattened feed rows into the state table at ``table_path``, bucket by bucket.
+def write_snapshot(spark: SparkSession, changes_path: str, snapshot_path: str, previous: str | None = None) -> None:
+    """Write all changes so far, on top of the ``previous`` snapshot, as one table with a row per game.
 
-    The table is partitioned by a hash bucket of the id.  Only the buckets the
-    batch touches are read (a semi-join on the bucket prunes the others at the
-    scan), merged, staged under ``staging_path`` and then written back with
-    dynamic partition overwrite, so a merge costs the touched state rather than
-    the whole table.  Merging is a maximum, so rerunning a batch, or finishing
-    one that failed half-way, leaves the same table.  ``buckets`` is used when
-    the table is created and stored in it as a partition column; later merges read it from there.
+    Each snapshot needs a folder of its own.  Readers go on with the old one until the new one is complete.
     """
-    if exists:
-        buckets = spark.read.parquet(table_path).select("buckets").first()[0]
-    batch = _latest(state_rows(flat_batch)).withColumn("bucket", state_bucket(buckets))
-    if exists:
-        touched = batch.select("bucket").distinct()
-        current = spark.read.parquet(table_path).join(touched, "bucket", "left_semi")
-        merged = _latest(current.select(*STATE_COLUMNS).unionByName(batch.select(*STATE_COLUMNS)))
-    else:
-        merged = batch.select(*STATE_COLUMNS)
-    # One writer per bucket, so each merge writes one file per touched bucket.
-    staged = (merged.withColumn("buckets", F.lit(buckets)).withColumn("bucket", state_bucket(buckets))
-              .repartition(buckets, "bucket"))
-    staged.write.mode("overwrite").parquet(staging_path)
-    (spark.read.parquet(staging_path).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("buckets", "bucket").parquet(table_path))
+    through = spark.read.parquet(changes_path).agg(F.max("batch_id")).first()[0]
+    read_state(spark, changes_path, previous).withColumn("through", F.lit(through)).write.parquet(snapshot_path)

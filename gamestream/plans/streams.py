@@ -87,8 +87,8 @@ def stream_dedupe_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
 def game_state_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Merge both feeds into the game-state table week by week of landing, then merge the last week again.
 
-    The table is bucketed by game id; each merge rewrites only the buckets its
-    batch touches.  Merging the last week a second time changes nothing.
+    Each merge adds a small table of changes; a snapshot then brings them together.  Merging the last week a second time
+    changes nothing.
     """
     base = run_dir(spark, "game-state")
     flat = flatten.flatten_games(tables.tv_polls(spark, tables_dir), tables.export_polls(spark, tables_dir),
@@ -99,5 +99,6 @@ def game_state_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
         landed = F.col("landed_at")
         inside = landed.isNull() if start is None else (landed >= F.lit(start)) & (landed < F.lit(start + timedelta(days=7)))
         batch = flat.where(inside).drop("landed_at")
-        state.merge_into(spark, f"{base}/state", f"{base}/staging-{n:05d}", batch, exists=n > 0)
-    return spark.read.parquet(f"{base}/state").select(*state.STATE_COLUMNS)
+        state.merge_batch(batch, f"{base}/changes", n)
+    state.write_snapshot(spark, f"{base}/changes", f"{base}/snapshot")
+    return spark.read.parquet(f"{base}/snapshot").select(*state.STATE_COLUMNS)

@@ -6,6 +6,7 @@ import datetime as dt
 import tempfile
 import time
 
+import pytest
 from pyspark.sql import functions as F
 
 from gamestream.operators import flatten, lifecycle, records, state
@@ -203,14 +204,25 @@ def test_state_merge_is_order_independent(spark):
     assert sorted(tuple(r) for r in one.collect()) == sorted(tuple(r) for r in twice.collect())
 
 
-def test_bucketed_merge_equals_one_pass(spark):
+def test_merges_equal_one_pass_and_survive_a_break(spark):
     tv_rows, ex_rows = games_rows()
     flat = flatten.flatten_games(feed(spark, tv_rows), feed(spark, ex_rows))
     base = folder()
-    halves = [flat.where(F.col("feed") == "export"), flat.where(F.col("feed") == "tv")]
-    state.merge_into(spark, base + "/s", base + "/st0", halves[0], buckets=4, exists=False)
-    state.merge_into(spark, base + "/s", base + "/st1", halves[1], buckets=4)
-    state.merge_into(spark, base + "/s", base + "/st2", halves[1], buckets=7)
-    got = spark.read.parquet(base + "/s").select(*state.STATE_COLUMNS)
-    want = state.merge_state(None, flat)
-    assert sorted(tuple(r) for r in got.collect()) == sorted(tuple(r) for r in want.collect())
+    rows = lambda df: sorted(tuple(r) for r in df.select(*state.STATE_COLUMNS).collect())
+    want = rows(state.merge_state(None, flat))
+    first, second = flat.where(F.col("feed") == "export"), flat.where(F.col("feed") == "tv")
+    state.merge_batch(first, base + "/changes", 0)
+    state.write_snapshot(spark, base + "/changes", base + "/one")
+
+    def broken(n):
+        raise OSError("made up: the job breaks off")
+
+    torn = second.withColumn("speed", F.udf(broken, "string")("speed"))
+    with pytest.raises(Exception, match="breaks off"):
+        state.merge_batch(torn, base + "/changes", 1)
+    assert rows(state.read_state(spark, base + "/changes", base + "/one")) == rows(state.merge_state(None, first))
+    for batch_id in (1, 1, 2):
+        state.merge_batch(second, base + "/changes", batch_id)
+    assert rows(state.read_state(spark, base + "/changes", base + "/one")) == want == rows(state.read_state(spark, base + "/changes"))
+    state.write_snapshot(spark, base + "/changes", base + "/two", previous=base + "/one")
+    assert rows(spark.read.parquet(base + "/two")) == want
