@@ -44,8 +44,8 @@ STAGES = [("quality rules", drop_low_quality), ("near duplicates", drop_near_dup
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the documents of ``sf_dir``; each result is written and read again."""
-    tables = RoundTables(spark, "corpus")
+    """Apply all stages to the documents of ``sf_dir``; each result is written and read again, and deleted once the next one is."""
+    tables = RoundTables(spark, "corpus", keep=1)
     docs = spark.read.parquet(f"{sf_dir}/documents.parquet")
     for _, stage in STAGES:
         docs = tables.write(stage(spark, docs, sf_dir))
