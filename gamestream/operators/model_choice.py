@@ -13,7 +13,9 @@ from pyspark.sql import functions as F
 
 from gamestream.functions.hashing import hash_bucket
 from gamestream.operators import model
-from gamestream.operators.predictions import last_predictions
+from gamestream.operators.lifecycle import RUNNING_STATUSES
+from gamestream.operators.predictions import NOT_PLAYED, last_predictions
+from gamestream.sources.index import ENDED_INDEX
 
 FEATURES = ("indexed", "numeric")
 PENALTIES = (0.3, 0.03, 0.0)
@@ -96,6 +98,20 @@ def backtest(docs: DataFrame, candidate: StoredModel) -> DataFrame:
                          right("stored_winner").alias("stored_correct"), right("predicted_winner").alias("new_correct"))
 
 
+def extend_training(training: DataFrame, docs: DataFrame) -> DataFrame:
+    """``training`` with a row for each finished game of the index that it lacks.
+
+    A game's first finished document counts.  Games that are running, were never played or have no status are left out.
+    Values are written as text as in the training CSV: nulls are empty, and a game without a winner is a draw.
+    """
+    values = training.columns
+    first = F.min(F.struct("indexed_at", "doc_id", *[c for c in values if c != "id"])).alias("first")
+    ended = docs.where((F.col("index_name") == ENDED_INDEX) & F.col("id").isNotNull()).groupBy("id").agg(first).select("id", "first.*")
+    new = ended.where(~F.col("status").isin(*RUNNING_STATUSES, *NOT_PLAYED)).join(training.select("id"), "id", "left_anti")
+    text = [F.coalesce(F.col(c).cast("string"), F.lit("draw" if c == "winner" else "")).alias(c) for c in values]
+    return training.unionByName(new.select(*text))
+
+
 def compare_models(tested: DataFrame) -> DataFrame:
     """Accuracy of both models of a backtest, per speed and in total (``speed`` null and ``total`` true)."""
     share = lambda column: F.avg(F.col(column).cast("int")).alias(column.replace("correct", "accuracy"))

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from gamestream.operators import daily_load as loading
 from gamestream.operators import flatten, lifecycle, records, watch_reports
 from gamestream.plans import tables
 from gamestream.session import run_dir
@@ -107,6 +108,15 @@ def channel_overlap(spark: SparkSession, tables_dir: str) -> DataFrame:
     return watch_reports.channel_overlap(tables.channel_lineups(spark, tables_dir))
 
 
+def daily_load(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Load both feeds day by day; after each load, the finished games of every day whose number it changed."""
+    feeds, path = _feeds(spark, tables_dir), run_dir(spark, "known-games")
+    loading.create_known_games(spark, path)
+    for day in loading.landing_days(*feeds):
+        loading.load_day(*feeds, path, day)
+    return loading.revised_counts(loading.known_games(spark, path))
+
+
 # DuckDB reference SQL over the tables registered as views under their own names.
 # Each statement states a job's result independently of the Spark plan above.
 
@@ -205,3 +215,19 @@ f AS (SELECT id, min(polled_at) FILTER (WHERE channel = 'blitz') AS blitz_first_
              min(polled_at) FILTER (WHERE channel = 'rapid') AS rapid_first_seen FROM s WHERE id IS NOT NULL GROUP BY id)
 SELECT *, abs(epoch_us(blitz_first_seen) - epoch_us(rapid_first_seen)) / 1e6 AS gap_seconds
 FROM f WHERE blitz_first_seen IS NOT NULL AND rapid_first_seen IS NOT NULL"""
+
+DAILY_LOAD_SQL = """WITH
+tv AS (SELECT id, observed_at, CAST(timezone('UTC', landed_at) AS DATE) AS landed FROM tv_polls),
+ex AS (SELECT id, observed_at, status, CAST(timezone('UTC', landed_at) AS DATE) AS landed FROM export_polls),
+loads AS (SELECT landed AS load_day FROM tv UNION SELECT landed FROM ex),
+watch AS (SELECT load_day, id, min(observed_at) AS first_seen FROM tv JOIN loads ON landed <= load_day GROUP BY ALL),
+ended AS (
+  SELECT load_day, id, CAST(timezone('UTC', min(observed_at)) AS DATE) AS day
+  FROM ex JOIN watch USING (id) WHERE landed <= load_day AND observed_at >= first_seen AND status IS NOT NULL AND status <> 'started'
+  GROUP BY load_day, id),
+counts AS (SELECT load_day, day, count(*) AS games FROM ended GROUP BY ALL),
+every AS (
+  SELECT load_day, day, coalesce(games, 0) AS games
+  FROM (SELECT * FROM loads, (SELECT DISTINCT day FROM counts)) LEFT JOIN counts USING (load_day, day)),
+changes AS (SELECT *, games - coalesce(lag(games) OVER (PARTITION BY day ORDER BY load_day), 0) AS change FROM every)
+SELECT * FROM changes WHERE change <> 0"""

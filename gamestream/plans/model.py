@@ -5,9 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gamestream.operators import model, model_choice, records
+from gamestream.operators import forecast, lifecycle, model, model_choice, records
 from gamestream.plans import tables
-from gamestream.session import run_dir
+from gamestream.session import RoundTables, run_dir
+from gamestream.sources.training import read_training_csv, write_training_csv
+
+FORECASTS_FROM = "2026-06-22 00:00:00"
 
 
 def _store(spark: SparkSession, stored: model_choice.StoredModel) -> model_choice.StoredModel:
@@ -92,6 +95,29 @@ def backtest_winner_model(spark: SparkSession, tables_dir: str) -> DataFrame:
     return tested.drop("speed")
 
 
+def retrain_on_new_results(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The training games with the watched ones added; the model fitted on them is stored with its held-out accuracy."""
+    extended = model_choice.extend_training(tables.training_games(spark, tables_dir), tables.index_docs(spark, tables_dir))
+    path = run_dir(spark, "training-csv")
+    write_training_csv(extended, path)
+    training = read_training_csv(spark, path)
+    fitted = model.train(training)
+    _store(spark, model_choice.StoredModel(fitted, model.ModelConfig(), model.evaluate(fitted, training).first()["accuracy"]))
+    return extended
+
+
+def forecast_winners(spark: SparkSession, tables_dir: str, test_from: str = FORECASTS_FROM) -> DataFrame:
+    """Forecasts of the games first seen since ``test_from``, by a model of the games that had ended before."""
+    tv, export = tables.tv_polls(spark, tables_dir), tables.export_polls(spark, tables_dir)
+    work = RoundTables(spark, "forecasts")
+    games = work.write(forecast.with_features(work.write(forecast.played_games(lifecycle.ended_records(tv, export), tv))))
+    start = F.lit(test_from).cast("timestamp")
+    fitted = forecast.fit_forecast(games.where(F.col("ended_at") < start))
+    forecasts = forecast.forecast(fitted, games.where(F.col("first_seen") >= start))
+    forecast.forecast_quality(forecasts).show()
+    return forecasts
+
+
 def score_live_games(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Predicted winner of every live game message."""
     fitted = model.train(tables.training_games(spark, tables_dir))
@@ -116,3 +142,11 @@ SELECT id, speed, white, black,
        CASE WHEN lower(trim(winner, ' ' || chr(9) || chr(10) || chr(13))) IN ('white', 'black', 'draw')
             THEN lower(trim(winner, ' ' || chr(9) || chr(10) || chr(13))) END AS winner
 FROM training_games"""
+
+RETRAIN_ON_NEW_RESULTS_SQL = """
+SELECT * FROM training_games
+UNION ALL
+SELECT id, coalesce(speed, ''), status, coalesce(white, ''), coalesce(black, ''), coalesce(CAST(white_rating AS VARCHAR), ''),
+       coalesce(CAST(black_rating AS VARCHAR), ''), coalesce(opening_name, ''), coalesce(winner, 'draw')
+FROM (SELECT *, row_number() OVER (PARTITION BY id ORDER BY indexed_at, doc_id) AS n FROM index_docs WHERE index_name = 'chess' AND id IS NOT NULL)
+WHERE n = 1 AND status NOT IN ('started', 'aborted', 'noStart') AND id NOT IN (SELECT id FROM training_games)"""

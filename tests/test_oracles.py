@@ -20,6 +20,7 @@ CASES = [
     (lifecycle.daily_channel_summary, lifecycle.DAILY_CHANNEL_SUMMARY_SQL),
     (lifecycle.anonymous_side_games, lifecycle.ANONYMOUS_SIDE_GAMES_SQL),
     (lifecycle.watchlist_size_history, lifecycle.WATCHLIST_SIZE_HISTORY_SQL),
+    (lifecycle.daily_load, lifecycle.DAILY_LOAD_SQL),
     (feeds.flatten_games, feeds.FLATTEN_GAMES_SQL),
     (feeds.dedupe_feed_rows, feeds.DEDUPE_FEED_ROWS_SQL),
     (feeds.late_arrivals, feeds.LATE_ARRIVALS_SQL),
@@ -58,6 +59,7 @@ CASES = [
     (messages.route_topics, messages.ROUTE_TOPICS_SQL),
     (model.train_test_split, model.TRAIN_TEST_SPLIT_SQL),
     (model.scan_training_csv, model.SCAN_TRAINING_CSV_SQL),
+    (model.retrain_on_new_results, model.RETRAIN_ON_NEW_RESULTS_SQL),
 ]
 
 
