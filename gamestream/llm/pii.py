@@ -7,6 +7,7 @@ characters starts, which keeps very long texts linear and free of deep recursion
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -57,6 +58,7 @@ CONTEXT_CHARS = 40
 #: What may stand between two entries of a list.
 LIST_GAP = r"^[\s,;/|&*-]*+(?:(?:and|or)[\s,;/|&*-]*+)?$"
 MIN_SCORE = 0.6
+BLOCK_CHARS = 1000
 
 
 def mod_97(code: Column) -> Column:
@@ -81,52 +83,49 @@ def confirmed(kind: str, value: Column) -> Column:
     return F.lit(True)
 
 
-def place_matches(gaps: str, found: str) -> Column:
-    """Spans from the texts between matches (``gaps``) and the matches (``found``)."""
-    span = "struct<start: int, end: int, value: string>"
-    return F.expr(f"""
-        CASE WHEN size({found}) > 0 THEN aggregate(
-            sequence(0, size({found}) - 1),
-            named_struct('at', 0, 'spans', CAST(array() AS array<{span}>)),
-            (done, i) -> named_struct(
-                'at', done.at + length({gaps}[i]) + length({found}[i]),
-                'spans', concat(done.spans, array(named_struct(
-                    'start', done.at + length({gaps}[i]),
-                    'end', done.at + length({gaps}[i]) + length({found}[i]),
-                    'value', {found}[i])))),
-            done -> done.spans)
-        ELSE CAST(array() AS array<{span}>) END""")
+def running(values: Column, combine: Callable[[Column, Column], Column]) -> Column:
+    """``values`` combined from the first up to each one, in as many passes as the array's length has binary digits.
 
+    ``combine`` takes a value and the one before it, which is null at the start.
+    """
+    passes = F.sequence(F.lit(0), F.length(F.bin(F.size(values))) - 1)
+    return F.aggregate(passes, values, lambda done, k: F.transform(
+        done, lambda value, i: combine(value, F.get(done, i - F.call_function("shiftleft", F.lit(1), k)))))
+
+
+def bound(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)``, with ``value`` computed once however often it is used."""
+    return F.transform(F.array(value), use)[0]
 
-def placed_spans(kind: Kind) -> Column:
-    """Confirmed spans of one kind, from the columns that ``with_personal_data`` adds for it."""
-    return F.filter(place_matches(f"_gaps_{kind.name}", f"_found_{kind.name}"), lambda s: confirmed(kind.name, s["value"]))
 
+def edges(text: Column) -> Column:
+    """``text``, or both its ends if it is longer than the context on either side."""
+    long = F.length(text) > 2 * CONTEXT_CHARS
+    return F.when(long, F.concat(F.substring(text, 1, CONTEXT_CHARS), F.substring(text, -CONTEXT_CHARS, CONTEXT_CHARS))).otherwise(text)
 
-def scored_spans(kind: Kind) -> Column:
-    """Scored spans of one kind, from its confirmed ones in ``_placed_<kind>`` and the text in ``_body``.
 
-    Context is looked for on either side of a span.  One pass forwards and one backwards share it among the entries of a list.
+def near_context(kind: Kind, parts: Column, i: Column) -> Column:
+    """Whether a context word stands near match ``i``; ``parts`` holds the edges of gaps and matches in turn.
+
+    Matches have five characters or more, so eight of them and the gaps between reach far enough.
     """
-    placed = f"_placed_{kind.name}"
-    looked = f"""transform({placed}, (s, i) -> named_struct(
-        'start', s.start, 'end', s.end, 'value', s.value,
-        'near', lower(concat(substring(_body, greatest(s.start - {CONTEXT_CHARS}, 0) + 1, least(s.start, {CONTEXT_CHARS})), '|',
-                             substring(_body, s.end + 1, {CONTEXT_CHARS}))) RLIKE '{kind.context}',
-        'follows', i > 0 AND coalesce(s.start - get({placed}, i - 1).end <= {CONTEXT_CHARS} AND substring(
-            _body, get({placed}, i - 1).end + 1, s.start - get({placed}, i - 1).end) RLIKE r'{LIST_GAP}', false)))"""
-    span = "struct<start: int, end: int, value: string, near: boolean, follows: boolean>"
-    forwards = f"""aggregate({looked}, named_struct('near', false, 'spans', CAST(array() AS array<{span}>)), (done, s) -> named_struct(
-        'near', s.near OR (s.follows AND done.near),
-        'spans', concat(array(named_struct('start', s.start, 'end', s.end, 'value', s.value, 'near', s.near OR (s.follows AND done.near),
-                                           'follows', s.follows)), done.spans)), done -> done.spans)"""
-    scored = "struct<kind: string, start: int, end: int, value: string, score: double>"
-    both = f"""aggregate({forwards}, named_struct('near', false, 'spans', CAST(array() AS array<{scored}>)), (done, s) -> named_struct(
-        'near', s.follows AND (s.near OR done.near),
-        'spans', concat(array(named_struct('kind', '{kind.name}', 'start', s.start, 'end', s.end, 'value', s.value, 'score',
-                                           round({kind.score}D + IF(s.near OR done.near, 0.3D, 0D), 2))), done.spans)), done -> done.spans)"""
-    kept = both if kind.name in BASE_KINDS else f"filter({both}, s -> s.score >= {MIN_SCORE}D)"
-    return F.expr(f"CASE WHEN size({placed}) > 0 THEN {kept} ELSE CAST(array() AS array<{scored}>) END")
+    reach = 2 * (CONTEXT_CHARS // 5) + 1
+    first = F.greatest(2 * i + 1 - reach, F.lit(0))
+    before = F.array_join(F.slice(parts, first + 1, 2 * i + 1 - first), "")
+    after = F.array_join(F.slice(parts, 2 * i + 3, F.lit(reach)), "")
+    return F.lower(F.concat(F.substring(before, -CONTEXT_CHARS, CONTEXT_CHARS), F.lit("|"), F.substring(after, 1, CONTEXT_CHARS))).rlike(kind.context)
+
+
+def context_flags(kind: Kind, found: Column, gaps: Column, sure: Column, parts: Column) -> Column:
+    """For each match "1" if it, or any entry of the list that it stands in, has context, else "0"."""
+    def flag(i: Column) -> Column:
+        follows = (i > 0) & F.get(sure, i) & F.get(sure, i - 1) & (F.length(F.get(gaps, i)) <= CONTEXT_CHARS) & F.get(gaps, i).rlike(LIST_GAP)
+        return F.concat(F.when(F.coalesce(follows, F.lit(False)), "").otherwise(" "),
+                        F.when(F.get(sure, i) & near_context(kind, parts, i), "1").otherwise("0"))
+
+    lists = F.split(F.array_join(F.transform(found, lambda _, i: flag(i)), ""), " ")
+    shared = F.transform(lists, lambda entries: F.when(F.contains(entries, F.lit("1")), F.translate(entries, "0", "1")).otherwise(entries))
+    return F.split(F.array_join(shared, ""), "")
 
 
 def with_personal_data(rows: DataFrame, text: str = "text", spans: str = "spans") -> DataFrame:
@@ -134,29 +133,63 @@ def with_personal_data(rows: DataFrame, text: str = "text", spans: str = "spans"
 
     Kinds in ``BASE_KINDS`` stay once confirmed; the others also need a score of ``MIN_SCORE``.  A
     null or empty text has no spans.  Repeated rows and rows of an empty table need no special care.
+    The time grows with the text and, nearly, with the number of matches.
     """
-    keep = rows.columns
+    keep = [F.col(f"`{c}`") for c in rows.columns]
     body = F.coalesce(F.col(text), F.lit(""))
+    column = lambda name, kind: F.col(f"_{name}_{kind.name}")
+
+    def add(rows: DataFrame, **columns: Callable[[Kind], Column]) -> DataFrame:
+        """Add columns for each kind, null where the text has no match of it."""
+        return rows.select("*", *[F.when(F.size(column("found", k)) > 0, value(k)).alias(f"_{name}_{k.name}")
+                                  for name, value in columns.items() for k in KINDS])
+
     rows = rows.select("*", *[F.regexp_extract_all(body, F.lit(k.pattern), 0).alias(f"_found_{k.name}") for k in KINDS])
-    rows = rows.select("*", *[F.when(F.size(f"_found_{k.name}") > 0, F.split(body, k.pattern, -1)).alias(f"_gaps_{k.name}")
-                              for k in KINDS])
-    rows = rows.select(*[F.col(f"`{c}`") for c in keep], body.alias("_body"), *[placed_spans(k).alias(f"_placed_{k.name}") for k in KINDS])
-    return rows.select(*[F.col(f"`{c}`") for c in keep], F.concat(*map(scored_spans, KINDS)).alias(spans))
+    rows = add(rows, gaps=lambda k: F.split(body, k.pattern, -1),
+               sure=lambda k: F.transform(column("found", k), lambda value: confirmed(k.name, value)))
+    rows = add(rows, parts=lambda k: F.concat(
+        F.flatten(F.transform(column("found", k), lambda value, i: F.array(edges(F.get(column("gaps", k), i)), edges(value)))),
+        F.array(edges(F.element_at(column("gaps", k), -1)))),
+        lengths=lambda k: F.transform(column("found", k), lambda value, i: F.length(F.get(column("gaps", k), i)) + F.length(value)))
+    rows = add(rows, ends=lambda k: running(column("lengths", k), lambda value, before: value + F.coalesce(before, F.lit(0))),
+               near=lambda k: context_flags(k, *[column(c, k) for c in ("found", "gaps", "sure", "parts")]))
+    return rows.select(*keep, F.concat(*map(kept_spans, KINDS)).alias(spans))
+
+
+def kept_spans(kind: Kind) -> Column:
+    """The confirmed and scored spans of one kind, from the columns that ``with_personal_data`` adds for it."""
+    found, sure, ends, near = (F.col(f"_{name}_{kind.name}") for name in ("found", "sure", "ends", "near"))
+    spans = F.transform(found, lambda value, i: F.struct(
+        F.lit(kind.name).alias("kind"), (F.get(ends, i) - F.length(value)).alias("start"), F.get(ends, i).alias("end"), value.alias("value"),
+        F.round(F.lit(kind.score) + F.when(F.get(near, i) == "1", 0.3).otherwise(0.0), 2).alias("score")))
+    least = 0.0 if kind.name in BASE_KINDS else MIN_SCORE
+    return F.filter(spans, lambda span, i: F.get(sure, i) & (span["score"] >= least))
+
+
+def text_between(blocks: Column, start: Column, end: Column) -> Column:
+    """Characters ``start`` to ``end`` of a text cut into ``blocks`` of ``BLOCK_CHARS``; only the blocks concerned are read."""
+    first = F.floor(start / BLOCK_CHARS).cast("int")
+    count = F.floor(end / BLOCK_CHARS).cast("int") - first + 1
+    return F.substring(F.array_join(F.slice(blocks, first + 1, count), ""), start - first * BLOCK_CHARS + 1, end - start)
 
 
 def mask_spans(text: Column, spans: Column) -> Column:
     """``text`` with each span replaced by its kind in brackets; of overlapping spans the first names the mask."""
     ordered = F.array_sort(F.transform(spans, lambda s: F.struct(s["start"].alias("start"), s["end"].alias("end"), s["kind"].alias("kind"))))
-    start = F.struct(F.lit(0).alias("at"), F.lit("").alias("text"))
-    masked = F.aggregate(
-        ordered, start,
-        lambda done, s: F.struct(
-            F.greatest(done["at"], s["end"]).alias("at"),
-            F.when(s["start"] < done["at"], done["text"]).otherwise(F.concat(
-                done["text"], F.substring(text, done["at"] + 1, s["start"] - done["at"]),
-                F.lit("["), s["kind"], F.lit("]"))).alias("text")),
-        lambda done: F.concat(done["text"], F.substring(text, done["at"] + 1, F.length(text))))
-    return F.when(F.size(spans) > 0, masked).otherwise(text)
+
+    def masked(known: Column) -> Column:
+        def part(span: Column, i: Column) -> Column:
+            done = F.coalesce(F.get(known["reach"], i - 1), F.lit(0))
+            return F.when(span["start"] < done, "").otherwise(
+                F.concat(text_between(known["blocks"], done, span["start"]), F.lit("["), span["kind"], F.lit("]")))
+        rest = text_between(known["blocks"], F.element_at(known["reach"], -1), F.length(text))
+        return F.concat(F.array_join(F.transform(known["spans"], part), ""), rest)
+
+    def known(spans: Column) -> Column:
+        return F.struct(spans.alias("spans"), running(F.transform(spans, lambda s: s["end"]), F.greatest).alias("reach"),
+                        F.regexp_extract_all(text, F.lit(f"(?s).{{1,{BLOCK_CHARS}}}"), 0).alias("blocks"))
+
+    return F.when(F.size(spans) > 0, bound(ordered, lambda spans: bound(known(spans), masked))).otherwise(text)
 
 
 def joined_spans(spans: Column) -> Column:

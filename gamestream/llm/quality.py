@@ -121,21 +121,23 @@ def fit_quality_model(counted: DataFrame, labels: DataFrame, strata: Sequence[st
                       max_training_rows: int = 20000, max_rate: float = 0.01, error: float = 0.05) -> QualityModel:
     """Fit the junk score and certify one cutoff per stratum.
 
-    ``counted`` has the id, ``counts`` and ``stratum``; ``labels`` has the id and ``quality``, 1 for
-    good and 0 for junk.  Ids are split by hash: one half trains the score, on at most
-    ``max_training_rows`` rows, and the whole other half is the labelled holdout of the cutoffs.
+    ``counted`` has the id, ``counts``, ``stratum`` and ``text_hash``; ``labels`` has the id and ``quality``, 1 for
+    good and 0 for junk.  Each distinct text counts once, since copies are no evidence of their own.  Texts are split
+    by hash: one half trains the score, on at most ``max_training_rows`` texts, and the whole other half is the
+    labelled holdout of the cutoffs.
     ``error`` is divided by the number of ``strata``, so that all certificates hold together.
-    Documents that fail the base rules take no part.  Strata outside ``strata``, null labels and
-    ids with contradicting labels are left out.  Without both classes nothing is rejected.
+    Documents that fail the base rules take no part.  Strata outside ``strata``, null labels, and ids
+    and texts with contradicting labels are left out.  Without both classes nothing is rejected.
     """
     clear = (labels.where(F.col("quality").isin(0, 1)).groupBy(id_column)
              .agg(F.min("quality").alias("_low"), F.max("quality").alias("_high"))
              .where(F.col("_low") == F.col("_high")).select(id_column, (1.0 - F.col("_low")).alias("label")))
-    rows = (counted.where(~base_failed(F.col("counts"))).join(clear, id_column)
-            .withColumn("_half", F.pmod(F.xxhash64(id_column, F.lit(11)), F.lit(2))))
+    rows = (counted.where(~base_failed(F.col("counts"))).join(clear, id_column).groupBy("text_hash", "stratum")
+            .agg(F.first("counts").alias("counts"), F.min("label").alias("label"), F.max("label").alias("_most")).where(F.col("label") == F.col("_most"))
+            .withColumn("_half", F.pmod(F.xxhash64("text_hash", F.lit(11)), F.lit(2))))
     named = [f.alias(f"f{i}") for i, f in enumerate(junk_features(F.col("counts")))]
     inputs = [f"f{i}" for i in range(len(named))]
-    train = (rows.where(F.col("_half") == 0).orderBy(F.xxhash64(id_column, F.lit(13)), id_column)
+    train = (rows.where(F.col("_half") == 0).orderBy(F.xxhash64("text_hash", F.lit(13)), "stratum")
              .limit(max_training_rows).select("label", *named))
     if train.select("label").distinct().count() < 2:
         return QualityModel([0.0] * len(named), 0.0, {})
@@ -158,8 +160,9 @@ def fit_quality_model(counted: DataFrame, labels: DataFrame, strata: Sequence[st
 
 
 def count_documents(docs: DataFrame, id_column: str = "doc_id", text: str = "text", stratum: str = "lang") -> DataFrame:
-    """Id, ``stratum`` and ``counts`` of every document, written once since the fit reads them several times."""
-    counted = docs.select(F.col(id_column), F.col(stratum).alias("stratum"), text_counts(F.col(text)).alias("counts"))
+    """Id, ``stratum``, ``counts`` and ``text_hash`` of every document, written once since the fit reads them several times."""
+    counted = docs.select(F.col(id_column), F.col(stratum).alias("stratum"), text_counts(F.col(text)).alias("counts"),
+                          F.xxhash64(text).alias("text_hash"))
     return RoundTables(docs.sparkSession, "quality").write(counted)
 
 

@@ -34,6 +34,9 @@ CLASSES = [("hex", re.compile(r"(?=.*[0-9])(?=.*[a-f])[0-9a-f]+"), 2.8),
            ("words", re.compile(r"[A-Za-z+/_=-]+"), 3.9)]
 #: Identifiers that are random by design but open no door, and placeholders.
 ALLOWED = re.compile(r"(?i)example|sample|placeholder|dummy|[0-9a-f]{8}(-[0-9a-f]{4}){3}-[0-9a-f]{12}$")
+#: Parts of names and paths; those that can be spoken count as words.
+NAME_PART = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
+SPOKEN = re.compile(r"(?i)(?=.*[aeiouy])(?!.*[^aeiouy]{5})[a-z]{4,15}")
 KINDS = ["assign", "access", "hex", "entropy"]
 WINDOW = 20
 SPANS = ArrayType(StructType([StructField("kind", StringType()), StructField("start", IntegerType()), StructField("end", IntegerType())]))
@@ -58,10 +61,15 @@ def max_entropy(value: str, window: int = WINDOW) -> float:
     return best
 
 
+def made_of_words(value: str) -> bool:
+    """Whether words make up at least half of ``value``, as in paths and class names."""
+    return 2 * sum(len(part) for part in NAME_PART.findall(value) if SPOKEN.fullmatch(part)) >= len(value)
+
+
 def looks_random(value: str) -> bool:
-    """Whether some window reaches the threshold of the value's character class and no allow-list entry fits."""
+    """Whether some window reaches the threshold of the value's character class and the allow-lists don't fit."""
     threshold = next((bits for _, shape, bits in CLASSES if shape.fullmatch(value)), None)
-    return threshold is not None and not ALLOWED.search(value) and max_entropy(value) >= threshold
+    return threshold is not None and not ALLOWED.search(value) and max_entropy(value) >= threshold and not made_of_words(value)
 
 
 def find_secrets(text: str | None) -> list[tuple[int, int, str]]:
