@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 MARKER = "▁"
 UNKNOWN_PENALTY = 10.0
+LONG_SEGMENT = 1 << 12
 #: No piece crosses these boundaries (checked on loading), so segments are solved one by one.
 SEGMENT = re.compile(f"{MARKER}*[^{MARKER}\n]+|{MARKER}+|\n")
 
@@ -64,7 +65,7 @@ class PieceTrie:
 class PieceEncoder(dict):
     """Maps segments to their piece ids, as the bytes of 32-bit numbers; each new segment is solved once.
 
-    At most ``memory`` segments are remembered, which bounds the size and never changes a result.
+    At most ``memory`` segments are remembered, and no long ones, which bounds the size and never changes a result.
     """
 
     def __init__(self, pieces: Sequence[str], scores: Sequence[float], byte_ids: Sequence[int], silent: Sequence[int] = (),
@@ -86,13 +87,21 @@ class PieceEncoder(dict):
     def __missing__(self, segment: str) -> bytes:
         if len(self) >= self.memory:
             self.clear()
-        self[segment] = found = array("i", self.best_pieces(segment.encode())).tobytes()
+        found = array("i", self.best_pieces(segment.encode())).tobytes()
+        if len(segment) < LONG_SEGMENT:
+            self[segment] = found
         return found
 
-    def best_pieces(self, data: bytes) -> list[int]:
-        """Viterbi: the ids with the highest total score; of equal totals the one met first stays."""
+    def best_pieces(self, data: bytes) -> Sequence[int]:
+        """Viterbi: the ids with the highest total score; of equal totals the one met first stays.
+
+        Each byte takes 16 bytes of memory, so a stretch of many million characters without a blank fits a task.
+        """
         base, check, value, scores = self.trie.base, self.trie.check, self.trie.value, self.scores
-        best, back = [-math.inf] * (len(data) + 1), [(0, -1)] * (len(data) + 1)
+        size = len(data) + 1
+        # Lists are faster but take more room; short segments are by far the most.
+        best, origin, chosen = (([-math.inf] * size, [0] * size, [-1] * size) if size < LONG_SEGMENT else
+                                (array("d", [-math.inf]) * size, array("i", [0]) * size, array("i", [-1]) * size))
         best[0] = 0.0
         for start in range(len(data)):
             here = best[start]
@@ -110,13 +119,13 @@ class PieceEncoder(dict):
                 if piece >= 0:
                     single = single or end == after
                     if here + scores[piece] > best[end]:
-                        best[end], back[end] = here + scores[piece], (start, piece)
+                        best[end], origin[end], chosen[end] = here + scores[piece], start, piece
             if not single and here + self.unknown > best[after]:
-                best[after], back[after] = here + self.unknown, (start, -1)
-        ids: list[int] = []
+                best[after], origin[after], chosen[after] = here + self.unknown, start, -1
+        ids = [] if size < LONG_SEGMENT else array("i")
         end = len(data)
         while end:
-            start, piece = back[end]
+            start, piece = origin[end], chosen[end]
             ids.extend([piece] if piece >= 0 else [self.byte_ids[b] for b in reversed(data[start:end])])
             end = start
         return ids[::-1]

@@ -1,10 +1,14 @@
 """Near-duplicate documents by SimHash fingerprints.
 
-A fingerprint is cut into two-bit segments, and each segment's popcount is one coordinate of a
-vector.  The Manhattan distance of two vectors never exceeds the number of differing bits.  If it is
-at most d, then in one of more than d / 2 groups of coordinates it is at most 1, so a grid join over
-the groups, with steps of one along each coordinate, meets every close pair.  The differing bits of
-each pair that meets are then counted exactly.
+A fingerprint is cut into segments, and each segment's popcount is one coordinate of a vector.  The
+Manhattan distance of two vectors never exceeds the number of differing bits.  If it is at most d,
+then in one of more than d / 2 groups of coordinates it is at most 1, so a grid join over the groups,
+with steps of one along each coordinate, meets every close pair.  The differing bits of each pair that
+meets are then counted exactly.
+
+The width of the segments trades steps for pairs.  Short segments make the bound tighter: with one bit
+each, a cell of the grid for three differing bits holds one in 2^32 fingerprints, so few other pairs
+meet even among billions of fingerprints.  Wider segments need fewer steps but let more pairs meet.
 """
 
 from __future__ import annotations
@@ -21,7 +25,8 @@ from gamestream.session import RoundTables
 SHINGLE_WORDS = 3
 MAX_BITS = 3
 SEED = 42
-SEGMENTS = 32
+BITS = 64
+SEGMENT_BITS = 1
 
 
 def fingerprint(text: str | None, words: int = SHINGLE_WORDS) -> int:
@@ -49,11 +54,12 @@ def simhash(text: Column, words: int = SHINGLE_WORDS) -> Column:
     return fingerprints(text)
 
 
-def popcount_cells(value: Column, group: int, groups: int) -> tuple[Column, Column]:
-    """The grid cell of one group of segments, and the cells one step up along each coordinate."""
-    counts = [F.bit_count(value.bitwiseAND(F.lit(_signed(3 << (2 * s))))).cast("long") for s in range(group, SEGMENTS, groups)]
-    own = sum((c * 3 ** i for i, c in enumerate(counts)), F.lit(0).cast("long"))
-    steps = [F.when(c < 2, F.lit(3 ** i).cast("long")) for i, c in enumerate(counts)]
+def popcount_cells(value: Column, group: int, groups: int, width: int = SEGMENT_BITS) -> tuple[Column, Column]:
+    """The grid cell of one group of ``width``-bit segments, and the steps to the cells one up along each coordinate."""
+    masks = [_signed(((1 << width) - 1) << at & (1 << BITS) - 1) for at in range(group * width, BITS, groups * width)]
+    counts = [F.bit_count(value.bitwiseAND(F.lit(mask))).cast("long") for mask in masks]
+    own = sum((c * (width + 1) ** i for i, c in enumerate(counts)), F.lit(0).cast("long"))
+    steps = [F.when(c < width, F.lit((width + 1) ** i).cast("long")) for i, c in enumerate(counts)]
     return own, F.array_compact(F.array(*steps))
 
 
@@ -61,11 +67,17 @@ def _signed(mask: int) -> int:
     return mask - (1 << 64) if mask >> 63 else mask
 
 
-def close_pairs(fingerprints: DataFrame, max_bits: int = MAX_BITS) -> DataFrame:
-    """Pairs (``a``, ``b``) of distinct values of ``fingerprint`` that differ in at most ``max_bits`` bits."""
+def close_pairs(fingerprints: DataFrame, max_bits: int = MAX_BITS, width: int = SEGMENT_BITS) -> DataFrame:
+    """Pairs (``a``, ``b``) of distinct values of ``fingerprint`` that differ in at most ``max_bits`` bits.
+
+    ``width`` is the number of bits of a segment.  A cell number must fit 63 bits, so segments of one bit
+    need a ``max_bits`` of 2 or more.
+    """
     groups = max_bits // 2 + 1
+    if (width + 1) ** -(-BITS // (groups * width)) > 1 << 63:
+        raise ValueError("cells of this width do not fit 63 bits; take wider segments")
     cells = [F.struct(F.lit(g).alias("part"), own.alias("cell"), up.alias("steps"))
-             for g in range(groups) for own, up in [popcount_cells(F.col("fingerprint"), g, groups)]]
+             for g in range(groups) for own, up in [popcount_cells(F.col("fingerprint"), g, groups, width)]]
     placed = fingerprints.select("fingerprint", F.explode(F.array(*cells)).alias("at")).select("fingerprint", "at.*")
     here = placed.select(F.col("fingerprint").alias("b"), "part", "cell")
     steps = F.explode(F.concat(F.array(F.lit(0).cast("long")), F.col("steps")))

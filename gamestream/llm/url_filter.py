@@ -15,22 +15,33 @@ from pyspark.sql import functions as F
 
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 
-#: Words that mark a host as unwanted when a labelled table is drawn from unlabelled addresses.
-UNWANTED_HOST_WORDS = ["casino", "bets", "pills", "adult", "spam", "ads-"]
-
-#: Hand-labelled addresses: 1 is unwanted, 0 is wanted.  Both classes are present however small the input is.
-LABELLED_URLS = [
-    ("https://casino-royal.example/win", 1), ("https://best-casino.example/slots", 1),
-    ("http://free-bets-now.example/odds", 1), ("http://sports-bets.example/tips", 1),
-    ("https://cheap-pills-shop.example/order", 1), ("http://diet-pills.example/offer", 1),
-    ("https://adult-videos.example/x", 1), ("http://adult-chat.example/live", 1),
-    ("https://spam-links.example/page", 1), ("http://ads-server.example/track", 1),
-    ("https://library.example/catalogue", 0), ("https://news.example/world", 0),
-    ("http://blog.gardening.example/soil", 0), ("https://docs.example/manual/install", 0),
-    ("https://university.example/courses", 0), ("http://weather.example/today", 0),
-    ("https://recipes.example/bread", 0), ("https://museum.example/visit", 0),
-    ("http://m.trains.example/timetable", 0), ("https://www.health.example/advice", 0),
-]
+#: Whole words that mark an unlabelled address as unwanted, in its host or its path.
+UNWANTED_WORDS = ["adult", "ads", "adserver", "bets", "betting", "casino", "clickbait", "doorway", "escort", "jackpot", "malware",
+                  "payday", "phishing", "pills", "poker", "porn", "roulette", "slots", "spam", "torrent", "viagra", "warez", "xxx"]
+
+# Hand-labelled hosts and paths.  Some wanted ones hold an unwanted word inside a harmless one.
+UNWANTED_HOSTS = """
+    casino-royal best-casino casinobonus luckyslots free-bets-now sports-bets bets-and-odds pokerstars-deal online-poker
+    jackpot-club roulette-tips cheap-pills-shop diet-pills pillsdirect viagra-store adult-videos adult-chat free-porn pornhost
+    xxx-clips escort-city spam-links spamfarm doorway-pages ads-server ads-click adserver-one popup-ads warez-depot
+    torrent-cracks payday-loans quick-payday clickbait-daily malware-drop phishing-login betting-online
+""".split()
+WANTED_HOSTS = """
+    library news blog.gardening docs university weather recipes museum m.trains www.health alphabets sorbets file-uploads
+    downloads-archive threads-and-needles adulthood-study roads-authority breads-of-europe spamalot-theatre townhall maps
+    m.cycling www.astronomy school-board choir chess-club botany.research forum.carpentry translations local-history
+    tide-tables open-data opera www.pharmacology beads-shop essex-council quilts harbour kitchen-notes wildlife
+""".split()
+UNWANTED_PATHS = """
+    /casino/free-spins /online-casino-bonus /slots/jackpot /bets/today /betting-odds/win /poker/bonus-code /roulette/play
+    /cheap-pills/order /buy-viagra-now /diet-pills /adult/videos /xxx/gallery /porn/free /escort/list /payday-loan/apply
+    /warez/crack.exe /torrent/keygen /ads/click /adserver/redirect /spam/links
+""".split()
+WANTED_PATHS = """
+    / /catalogue /world/europe /soil/compost /manual/install /courses/physics /today /bread/rye /visit/hours /timetable.html
+    /advice/sleep /letters/greek /en/12 /de/345.html /fr/6789/ /es/10 /uploads/report.pdf /downloads/map /threads/42 /about
+    /roads/closures /archive/1998/05 /members/adulthood /2024/05/12/budget
+""".split()
 
 
 class Rule(NamedTuple):
@@ -75,14 +86,30 @@ def with_features(urls: DataFrame, url: str, buckets: int) -> DataFrame:
     return hashed.transform(parts.withColumn("grams", grams)).drop("grams")
 
 
+def labelled_by_hand() -> list[tuple[str, float]]:
+    """Addresses put together from the hand-labelled hosts and paths: 1 is unwanted, 0 is wanted.
+
+    An unwanted part makes an address unwanted.  Unwanted hosts come with wanted paths and the other way
+    round, so host and path must each be judged.
+    """
+    def path(paths: list[str], i: int) -> str:
+        return paths[i % len(paths)]
+
+    bad = [(f"https://{h}.example{path(WANTED_PATHS, 5 * i + k)}", 1.0) for i, h in enumerate(UNWANTED_HOSTS) for k in range(3)]
+    bad += [(f"http://{h}.example{path(UNWANTED_PATHS, 7 * i + k)}", 1.0) for i, h in enumerate(WANTED_HOSTS) for k in range(3)]
+    good = [(f"https://{h}.example{path(WANTED_PATHS, 5 * i + k)}", 0.0) for i, h in enumerate(WANTED_HOSTS) for k in range(6)]
+    return bad + good
+
+
 def sample_labelled_urls(urls: DataFrame, url: str = "url", max_rows: int = 2000) -> DataFrame:
     """A small labelled table: the hand-labelled addresses and at most ``max_rows`` addresses of ``urls``.
 
     The sampled addresses are those with the smallest hashes, so the sample does not depend on
-    partitioning.  They are labelled 1 if their host holds one of ``UNWANTED_HOST_WORDS``.
+    partitioning.  They are labelled 1 if one of ``UNWANTED_WORDS`` stands in their host or path as a whole word.
     """
-    by_hand = urls.sparkSession.createDataFrame([(u, float(y)) for u, y in LABELLED_URLS], "url string, label double")
-    unwanted = host_of(F.col("url")).rlike("|".join(UNWANTED_HOST_WORDS))
+    by_hand = urls.sparkSession.createDataFrame(labelled_by_hand(), "url string, label double")
+    place = F.concat(host_of(F.col("url")), F.translate(path_of(F.col("url")), UPPER, LOWER))
+    unwanted = place.rlike(f"(^|[^a-z])({'|'.join(UNWANTED_WORDS)})([^a-z]|$)")
     drawn = (urls.select(F.col(url).alias("url")).where(F.col("url").isNotNull())
              .orderBy(F.xxhash64("url"), "url").limit(max_rows)
              .select("url", unwanted.cast("double").alias("label")))

@@ -2,8 +2,8 @@
 
 Equal vectors are searched once.  The rest are dealt to shards of bounded size, each with its own graph, and
 blocks of queries visit every shard of their label.  A query's beam widens while it is full of links, and
-each block is audited against a scan of the whole shard for a sample of its queries; beams widen until
-the audit passes.  Links are verified in double precision.  A block hands on one edge per vector and shard
+each block is audited against a scan of the whole shard for a sample of its queries: both their links and
+their nearest vectors must be found, so blocks without links are audited too.  Beams widen until the audit passes.  Links are verified in double precision.  A block hands on one edge per vector and shard
 (its local component), so no group's pairs are written out.
 """
 
@@ -25,6 +25,8 @@ MIN_COSINE = 0.98
 SHARD_VECTORS = 20_000
 AUDITED = 64
 MIN_RECALL = 0.99
+NEAREST = 10
+MIN_NEAREST_RECALL = 0.9
 FIRST_BEAM = 48
 
 
@@ -40,37 +42,58 @@ def scan(queries: np.ndarray, stored: np.ndarray, threshold: float) -> list[np.n
     return [np.flatnonzero(row >= threshold) for at in range(0, len(queries), BATCH) for row in queries[at:at + BATCH] @ stored.T]
 
 
-def linked_rows(graph: VectorGraph, stored: np.ndarray, queries: np.ndarray, threshold: float = MIN_COSINE,
+class Audit:
+    """What a sample of queries should meet in a shard, by comparing all; a query's own vector does not count."""
+
+    def __init__(self, stored: np.ndarray, queries: np.ndarray, own: np.ndarray, threshold: float):
+        """``own`` has each query's row in ``stored``, or -1 where it is not there."""
+        self.sample = np.unique(np.linspace(0, len(queries) - 1, AUDITED).astype(int))
+        sims = queries[self.sample] @ stored.T
+        present = np.flatnonzero(own[self.sample] >= 0)
+        sims[present, own[self.sample][present]] = -np.inf
+        self.links = [np.flatnonzero(row >= threshold) for row in sims]
+        self.nearest = [row[s[row] > -np.inf] for s, row in zip(sims, np.argsort(-sims, axis=1, kind="stable")[:, :NEAREST])]
+
+    def passes(self, met: dict[int, np.ndarray], min_recall: float = MIN_RECALL) -> bool:
+        """Whether the rows ``met`` by each sampled query hold enough of its links and of its nearest vectors."""
+        def recall(wanted: list[np.ndarray]) -> float:
+            shares = [np.isin(rows, met[i]).mean() for i, rows in zip(self.sample.tolist(), wanted) if len(rows)]
+            return float(np.mean(shares)) if shares else 1.0
+        return recall(self.links) >= min_recall and recall(self.nearest) >= MIN_NEAREST_RECALL
+
+
+def linked_rows(graph: VectorGraph, stored: np.ndarray, queries: np.ndarray, own: np.ndarray, threshold: float = MIN_COSINE,
                 min_recall: float = MIN_RECALL) -> list[np.ndarray]:
     """For each query the nodes of ``graph`` with at least the cosine ``threshold``.
 
-    ``stored`` has the graph's vectors in double precision, in node order.  A beam that would hold a
-    quarter of the shard gives way to a scan, which is cheaper there and exact.
+    ``stored`` has the graph's vectors in double precision, in node order, and ``own`` each query's row
+    there or -1.  A beam that would hold a quarter of the shard gives way to a scan, which is cheaper
+    there and exact.
     """
-    sample = np.unique(np.linspace(0, len(queries) - 1, AUDITED).astype(int))
-    truth = scan(queries[sample], stored, threshold)
     found: list = [None] * len(queries)
+    met: dict[int, np.ndarray] = {}
+    audit = None
     beam, due = FIRST_BEAM, np.arange(len(queries))
     while len(due):
         if 4 * beam >= len(stored):
             for i, rows in zip(due, scan(queries[due], stored, threshold)):
                 found[i] = rows
             break
-        full = []
+        audit = audit or Audit(stored, queries, own, threshold)
+        sampled, full = set(audit.sample.tolist()), []
         for at in range(0, len(due), BATCH):
             part = due[at:at + BATCH]
             sims, nodes = graph.search(queries[part].astype(np.float32), beam)
-            for i, near, ids in zip(part, sims >= threshold - 1e-4, nodes):
+            for i, near, ids in zip(part.tolist(), sims >= threshold - 1e-4, nodes):
+                if i in sampled:
+                    met[i] = ids
                 ids = ids[near]
                 found[i] = np.sort(ids[stored[ids] @ queries[i] >= threshold])
                 if near.all():
                     full.append(i)
         due, beam = np.array(full, dtype=int), 4 * beam
-        if not len(due):
-            wanted = sum(map(len, truth))
-            met = sum(len(np.intersect1d(t, found[i], assume_unique=True)) for i, t in zip(sample, truth))
-            if met < min_recall * wanted:
-                due = np.arange(len(queries))
+        if not len(due) and not audit.passes(met, min_recall):
+            due = np.arange(len(queries))
     return found
 
 
@@ -88,7 +111,9 @@ def local_links(queries: pa.Table, graphs: pa.Table) -> pa.Table:
         return pa.table({"node": pa.array([], pa.int64()), "n_links": pa.array([], pa.int64()), "root": pa.array([], pa.int64())})
     graph, stored, nodes, copies = pickle.loads(graphs["graph"][0].as_py())
     own = queries["node"].to_numpy()
-    found = linked_rows(graph, stored, unit_rows(queries["embedding"]))
+    order = np.argsort(nodes)
+    place = order[np.minimum(np.searchsorted(nodes, own, sorter=order), len(nodes) - 1)]
+    found = linked_rows(graph, stored, unit_rows(queries["embedding"]), np.where(nodes[place] == own, place, -1))
     parent: dict[int, int] = {}
 
     def root(node: int) -> int:

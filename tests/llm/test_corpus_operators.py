@@ -15,7 +15,8 @@ from pyspark.sql import functions as F
 from gamestream.llm import language_model, packing, sentence_pieces, sharding, url_filter
 from gamestream.llm.jobs import URL_RULES, held_out
 from gamestream.llm.language_model import discount_of, score_documents, tokens_of
-from gamestream.llm.vector_duplicates import link_vectors
+from gamestream.llm.vector_duplicates import MIN_COSINE, Audit, link_vectors, linked_rows
+from gamestream.llm.vector_graph import VectorGraph
 from tests.llm.conftest import prose
 
 TOKENIZERS = os.environ["TOKENIZER_DIR"]
@@ -29,6 +30,15 @@ def test_pieces_restore_every_text(docs, texts):
     assert {r.ids is None for r in rows if r.text is None} == {True} and [r.ids for r in rows if r.text == ""] == [[]]
 
 
+def test_long_stretches_get_the_same_pieces(monkeypatch):
+    chance = random.Random(6)
+    text = "".join(chance.choice("abcdeé漢th") for _ in range(9000))
+    encoder = sentence_pieces.load_encoder(PIECES)
+    compact = encoder.encode(text)
+    monkeypatch.setattr(sentence_pieces, "LONG_SEGMENT", 1 << 30)
+    assert compact == encoder.encode(text) and encoder.decode(np.frombuffer(compact, dtype="i4").tolist()) == text
+
+
 def test_segmentation_has_the_best_score():
     pieces = ["<unk>", *(f"<{b}>" for b in range(256)), "▁", "a", "b", "ab", "ba", "aba", "▁a", "▁ab", "bb", "é", "aé"]
     chance = random.Random(3)
@@ -79,6 +89,20 @@ def test_held_out_addresses_are_judged_right(spark):
     assert judged.where("(verdict = 'block') = (label = 1)").count() >= 294
 
 
+def test_judgement_goes_beyond_the_word_list(spark):
+    """Addresses that are not labelled, many of which a search for the listed words gets wrong."""
+    unwanted = ["http://megacasinos.example/en/4", "http://rowing.example/casino-spins", "http://m.pillsmart.example/de/1", "http://poems.example/cheap-pills",
+                "http://pornsite.example/x", "http://tea.example/viagra/order", "http://spamlinks.example/", "http://luckycasino.example/about"]
+    wanted = ["http://alphabets-for-kids.example/en/7", "http://threads.example/soil", "http://uploads.example/de/3", "http://roads-news.example/visit",
+              "http://downloads.example/manual", "http://rowing.example/threads/9", "http://poems.example/en/5", "http://beads.example/letters"]
+    ordinary = spark.createDataFrame([(f"http://{prose(i, 1)}.example.com/en/{i}",) for i in range(400)], "url string")
+    model = url_filter.fit_url_model(url_filter.sample_labelled_urls(ordinary))
+    rows = spark.createDataFrame(list(enumerate(unwanted + wanted)), "page_id long, url string")
+    verdicts = {r.page_id: r.verdict for r in url_filter.judge_urls(rows, model, []).collect()}
+    wrong = [u for i, u in enumerate(unwanted + wanted) if verdicts[i] != ("block" if i < len(unwanted) else "allow")]
+    assert len(wrong) <= 1, wrong
+
+
 def test_shards_take_records_only_into_the_new_one(docs, texts, spark):
     rows = sharding.shard_documents(docs, [1.0] * 24, [1.0] * 25).collect()
     assert all(r.grown_shard in (r.shard, 24) for r in rows)
@@ -216,6 +240,25 @@ def test_without_training_texts_every_word_is_unknown(docs):
     assert score_documents(docs.limit(0), F.lit(True)).count() == 0
 
 
+def test_audit_rejects_a_damaged_graph():
+    points = np.random.default_rng(5).normal(size=(1500, 16))
+    points[700:720] = points[0] + 0.01 * points[700:720]
+    points /= np.linalg.norm(points, axis=1, keepdims=True)
+    graph = VectorGraph(points.astype(np.float32))
+    stored, own = points[graph.order], np.arange(len(points))
+    unlinked = np.flatnonzero((stored @ stored.T >= MIN_COSINE).sum(1) == 1)
+    audit = Audit(stored, stored[unlinked], unlinked, MIN_COSINE)
+
+    def met():
+        return {i: graph.search(stored[unlinked[i]][None].astype(np.float32), 48)[1][0] for i in audit.sample.tolist()}
+
+    assert audit.passes(met())
+    graph.layers[0][:, 3:] = -1
+    assert not audit.passes(met())
+    links = linked_rows(graph, stored, stored, own)
+    assert all(np.array_equal(rows, np.flatnonzero(stored @ stored[i] >= MIN_COSINE)) for i, rows in enumerate(links))
+
+
 def test_vector_links_equal_brute_force(spark):
     chance = np.random.default_rng(1)
     centres = chance.normal(size=(60, 24))

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import random
 
+import pytest
 import xxhash
 
 from gamestream.llm.components import connected_components
@@ -38,12 +39,13 @@ def test_components_of_chains_stars_and_random_links(spark):
     assert all(found.get(n, n) == root for n, root in want.items())
 
 
-def test_close_pairs_lose_none(spark):
+@pytest.mark.parametrize("width", [1, 2, 5])
+def test_close_pairs_lose_none(spark, width):
     chance = random.Random(9)
     base = [chance.getrandbits(64) for _ in range(60)]
     values = {v ^ sum(1 << b for b in chance.sample(range(64), k)) for v in base for k in range(5)} | {0, 1, (1 << 64) - 1}
     signed = [v - (1 << 64) if v >> 63 else v for v in values]
-    found = [frozenset(r) for r in close_pairs(spark.createDataFrame([(v,) for v in signed], "fingerprint long")).collect()]
+    found = [frozenset(r) for r in close_pairs(spark.createDataFrame([(v,) for v in signed], "fingerprint long"), width=width).collect()]
     mask = (1 << 64) - 1
     want = {frozenset((a, b)) for a in signed for b in signed if a < b and ((a ^ b) & mask).bit_count() <= 3}
     assert set(found) == want and len(want) > 60
