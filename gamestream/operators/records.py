@@ -67,7 +67,8 @@ def decode_live(messages: DataFrame) -> DataFrame:
 
 
 _RAW_FIELDS = "id STRING, white_rating STRING, black_rating STRING"
-_TYPED_RATINGS = "white_rating BIGINT, black_rating BIGINT"
+# As doubles, numbers of any size are read and quoted ones are not.
+_NUMERIC_RATINGS = "white_rating DOUBLE, black_rating DOUBLE"
 
 
 def quarantine_messages(messages: DataFrame) -> DataFrame:
@@ -83,10 +84,11 @@ def quarantine_messages(messages: DataFrame) -> DataFrame:
         starts_with_json_object(text).alias("starts"),
         is_one_json_object(text).alias("single"),
         F.from_json(text, _RAW_FIELDS, STRICT_JSON).alias("raw"),
-        F.from_json(text, _TYPED_RATINGS, STRICT_JSON).alias("typed"))
+        F.from_json(text, _NUMERIC_RATINGS, STRICT_JSON).alias("numeric"))
     bad_rating = F.lit(False)
     for side in ("white_rating", "black_rating"):
-        bad_rating = bad_rating | (F.col(f"raw.{side}").isNotNull() & F.col(f"typed.{side}").isNull())
+        whole = F.col(f"numeric.{side}").isNotNull() & F.col(f"raw.{side}").rlike("^-?[0-9]+$")
+        bad_rating = bad_rating | (F.col(f"raw.{side}").isNotNull() & ~whole)
     reason = (F.when(F.col("value").isNull(), F.lit("null"))
               .when(F.length("value") == 0, F.lit("empty"))
               .when(~F.is_valid_utf8("text") | ~F.col("starts"), F.lit("not_json"))

@@ -26,10 +26,12 @@ def test_one_carriage_return_is_cut(spark):
 
 
 def test_large_integers_are_ratings(spark):
-    values = ['{"id":"a","white_rating":3000000000}', '{"id":"a","white_rating":1.5}', '{"id":"a","white_rating":"7"}', '{"id":"a"},0] x']
+    values = ['{"id":"a","white_rating":3000000000}', '{"id":"a","white_rating":1.5}', '{"id":"a","white_rating":"7"}', '{"id":"a"},0] x',
+              '{"id":"a","white_rating":123456789012345678901234567890}', '{"id":"a","black_rating":-0}', '{"id":"a","black_rating":1e3}']
     rows = spark.createDataFrame([(i, "all_games", 0, dt.datetime(2026, 6, 1), None, v.encode()) for i, v in enumerate(values)],
                                  "offset long, topic string, partition int, ts timestamp, key binary, value binary")
-    assert {r.offset: r.reason for r in records.quarantine_messages(rows).collect()} == {1: "bad_rating", 2: "bad_rating", 3: "extra_data"}
+    assert {r.offset: r.reason for r in records.quarantine_messages(rows).collect()} == {
+        1: "bad_rating", 2: "bad_rating", 3: "extra_data", 6: "bad_rating"}
 
 
 def test_training_columns_follow_the_header(spark, tmp_path):
