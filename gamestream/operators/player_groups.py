@@ -2,6 +2,12 @@
 
 from __future__ import annotations
 
+import math
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -10,6 +16,11 @@ from gamestream.session import RoundTables
 
 MIN_OPENINGS = 5
 MIN_SIMILARITY = 0.5
+#: Sets in a block; each two blocks are compared in one group.
+BLOCK_SETS = 16_384
+#: Rows and openings of a matrix that counts shared openings.
+ROWS = 512
+COLUMNS = 1024
 
 
 def player_triangles(flat: DataFrame) -> DataFrame:
@@ -33,33 +44,81 @@ def player_triangles(flat: DataFrame) -> DataFrame:
             .withColumn("closeness", F.when(F.col("opponents") > 1, F.col("triangles") / pairs)))
 
 
+def overlaps(one: pa.Table, two: pa.Table, min_similarity: float) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """Rows of ``one`` and of ``two`` whose ``openings`` may be as similar as asked, and how many they share.
+
+    Shared openings are counted as products of 0/1 matrices, a slice of rows and of openings at a time.  ``two`` is
+    ordered by ``size``, so that sets too small or too large for a slice are left out.
+    """
+    sizes, others = one["size"].to_numpy(), two["size"].to_numpy()
+    openings, other_openings = (pc.list_flatten(t["openings"]).to_numpy() for t in (one, two))
+    ends, other_ends = np.r_[0, np.cumsum(sizes)], np.r_[0, np.cumsum(others)]
+    needed = min_similarity / (1 + min_similarity)
+    for top in range(0, len(sizes), ROWS):
+        size = sizes[top:top + ROWS]
+        low = np.searchsorted(others, min_similarity * size.min() - 0.5)
+        high = np.searchsorted(others, size.max() / min_similarity + 0.5)
+        if low == high:
+            continue
+        mine, theirs = openings[ends[top]:ends[top + len(size)]], other_openings[other_ends[low]:other_ends[high]]
+        row, column = np.repeat(np.arange(len(size)), size), np.repeat(np.arange(high - low), others[low:high])
+        known = np.unique(mine)
+        at, other_at = np.searchsorted(known, mine), np.minimum(np.searchsorted(known, theirs), len(known) - 1)
+        other_at = np.where(known[other_at] == theirs, other_at, -1)
+        shared = np.zeros((len(size), high - low), np.float32)
+        for first in range(0, len(known), COLUMNS):
+            width = min(COLUMNS, len(known) - first)
+            left, right = np.zeros((len(size), width), np.float32), np.zeros((high - low, width), np.float32)
+            for matrix, rows, places in ((left, row, at), (right, column, other_at)):
+                inside = (places >= first) & (places < first + width)
+                matrix[rows[inside], places[inside] - first] = 1
+            shared += left @ right.T
+        least = (needed * size - 0.1).astype(np.float32)[:, None] + (needed * others[low:high]).astype(np.float32)
+        i, j = np.nonzero(shared >= least)
+        yield i + top, j + low, shared[i, j].astype(np.int64)
+
+
+def similar_sets(sets: DataFrame, min_similarity: float) -> DataFrame:
+    """(``a``, ``b``, ``shared``, ``similarity``) of all pairs among different ``sets`` (name, size, openings as numbers).
+
+    Every block of sets meets every other one in a group of its own, so memory doesn't grow with the number of sets.
+    """
+    blocks = max(1, math.ceil(sets.count() / BLOCK_SETS))
+    own, other = F.pmod(F.xxhash64("name"), F.lit(blocks)), F.explode(F.sequence(F.lit(0), F.lit(blocks - 1)))
+    meetings = (sets.withColumn("block", own).withColumn("other", other)
+                .select(F.least("block", "other").alias("first"), F.greatest("block", "other").alias("second"), "block", "name", "size", "openings"))
+
+    def compare(key: tuple[pa.Scalar, ...], found: pa.Table) -> pa.Table:
+        first, second = (found.filter(pc.equal(found["block"], k)).sort_by("size").combine_chunks() for k in key)
+        parts = []
+        for i, j, shared in overlaps(first, second, min_similarity):
+            kept = i < j if key[0] == key[1] else slice(None)
+            parts.append(pa.table({"a": first["name"].take(pa.array(i[kept])), "b": second["name"].take(pa.array(j[kept])), "shared": shared[kept],
+                                   "sizes": first["size"].to_numpy()[i[kept]] + second["size"].to_numpy()[j[kept]]}))
+        return pa.concat_tables(parts) if parts else pa.table({"a": pa.array([], pa.string()), "b": pa.array([], pa.string()),
+                                                               "shared": pa.array([], pa.int64()), "sizes": pa.array([], pa.int64())})
+
+    pairs = (meetings.repartition(blocks * (blocks + 1) // 2, "first", "second").groupBy("first", "second")
+             .applyInArrow(compare, "a string, b string, shared long, sizes long"))
+    similarity = F.col("shared") / (F.col("sizes") - F.col("shared"))
+    return pairs.select("a", "b", "shared", similarity.alias("similarity")).where(F.col("similarity") >= min_similarity)
+
+
 def similar_repertoires(repertoires: DataFrame, min_openings: int = MIN_OPENINGS, min_similarity: float = MIN_SIMILARITY) -> DataFrame:
     """Pairs of players whose sets of openings overlap: ``player_a`` < ``player_b``, ``shared`` openings and exact ``similarity``.
 
-    ``repertoires`` has ``player`` and ``opening_name``, repeats allowed.  Openings are ranked from rare to common.  Two sets
-    as similar as asked share one of their rarest openings, so only players who meet there are compared, and common
-    openings, which nearly everyone plays, lead to few comparisons.  Equal sets are compared as one.
+    ``repertoires`` has ``player`` and ``opening_name``, repeats allowed.  Nearly everyone plays the common openings, so
+    most players meet somewhere; all sets are therefore compared with each other, in blocks.  Equal sets are compared as one.
     """
     tables = RoundTables(repertoires.sparkSession, "repertoires")
-    played = repertoires.select("player", "opening_name").distinct()
-    ranked = played.join(played.groupBy("opening_name").agg(F.count("*").alias("players")), "opening_name")
-    sets = (ranked.groupBy("player").agg(F.array_sort(F.collect_list(F.struct("players", "opening_name"))).alias("openings"))
-            .where(F.size("openings") >= min_openings)
-            .select("player", F.transform("openings", lambda o: o["opening_name"]).alias("openings")))
-    members = tables.write(sets)
-    classes = tables.write(members.groupBy("openings").agg(F.min("player").alias("name")).withColumn("size", F.size("openings")))
-    rarest = F.slice("openings", 1, (F.col("size") - F.ceil(F.col("size") * min_similarity) + 1).cast("int"))
-    entries = classes.select("name", "size", F.explode(rarest).alias("opening"))
-    one, two = entries.alias("a"), entries.alias("b")
-    close = (F.col("a.name") < F.col("b.name")) & (F.least("a.size", "b.size") >= min_similarity * F.greatest("a.size", "b.size"))
-    meeting = one.join(two, F.col("a.opening") == F.col("b.opening")).where(close).select(F.col("a.name").alias("a"), F.col("b.name").alias("b")).distinct()
-    whole = lambda name: classes.select(F.col("name").alias(name), F.col("openings").alias(f"{name}_openings"))
-    shared = F.size(F.array_intersect("a_openings", "b_openings"))
-    similarity = F.col("shared") / (F.size("a_openings") + F.size("b_openings") - F.col("shared"))
-    pairs = (meeting.join(whole("a"), "a").join(whole("b"), "b").withColumn("shared", shared.cast("long"))
-             .withColumn("similarity", similarity).where(F.col("similarity") >= min_similarity).select("a", "b", "shared", "similarity"))
-    same = classes.select(F.col("name").alias("a"), F.col("name").alias("b"), F.col("size").cast("long").alias("shared"), F.lit(1.0).alias("similarity"))
-    named = members.join(classes, "openings").select("player", "name")
+    played = tables.write(repertoires.select("player", "opening_name").distinct())
+    numbers = tables.write(played.select("opening_name").distinct().withColumn("opening", F.monotonically_increasing_id()))
+    members = tables.write(played.join(numbers, "opening_name").groupBy("player").agg(F.array_sort(F.collect_list("opening")).alias("openings"))
+                           .where(F.size("openings") >= min_openings))
+    classes = tables.write(members.groupBy("openings").agg(F.min("player").alias("name")).withColumn("size", F.size("openings").cast("long")))
+    same = classes.select(F.col("name").alias("a"), F.col("name").alias("b"), F.col("size").alias("shared"), F.lit(1.0).alias("similarity"))
+    named = tables.write(members.join(classes, "openings").select("player", "name"))
     side = lambda name: named.select(F.col("name").alias(name), F.col("player").alias(f"player_{name}"))
+    pairs = tables.write(similar_sets(classes, min_similarity))
     out = pairs.unionByName(same).join(side("a"), "a").join(side("b"), "b").where("a <> b OR player_a < player_b")
     return out.select(F.least("player_a", "player_b").alias("player_a"), F.greatest("player_a", "player_b").alias("player_b"), "shared", "similarity")

@@ -7,7 +7,7 @@ import random
 import numpy as np
 import pytest
 
-from gamestream.operators import daily_reach, influence, opening_sequences, rating_fit
+from gamestream.operators import daily_reach, influence, opening_sequences, player_groups, rating_fit
 from gamestream.sources.feeds import read_feed
 from tests.conftest import tables_dir
 from tests.rows import feed, game
@@ -119,3 +119,17 @@ def test_sequences_of_openings_equal_brute_force(spark):
         got = {tuple(r["openings"]): r["players"] for r in opening_sequences.opening_sequences(ended, share).collect()}
         assert got == want and max(map(len, want)) > 2
     assert opening_sequences.opening_sequences(ended.limit(0)).count() == 0
+
+
+@pytest.mark.parametrize("least", [0.5, 0.6, 0.75])
+def test_similar_repertoires_over_many_blocks_equal_brute_force(spark, monkeypatch, least):
+    for name, size in (("BLOCK_SETS", 40), ("ROWS", 7), ("COLUMNS", 5)):
+        monkeypatch.setattr(player_groups, name, size)
+    chance = random.Random(9)
+    openings = {f"p{i:03d}": {f"o{int(chance.paretovariate(0.6)) % 60}" for _ in range(chance.choice([6, 9, 14, 60]))} for i in range(200)}
+    openings |= {"twin": openings["p003"], "alone": {"x1", "x2", "x3", "x4", "x5"}}
+    rows = [(player, opening) for player, played in openings.items() for opening in played for _ in range(2)]
+    found = player_groups.similar_repertoires(spark.createDataFrame(rows, "player STRING, opening_name STRING"), min_similarity=least).collect()
+    sets = {player: played for player, played in openings.items() if len(played) >= 5}
+    want = {(a, b, len(sets[a] & sets[b]), len(sets[a] & sets[b]) / len(sets[a] | sets[b])) for a in sets for b in sets if a < b}
+    assert sorted(map(tuple, found)) == sorted(row for row in want if row[3] >= least) and len(found) > 5
