@@ -14,7 +14,7 @@ import math
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gamestream.session import RoundTables
+from gamestream.session import RoundTables, keep_partitioned
 
 
 def player_edges(flat: DataFrame) -> DataFrame:
@@ -118,10 +118,12 @@ def strength_fit(ended: DataFrame, max_iter: int = 100, tol: float = 1e-6, prior
     half_prior = F.lit(0.5 * prior_games)
     strengths = totals.select("player", ((F.col("score") + half_prior) /
                                          (F.col("games") - F.col("score") + half_prior)).alias("p"))
+    # Strengths travel between executors, as broadcasts would pass all of them through the driver in every round.
+    met = keep_partitioned(sides, "opponent")
     for _ in range(max_iter):
         opp = strengths.select(F.col("player").alias("opponent"), F.col("p").alias("q"))
         pair = F.col("p") + F.col("q")
-        sums = (sides.join(strengths, "player").join(opp, "opponent")
+        sums = (met.join(opp.hint("shuffle_hash"), "opponent").join(strengths.hint("shuffle_hash"), "player")
                 .groupBy("player", "p")
                 .agg(F.sum(F.col("times") * F.col("score") * F.col("q") / pair).alias("num"),
                      F.sum(F.col("times") * (F.lit(1.0) - F.col("score")) / pair).alias("den")))
@@ -135,6 +137,7 @@ def strength_fit(ended: DataFrame, max_iter: int = 100, tol: float = 1e-6, prior
             break
     else:
         raise RuntimeError(f"player strengths did not converge in {max_iter} rounds")
+    met.unpersist()
     return (totals.join(strengths, "player")
             .select("player", "games", "score", F.log("p").alias("strength"),
                     (F.lit(400.0) * F.log10("p") + F.lit(1500.0)).alias("elo")))

@@ -9,6 +9,8 @@ import duckdb
 import pytest
 from pyspark.sql import SparkSession
 
+from gamestream.session import RoundTables
+
 PROJECT_TABLES = ["tv_polls", "export_polls", "feed_bodies", "messages", "inbound_events", "index_docs", "training_games", "channel_lineups"]
 
 
@@ -35,6 +37,19 @@ def scratch():
     return tempfile.mkdtemp(prefix="run-")
 
 
+@pytest.fixture
+def written_plans(monkeypatch):
+    """The physical plan of every table that a job writes between its rounds."""
+    plans, write = [], RoundTables.write
+
+    def keep_plan(self, df):
+        plans.append(df._jdf.queryExecution().executedPlan().toString())
+        return write(self, df)
+
+    monkeypatch.setattr(RoundTables, "write", keep_plan)
+    return plans
+
+
 def tables_dir(scale: str) -> str:
     return os.path.join(data_root(), scale)
 

@@ -63,3 +63,9 @@ def test_strength_fit_is_posterior_mode(spark):
                     for a, b, w in games if name in (a, b))
         grad = score + 0.5 - expected - 1 / (1 + math.exp(-theta[name]))
         assert abs(grad) < 1e-5, (name, grad)
+
+
+def test_strengths_do_not_pass_through_the_driver(spark, written_plans):
+    games = spark.createDataFrame([("a", "b", "white"), ("b", "c", "white"), ("c", "a", None)], "white STRING, black STRING, winner STRING")
+    assert graph.strength_fit(games, tol=1e-3).count() == 3
+    assert any("Join" in plan for plan in written_plans) and not any("Broadcast" in plan for plan in written_plans)
