@@ -27,11 +27,11 @@ def player_influence(pairs: DataFrame, passed_on: float = PASSED_ON, tolerance:
     state = players.withColumn("influence", F.lit(1.0 / count))
     kept_by_all = players.where("losses = 0").count() / count
     for _ in range(max_rounds):
-        handed = (lost.join(state.select("player", (F.col("influence") / F.nullif("losses", F.lit(0))).alias("each")), "player")
+        handed = (lost.join(state.select("player", (F.col("influence") / F.nullif("losses", F.lit(0))).alias("each")).hint("shuffle_hash"), "player")
                   .groupBy(F.col("opponent").alias("player")).agg(F.sum(F.col("times") * F.col("each")).alias("received")))
         everyone = (1 - passed_on + passed_on * kept_by_all) / count
         new = F.lit(passed_on) * F.coalesce("received", F.lit(0.0)) + F.lit(everyone)
-        state = rounds.write(state.withColumnRenamed("influence", "before").join(handed, "player", "left").select(
+        state = rounds.write(state.withColumnRenamed("influence", "before").join(handed.hint("shuffle_hash"), "player", "left").select(
             "player", "wins", "losses", new.alias("influence"), (F.abs(new - F.col("before")) / new).alias("change")))
         kept_by_all, change = state.agg(F.sum(F.when(F.col("losses") == 0, F.col("influence")).otherwise(0.0)), F.max("change")).first()
         state = state.drop("change")

@@ -1,7 +1,8 @@
 """Player strengths on the site's rating scale, fitted from finished results with a Gaussian prior.
 
 A Newton step solves one linear system over the table of pairs by conjugate gradients, so the work per round is a join
-and an aggregation, and the driver only sees a few sums.  Rounds are written as tables, which keeps plans short.
+and an aggregation, and the driver only sees a few sums: joins shuffle, since a broadcast would pass all players through
+it.  Rounds are written as tables, which keeps plans short.
 """
 
 from __future__ import annotations
@@ -11,7 +12,7 @@ import math
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gamestream.session import RoundTables
+from gamestream.session import RoundTables, keep_partitioned
 
 #: A difference of this many points means odds of ten to one.
 SCALE = 400.0
@@ -33,11 +34,12 @@ def _solve(weights: DataFrame, start: DataFrame, tolerance: float, max_rounds: i
     ``start`` has ``player``, ``at``, the system's diagonal ``d`` and its right side ``r``; ``weights`` has the rest.
     """
     tables = RoundTables(weights.sparkSession, "rating-fit-solve", keep=1)
+    weights = keep_partitioned(weights.select("player", "opponent", "w"), "opponent")
     state = start.select("player", "at", "d", F.lit(0.0).alias("z"), "r", (F.col("r") / F.col("d")).alias("p"))
     for _ in range(max_rounds):
-        flow = (weights.join(state.select(F.col("player").alias("opponent"), F.col("p").alias("q")), "opponent")
+        flow = (weights.join(state.select(F.col("player").alias("opponent"), F.col("p").alias("q")).hint("shuffle_hash"), "opponent")
                 .groupBy("player").agg(F.sum(F.col("w") * F.col("q")).alias("flow")))
-        state = tables.write(state.join(flow, "player").withColumn("ap", F.col("d") * F.col("p") - F.col("flow")).drop("flow"))
+        state = tables.write(state.join(flow.hint("shuffle_hash"), "player").withColumn("ap", F.col("d") * F.col("p") - F.col("flow")).drop("flow"))
         p_ap, r_r, r_ap, ap_ap, longest, farthest = state.agg(
             F.sum(F.col("p") * F.col("ap")), F.sum(F.col("r") * F.col("r") / F.col("d")), F.sum(F.col("r") * F.col("ap") / F.col("d")),
             F.sum(F.col("ap") * F.col("ap") / F.col("d")), F.max(F.abs("p")), F.max(F.abs("z"))).first()
@@ -50,6 +52,7 @@ def _solve(weights: DataFrame, start: DataFrame, tolerance: float, max_rounds: i
                              (residual / F.col("d") + F.lit(left / r_r) * F.col("p")).alias("p"))
         if step * longest < max(tolerance, 0.05 * farthest):
             break
+    weights.unpersist()
     return state.select("player", (F.col("at") + F.col("z")).alias("at")), state.agg(F.max(F.abs("z"))).first()[0] or 0.0
 
 
@@ -67,7 +70,7 @@ def fitted_ratings(pairs: DataFrame, prior_points: float = PRIOR_POINTS, toleran
     for _ in range(max_steps):
         other = at.select(F.col("player").alias("opponent"), F.col("at").alias("opponent_at"))
         expected = F.lit(1.0) / (F.lit(1.0) + F.exp(F.lit(slope) * (F.col("opponent_at") - F.col("at"))))
-        weights = rounds.write(pairs.join(at, "player").join(other, "opponent").select(
+        weights = rounds.write(pairs.join(at.hint("shuffle_hash"), "player").join(other.hint("shuffle_hash"), "opponent").select(
             "player", "opponent", "at", (F.lit(slope ** 2) * F.col("games") * expected * (1 - expected)).alias("w"),
             (F.lit(slope) * (F.col("wins") - F.col("games") * expected)).alias("pull")))
         start = weights.groupBy("player", "at").agg((F.sum("w") + hold).alias("d"), F.sum("pull").alias("pull")).select(

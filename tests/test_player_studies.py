@@ -74,6 +74,13 @@ def test_influence_balances(games, pairs):
         assert (rows[name]["wins"], rows[name]["losses"]) == (sum(w == name for w, _ in results), losses[name])
 
 
+@pytest.mark.parametrize("fit", [rating_fit.fitted_ratings, influence.player_influence])
+def test_players_do_not_pass_through_the_driver(spark, written_plans, fit):
+    games = spark.createDataFrame([("a", "b", "white"), ("b", "c", "white"), ("c", "a", "white")], "white STRING, black STRING, winner STRING")
+    assert fit(rating_fit.won_pairs(games)).count() == 3
+    assert any("Join" in plan for plan in written_plans) and not any("Broadcast" in plan for plan in written_plans)
+
+
 def test_no_decided_games(spark):
     pairs = rating_fit.won_pairs(spark.createDataFrame([("a", "b", None)], "white STRING, black STRING, winner STRING"))
     assert influence.player_influence(pairs).count() == 0 == rating_fit.fitted_ratings(pairs).count()
