@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+import tracemalloc
 
 import pytest
 
@@ -60,6 +61,24 @@ def test_repeats_list_every_occurrence():
         b"HELLO WORLD1": b"HELLO WORLD", b"HELLO WORLD": b"HELLO WOR", b"HELLO WOR": None}
 
 
+def test_covered_stretches_join_repeats():
+    texts = [b"xxHELLO WORLD1", b"yyHELLO WORLD2", b"HELLO WORLD1", b"WORLD1 again", b"nothing"]
+    found = passages.covered_stretches(texts, [1] * 5, [False] * 5, 6)
+    assert [texts[t][start:start + length] for t, start, length, *_ in found] == [b"HELLO WORLD1", b"HELLO WORLD", b"HELLO WORLD1", b"WORLD1"]
+
+
+def test_memory_is_bounded_when_many_texts_share_a_passage():
+    """Three hundred texts end alike, so that 45,000 suffixes of some 3,000 bytes are to be sorted."""
+    base = prose(4, 1700).encode()[:6000]
+    texts = [base[10 * i:] for i in range(300)]
+    tracemalloc.start()
+    found = passages.maximal_repeats(texts, [1] * 300, [False] * 300, 400)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert {row[0]: row[2] for row in found if row[1] == 0} == {i: len(texts[i]) for i in range(1, 300)}
+    assert peak < 150_000_000
+
+
 def test_odd_rows(spark, docs):
     rows = passages.remove_repeats(docs).collect()
     assert len(rows) == docs.count()
